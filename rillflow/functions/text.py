@@ -17,7 +17,8 @@ BLANK_CLASS = r"[ \t\n\x0B\f\r]"
 # A signed decimal integer in ASCII digits, matched against the whole text.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: str | Column) -> Column:
@@ -36,8 +37,8 @@ def _split_dropping_trailing(value: Column, split_regex: str, trailing_regex: st
     # text yields one empty token and a text of separators only yields none.
     stripped = F.regexp_replace(value, trailing_regex, "")
     return (
-        F.when(value.isNull(), _EMPTY)
-        .when((F.length(value) > 0) & (F.length(stripped) == 0), _EMPTY)
+        F.when(value.isNull(), _empty())
+        .when((F.length(value) > 0) & (F.length(stripped) == 0), _empty())
         .otherwise(F.split(stripped, split_regex))
     )
 

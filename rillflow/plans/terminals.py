@@ -321,3 +321,37 @@ def exported_session_totals(spark: SparkSession, root: str, out: str | None = No
     stream_micro_batches(stream, handler, folder.sub("checkpoint"))
     sessions = T.finish_sessions(T.merge_session_partials(log.read(), []))
     return T.session_totals(sessions).select("terminal_id", "sessions", "paired", "connected_ms")
+
+
+def terminal_stats_restart(spark: SparkSession, root: str, out: str | None = None, deliveries: int = 3) -> DataFrame:
+    """The 5 s terminal statistics stream fed in several deliveries, stopped
+    after each and restarted from its checkpoint; every batch emitted once."""
+    from rillflow.plans.recovery import deliver_in_parts
+    from rillflow.sources.tables import SCHEMAS
+
+    folder = JobFolder(spark, "terminal_stats_restart", out)
+    log = BatchLog(spark, folder.sub("stats"))
+
+    def run(stream: DataFrame) -> None:
+        stream_closed_windows(stream, _stats, log, folder.sub("checkpoint"), "timestamp")
+
+    records = _records(spark, root)
+    deliver_in_parts(spark, records, "timestamp", folder.sub("landing"), SCHEMAS[RECORDS], run, deliveries)
+    return finish_terminal_stats(spark, log, records)
+
+
+# DuckDB SQL stating the results of the jobs that need no text decoding.
+TOPIC_PARTITION_PROGRESS_SQL = """
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM terminal_records GROUP BY ALL
+"""
+
+DUPLICATE_TERMINAL_MESSAGES_SQL = """
+SELECT value, count(*) AS deliveries, count(DISTINCT topic) AS topics,
+       min(timestamp) AS first_arrival, max(timestamp) AS last_arrival
+FROM terminal_records WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value HAVING count(*) >= 2
+"""
