@@ -81,11 +81,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one table under `root` with its declared schema."""
+    """Batch read of one table under `root` with its declared schema.
+
+    Parsing raw messages is CPU-bound, so a table whose files yield fewer
+    scan partitions than the cluster has cores (one unsplittable file) is
+    spread round-robin over all of them. A large table already scans in
+    many more partitions than cores and is read as it is.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_table(
@@ -102,7 +112,9 @@ def stream_table(
     path = table_path(root, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # One file arrives in one micro-batch partition; spread it like read_table.
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

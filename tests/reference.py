@@ -11,7 +11,7 @@ import duckdb
 
 BLANKS = " \t\n\x0b\f\r"
 # '.' of a JVM pattern: any character but a line terminator.
-_DOT = "[^\n\r\u0085  ]"
+_DOT = "[^\n\r\u0085\u2028\u2029]"
 LINE = re.compile(f"{_DOT}*?:({_DOT}*?),{_DOT}*?:({_DOT}*?),{_DOT}*?:({_DOT}*?),{_DOT}*?:({_DOT}*?),{_DOT}*?:({_DOT}*?)")
 INT = re.compile(r"[+-]?[0-9]+")
 
