@@ -24,7 +24,7 @@ def assign_batches(
     return df.withColumn(name, F.window(time_col, interval).end)
 
 
-def _seconds(interval: str) -> int:
+def interval_seconds(interval: str) -> int:
     number, unit = interval.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
     return int(number) * scale[unit]
@@ -33,7 +33,7 @@ def _seconds(interval: str) -> int:
 def sliding_start_offset(width: str, slide: str) -> str:
     """Offset that makes windows *end* on multiples of `slide` since the epoch
     (a 60 s / 9 s window starts at 3 s past a multiple of 9 s)."""
-    w, s = _seconds(width), _seconds(slide)
+    w, s = interval_seconds(width), interval_seconds(slide)
     return f"{(-w) % s} seconds"
 
 
@@ -58,7 +58,7 @@ def pane_window_ends(
     """
     from math import gcd
 
-    w, s = _seconds(width), _seconds(slide)
+    w, s = interval_seconds(width), interval_seconds(slide)
     p = gcd(w, s)
     pane_us = p * 1_000_000
     panes = df.groupBy(

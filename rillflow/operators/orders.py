@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import BLANK_CLASS, integer_or_null, split_words
-from rillflow.operators.terminals import emit_once
+from rillflow.operators.records import emit_once
 
 
 def parse_orders(lines: DataFrame, value_col: str = "value") -> DataFrame:

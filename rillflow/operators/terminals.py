@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import INTEGER_TEXT, decode_utf8, split_fields
+from rillflow.operators.records import emit_once
 
 LOG_COLUMNS = ("serial_num", "terminal_id", "time_ms", "online", "server_ip")
 
@@ -66,14 +67,6 @@ def parse_terminal_logs(records: DataFrame, value_col: str = "value") -> DataFra
     return emit_once(staged, records.columns, parsed)
 
 
-def emit_once(staged: DataFrame, keep: list[str], parsed: Column) -> DataFrame:
-    """Select `keep` plus the fields of the struct `parsed` through a one-row
-    generator. Filters on the parsed fields then stay above the parse instead
-    of being pushed into it and copying the tokenising expression into every
-    predicate."""
-    return staged.select(*keep, F.inline(F.array(parsed)))
-
-
 def valid_terminal_logs(records: DataFrame, topic: str | None = "term-log") -> DataFrame:
     """Parsed records of `topic` (all topics when None) that pass every rule."""
     if topic is not None:
@@ -102,6 +95,17 @@ def extract_terminal_logs(records: DataFrame, value_col: str = "value") -> DataF
     )
 
 
+def first_per_terminal(extracted: DataFrame, interval: str = "10 seconds") -> DataFrame:
+    """Per arrival batch, one extracted record per terminal: the earliest
+    delivered by (timestamp, partition, offset)."""
+    order = F.struct("timestamp", "partition", "offset")
+    return (
+        extracted.groupBy(F.window("timestamp", interval).end.alias("batch_end"), "terminal_id")
+        .agg(F.min_by(F.struct("serial_num", "time", "online"), order).alias("r"))
+        .select("batch_end", "terminal_id", "r.serial_num", "r.time", "r.online")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Sessions
 
@@ -289,7 +293,7 @@ def read_back_log_lines(records: DataFrame) -> DataFrame:
 # per-terminal window that stitches buckets together.
 
 
-def concurrency_peak(sessions: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def concurrency_peak(sessions: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Per terminal, the most sessions open at one instant and the earliest
     instant it is reached. A session is open over [start_ms, end_ms); only
     sessions with end_ms > start_ms count."""
@@ -329,7 +333,7 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
 
 
 def reconnect_chains(
-    sessions: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 3_600_000
+    sessions: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 60_000
 ) -> DataFrame:
     """Per terminal, in order of start_ms, merge sessions whose start is at
     most `gap_ms` after the greatest end so far into one chain.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_words
-from rillflow.operators.batches import pane_window_ends, sliding_window
+from rillflow.operators.batches import interval_seconds, pane_window_ends, sliding_window
 
 
 def explode_words(lines: DataFrame, keep: list[str] | None = None, drop_empty: bool = False) -> DataFrame:
@@ -32,10 +32,21 @@ def batch_word_count(lines: DataFrame, interval: str = "15 seconds") -> DataFram
 
 def sliding_word_count_stream(lines: DataFrame, width: str, slide: str) -> DataFrame:
     """Sliding-window counts, windows ending on multiples of `slide`; works on
-    streams (one state row per window and word)."""
+    streams. Words are first counted per pane of gcd(width, slide), then each
+    pane's counts are added to the windows holding it (``window_time`` keeps
+    the watermark on the pane), so state grows with distinct words per pane
+    rather than with every occurrence copied into every window."""
+    from math import gcd
+
+    pane = f"{gcd(interval_seconds(width), interval_seconds(slide))} seconds"
     words = explode_words(lines, keep=["arrival_ts"])
-    c = word_count(words, [sliding_window("arrival_ts", width, slide).alias("w")])
-    return c.select(F.col("w.end").alias("window_end"), "word", "count")
+    panes = words.groupBy(F.window("arrival_ts", pane).alias("pane"), "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    windows = panes.groupBy(
+        sliding_window(F.window_time("pane"), width, slide).alias("w"), "word"
+    ).agg(F.sum("n").alias("count"))
+    return windows.select(F.col("w.end").alias("window_end"), "word", F.col("count").cast("bigint"))
 
 
 def sliding_word_count_batch(lines: DataFrame, width: str, slide: str) -> DataFrame:

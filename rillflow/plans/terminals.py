@@ -148,12 +148,7 @@ def first_record_per_terminal(spark: SparkSession, root: str) -> DataFrame:
     ex = T.extract_terminal_logs(topic_records(_records(spark, root))).where(
         F.col("reject_reason").isNull()
     )
-    order = F.struct("timestamp", "partition", "offset")
-    return (
-        ex.groupBy(F.window("timestamp", "10 seconds").end.alias("batch_end"), "terminal_id")
-        .agg(F.min_by(F.struct("serial_num", "time", "online"), order).alias("r"))
-        .select("batch_end", "terminal_id", "r.serial_num", "r.time", "r.online")
-    )
+    return T.first_per_terminal(ex, "10 seconds")
 
 
 # ------------------------------------------------------ over the whole stream

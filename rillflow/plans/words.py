@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import stores as S
 from rillflow.operators import words as W
-from rillflow.operators.batches import _seconds
+from rillflow.operators.batches import interval_seconds
 from rillflow.plans.common import JobFolder
 from rillflow.plans.recovery import delivered_twice, deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
@@ -69,7 +69,7 @@ class SlidingCount:
 
     def finish(self, log: BatchLog, batch: DataFrame) -> DataFrame:
         emitted = log.read(self.batch(batch)).drop("batch_id")
-        tail = close_open_windows(emitted, batch, self.batch, "window_end", "arrival_ts", _seconds(self.width))
+        tail = close_open_windows(emitted, batch, self.batch, "window_end", "arrival_ts", interval_seconds(self.width))
         return emitted.unionByName(tail)
 
 

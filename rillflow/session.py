@@ -61,3 +61,20 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     unless `fresh` is False (then the same path each time, for restarts)."""
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
     return posixpath.join(checkpoint_root(spark), leaf)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on the file system that serves it (local, HDFS, object store)."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

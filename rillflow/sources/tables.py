@@ -13,6 +13,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rillflow.session import is_dir
+
 TOPIC_RECORD = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -110,15 +112,8 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     # One file arrives in one micro-batch partition; spread it like read_table.
     stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return stream.repartition(spark.sparkContext.defaultParallelism)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

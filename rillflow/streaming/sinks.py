@@ -2,10 +2,11 @@
 
 ``BatchLog`` stores what each micro-batch emits under its own
 ``batch_id=<n>`` partition, written with dynamic partition overwrite, and
-records applied batch ids in a ledger. A batch delivered again (after a
-failure, or by a retried ``foreachBatch``) is skipped, and if it was cut off
-before the ledger entry its partition is simply rewritten; so each batch is
-applied exactly once. Readers resolve the log into current results: a sum of
+records each applied batch id in a ledger, one committed marker folder per
+batch, so checking a batch costs one existence test however long the stream
+has run. A batch delivered again (after a failure, or by a retried
+``foreachBatch``) is skipped, and if it was cut off before its ledger entry
+its partition is simply rewritten; so each batch is applied exactly once. Readers resolve the log into current results: a sum of
 deltas, the newest row per key, or a merge of partial aggregates.
 """
 
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from rillflow.session import path_exists
+
 
 class BatchLog:
     def __init__(self, spark: SparkSession, path: str):
@@ -25,12 +28,11 @@ class BatchLog:
         self.data_path = posixpath.join(path, "data")
         self.ledger_path = posixpath.join(path, "ledger")
 
+    def _entry(self, batch_id: int) -> str:
+        return posixpath.join(self.ledger_path, f"batch={batch_id}")
+
     def applied(self, batch_id: int) -> bool:
-        try:
-            led = self.spark.read.parquet(self.ledger_path)
-        except AnalysisException:
-            return False
-        return led.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return path_exists(self.spark, posixpath.join(self._entry(batch_id), "_SUCCESS"))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Store one micro-batch's rows; False when the batch was applied before."""
@@ -43,9 +45,9 @@ class BatchLog:
             .partitionBy("batch_id")
             .parquet(self.data_path)
         )
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            self.ledger_path
-        )
+        self.spark.createDataFrame([(batch_id,)], "applied_batch bigint").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(self._entry(batch_id))
         return True
 
     def read(self, schema_hint: DataFrame | None = None) -> DataFrame:
