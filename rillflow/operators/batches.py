@@ -24,6 +24,13 @@ def assign_batches(
     return df.withColumn(name, F.window(time_col, interval).end)
 
 
+def floor_time(time_col: str | Column, seconds: int) -> Column:
+    """Start of the `seconds`-long span since the epoch holding `time_col`
+    (a UTC minute or hour whatever the session time zone)."""
+    us = F.unix_micros(F.col(time_col) if isinstance(time_col, str) else time_col)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(seconds * 1_000_000)))
+
+
 def interval_seconds(interval: str) -> int:
     number, unit = interval.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import BLANK_CLASS, integer_or_null, split_words
 from rillflow.operators.records import emit_once
+from rillflow.operators.batches import floor_time
 
 
 def parse_orders(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -84,7 +85,7 @@ def running_totals_history(batch_totals: DataFrame) -> DataFrame:
 
 def quality_per_minute(parsed: DataFrame) -> DataFrame:
     reason = F.col("reject_reason")
-    return parsed.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute_start")).agg(
+    return parsed.groupBy(floor_time("arrival_ts", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(reason.isNull()).alias("valid"),
         F.count_if(reason == "arity").alias("arity"),

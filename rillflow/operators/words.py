@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_words
-from rillflow.operators.batches import interval_seconds, pane_window_ends, sliding_window
+from rillflow.operators.batches import floor_time, interval_seconds, pane_window_ends, sliding_window
 
 
 def explode_words(lines: DataFrame, keep: list[str] | None = None, drop_empty: bool = False) -> DataFrame:
@@ -80,7 +80,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def distinct_words_per_minute(words: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return words.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute_start")).agg(
+    return words.groupBy(floor_time("arrival_ts", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("words"),
         F.approx_count_distinct("word", rsd).alias("distinct_words"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import orders as O
 from rillflow.operators import stores as S
+from rillflow.operators.batches import floor_time
 from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.plans.recovery import delivered_twice, deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
@@ -72,7 +73,7 @@ def running_totals_history(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_product_totals(spark: SparkSession, root: str) -> DataFrame:
     return _valid(spark, root).groupBy(
-        F.date_trunc("hour", "arrival_ts").alias("hour_start"), "product_id"
+        floor_time("arrival_ts", 3600).alias("hour_start"), "product_id"
     ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -299,7 +300,7 @@ FROM orders GROUP BY product_id
 """
 
 ORDER_QUALITY_PER_MINUTE_SQL = ORDER_LINES_PARSED_SQL + """
-SELECT date_trunc('minute', arrival_ts) AS minute_start, count(*) AS lines,
+SELECT to_timestamp(epoch_us(arrival_ts) // 60000000 * 60) AS minute_start, count(*) AS lines,
        count(*) FILTER (WHERE reject_reason IS NULL) AS valid,
        count(*) FILTER (WHERE reject_reason = 'arity') AS arity,
        count(*) FILTER (WHERE reject_reason = 'number') AS number
@@ -313,7 +314,7 @@ GROUP BY value HAVING count(*) >= 2
 """
 
 HOURLY_PRODUCT_TOTALS_SQL = ORDER_LINES_PARSED_SQL + """
-SELECT date_trunc('hour', arrival_ts) AS hour_start, product_id, count(*) AS lines,
+SELECT to_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600) AS hour_start, product_id, count(*) AS lines,
        CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(amount) AS BIGINT) AS amount
 FROM orders GROUP BY ALL
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import terminals as T
 from rillflow.operators import topics
-from rillflow.operators.batches import first_rows_per_batch
+from rillflow.operators.batches import first_rows_per_batch, floor_time
 from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
@@ -225,7 +225,7 @@ def terminal_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def server_connection_load(spark: SparkSession, root: str) -> DataFrame:
     starts = _valid_logs(spark, root).where(F.col("online") == "1")
-    return starts.groupBy(F.date_trunc("minute", "timestamp").alias("minute_start"), "server_ip").agg(
+    return starts.groupBy(floor_time("timestamp", 60).alias("minute_start"), "server_ip").agg(
         F.count(F.lit(1)).alias("online_records"), F.count_distinct("terminal_id").alias("terminals")
     )
 
@@ -254,7 +254,7 @@ def session_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 1
 
 def distinct_terminals_per_minute(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     return _valid_logs(spark, root).groupBy(
-        F.date_trunc("minute", "timestamp").alias("minute_start")
+        floor_time("timestamp", 60).alias("minute_start")
     ).agg(F.approx_count_distinct("terminal_id", rsd).alias("terminals"))
 
 
