@@ -108,15 +108,31 @@ def _stats(df: DataFrame) -> DataFrame:
     return T.batch_terminal_stats(T.valid_terminal_logs(df), "5 seconds")
 
 
-def run_terminal_stats(spark: SparkSession, source: DataFrame, folder: JobFolder, console_rows: int = 0) -> BatchLog:
-    """The 5 s terminal statistics stream: valid log records, sessions per
-    terminal and serial within a batch, then counts per terminal; each batch
-    emitted once when the watermark closes it."""
-    log = BatchLog(spark, folder.sub("stats"))
+def _batch_sessions(df: DataFrame) -> DataFrame:
+    batch = F.window("timestamp", "5 seconds").alias("batch")
+    s = T.connection_sessions(T.valid_terminal_logs(df), [batch])
+    return s.select(F.col("batch.end").alias("batch_end"), "terminal_id", "has_online", "has_offline", "duration_ms")
+
+
+def _stats_of_closed_sessions(sessions: DataFrame) -> DataFrame:
+    return T.terminal_stats(sessions, ["batch_end"])
+
+
+def _run_stats_stream(source: DataFrame, log: BatchLog, folder: JobFolder, console_rows: int = 0) -> None:
     stream_closed_windows(
-        source, _stats, log, folder.sub("checkpoint"), "timestamp",
-        console_rows=console_rows, label="terminal stats",
+        source, _batch_sessions, log, folder.sub("checkpoint"), "timestamp",
+        console_rows=console_rows, label="terminal stats", per_batch=_stats_of_closed_sessions,
     )
+
+
+def run_terminal_stats(spark: SparkSession, source: DataFrame, folder: JobFolder, console_rows: int = 0) -> BatchLog:
+    """The 5 s terminal statistics stream: valid log records are paired into
+    sessions per terminal and serial within each arrival batch (the one
+    stateful step); when the watermark closes a batch, all its sessions are
+    emitted in one micro-batch and rolled up per terminal there, so each
+    batch's rows are emitted once."""
+    log = BatchLog(spark, folder.sub("stats"))
+    _run_stats_stream(source, log, folder, console_rows)
     return log
 
 
@@ -328,7 +344,7 @@ def terminal_stats_restart(spark: SparkSession, root: str, out: str | None = Non
     log = BatchLog(spark, folder.sub("stats"))
 
     def run(stream: DataFrame) -> None:
-        stream_closed_windows(stream, _stats, log, folder.sub("checkpoint"), "timestamp")
+        _run_stats_stream(stream, log, folder)
 
     records = _records(spark, root)
     deliver_in_parts(spark, records, "timestamp", folder.sub("landing"), SCHEMAS[RECORDS], run, deliveries)

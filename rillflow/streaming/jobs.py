@@ -22,10 +22,6 @@ from rillflow.streaming.runner import run_available
 from rillflow.streaming.sinks import BatchLog, show_batch
 
 
-def _sink(log: BatchLog, console_rows: int, label: str | None):
-    return per_batch_to_log(log, lambda b: b, console_rows, label)
-
-
 def stream_closed_windows(
     source: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
@@ -35,10 +31,15 @@ def stream_closed_windows(
     delay: str = "0 seconds",
     console_rows: int = 0,
     label: str | None = None,
+    per_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
+    """`per_batch`, if given, is applied to the rows each micro-batch emits
+    before they are logged: a window's rows are all emitted in the same
+    micro-batch, so a further aggregation within one window can run there
+    instead of as a second stateful operator."""
     watermarked = source.withWatermark(time_col, delay)
     writer = compute(watermarked).writeStream.outputMode("append").foreachBatch(
-        _sink(log, console_rows, label)
+        per_batch_to_log(log, per_batch or (lambda b: b), console_rows, label)
     )
     return run_available(writer, checkpoint)
 
@@ -52,7 +53,7 @@ def stream_updates(
     label: str | None = None,
 ) -> StreamingQuery:
     writer = compute(source).writeStream.outputMode("update").foreachBatch(
-        _sink(log, console_rows, label)
+        per_batch_to_log(log, lambda b: b, console_rows, label)
     )
     return run_available(writer, checkpoint)
 
