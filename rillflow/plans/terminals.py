@@ -366,3 +366,30 @@ SELECT value, count(*) AS deliveries, count(DISTINCT topic) AS topics,
 FROM terminal_records WHERE value IS NOT NULL AND octet_length(value) > 0
 GROUP BY value HAVING count(*) >= 2
 """
+
+
+def terminal_log_quality_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival minute of the log topic: records received, valid ones and
+    rejects per reason, to watch sender health next to the statistics."""
+    parsed = T.parse_terminal_logs(topic_records(_records(spark, root)))
+    reason = F.col("reject_reason")
+    return parsed.groupBy(floor_time("timestamp", 60).alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(reason.isNull()).alias("valid"),
+        F.count_if(reason == "arity").alias("arity"),
+        F.count_if(reason == "format").alias("format"),
+        F.count_if(reason == "number").alias("number"),
+    )
+
+
+def topic_lag_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per log-topic partition and arrival minute: valid records and the
+    least and greatest delay between the time a line carries and its arrival
+    (negative when a sender dates a record ahead)."""
+    logs = _valid_logs(spark, root)
+    lag = F.try_subtract(F.unix_millis("timestamp"), F.col("time_ms"))
+    return logs.groupBy("partition", floor_time("timestamp", 60).alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(lag).alias("min_lag_ms"),
+        F.max(lag).alias("max_lag_ms"),
+    )

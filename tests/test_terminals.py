@@ -272,3 +272,22 @@ def test_session_export_reads_back(spark, odd):
         clean = all(c not in x for x in (serial,) for c in ",:") and "," not in value.split(",terminatedId:")[1].split(",time:")[0] and ":" not in value.split(",terminatedId:")[1].split(",time:")[0]
         if clean and serial and value.split(",terminatedId:")[1].split(",time:")[0]:
             assert reason is None and p[0] == serial and p[2] == t and p[3] == str(online)
+
+
+def test_quality_and_lag_per_minute(spark, case):
+    root, recs = case
+    quality = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in recs:
+        if r["topic"] != "term-log":
+            continue
+        reason, _ = R.parse_log(r["value"])
+        q = quality[r["timestamp"] // 60_000_000 * 60_000_000]
+        q[0] += 1
+        q[{None: 1, "arity": 2, "format": 3, "number": 4}[reason]] += 1
+    assert_same(spark_rows(terminals.terminal_log_quality_per_minute(spark, root)),
+                Counter((ts(m), *q) for m, q in quality.items()), "log quality")
+    lag = defaultdict(list)
+    for r in R.valid_logs(recs):
+        lag[(r["partition"], r["timestamp"] // 60_000_000 * 60_000_000)].append(r["timestamp"] // 1000 - r["time_ms"])
+    assert_same(spark_rows(terminals.topic_lag_per_minute(spark, root)),
+                Counter((p, ts(m), len(v), min(v), max(v)) for (p, m), v in lag.items()), "lag")
