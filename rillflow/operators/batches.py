@@ -32,6 +32,7 @@ def floor_time(time_col: str | Column, seconds: int) -> Column:
 
 
 def interval_seconds(interval: str) -> int:
+    """Seconds in an interval written like ``'5 seconds'``, ``'15 minutes'`` or ``'1 hour'``."""
     number, unit = interval.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
     return int(number) * scale[unit]

@@ -21,4 +21,5 @@ def collapse_redeliveries(events: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
+    """Each identical (arrival_ts, agent, body) delivery once."""
     return events.select("arrival_ts", "agent", "body").dropDuplicates()

@@ -41,6 +41,7 @@ def parse_orders(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def valid_orders(lines: DataFrame) -> DataFrame:
+    """Parsed order lines that pass every rule."""
     return parse_orders(lines).where(F.col("reject_reason").isNull())
 
 
@@ -84,6 +85,7 @@ def running_totals_history(batch_totals: DataFrame) -> DataFrame:
 
 
 def quality_per_minute(parsed: DataFrame) -> DataFrame:
+    """Per arrival minute: lines, valid ones and rejects per reason."""
     reason = F.col("reject_reason")
     return parsed.groupBy(floor_time("arrival_ts", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("lines"),

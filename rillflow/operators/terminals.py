@@ -258,6 +258,7 @@ def message_partials(logs: DataFrame) -> DataFrame:
 
 
 def merge_message_partials(partials: DataFrame) -> DataFrame:
+    """Combine message partials from several micro-batches: the earliest first copy wins and copies add up."""
     order = F.struct("first.timestamp", "first.topic", "first.partition", "first.offset")
     merged = partials.groupBy(*MESSAGE_KEY).agg(
         F.min_by("first", order).alias("first"), F.sum("copies").alias("copies")

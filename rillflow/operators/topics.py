@@ -28,6 +28,7 @@ def explode_fields(records: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def field_count(records: DataFrame, by: list[str | Column]) -> DataFrame:
+    """Occurrences of each whole comma field per `by`, repeats within one value included."""
     fields = records.select(
         *by, F.explode(split_fields(decode_utf8("value"))).alias("field")
     )
@@ -35,6 +36,7 @@ def field_count(records: DataFrame, by: list[str | Column]) -> DataFrame:
 
 
 def batch_field_count(records: DataFrame, interval: str = "5 seconds") -> DataFrame:
+    """Comma-field counts per arrival batch, grouped by the window struct (stream-ready)."""
     c = field_count(records.withColumn("batch", F.window("timestamp", interval)), ["batch"])
     return c.select(F.col("batch.end").alias("batch_end"), "field", "count")
 

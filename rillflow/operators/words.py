@@ -20,6 +20,7 @@ def explode_words(lines: DataFrame, keep: list[str] | None = None, drop_empty: b
 
 
 def word_count(words: DataFrame, by: list[str | Column]) -> DataFrame:
+    """Occurrences of each word per `by`."""
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -80,6 +81,7 @@ def heavy_hitters(words: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def distinct_words_per_minute(words: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per arrival minute: word occurrences (exact) and distinct words (HyperLogLog++, relative error `rsd`)."""
     return words.groupBy(floor_time("arrival_ts", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("words"),
         F.approx_count_distinct("word", rsd).alias("distinct_words"),

@@ -22,6 +22,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed event, identical rows kept, with its body decoded as UTF-8."""
     return E.decode_event_bodies(_events(spark, root))
 
 
@@ -54,6 +55,7 @@ def polled_event_preview(spark: SparkSession, root: str, out: str | None = None,
 
 
 def agent_event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct landed event with the number of times it landed."""
     return E.collapse_redeliveries(_events(spark, root))
 
 

@@ -53,10 +53,12 @@ def order_line_rejects(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def order_quality_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival minute: order lines received, valid ones and rejects per reason."""
     return O.quality_per_minute(O.parse_orders(_lines(spark, root)))
 
 
 def resent_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line texts that arrived more than once, with copies and the first and last seq."""
     return O.resent_lines(_lines(spark, root))
 
 
@@ -64,14 +66,17 @@ def resent_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per 3 s arrival batch and product: summed quantity and amount of valid lines."""
     return O.batch_order_totals(_valid(spark, root), "3 seconds")
 
 
 def running_totals_history(spark: SparkSession, root: str) -> DataFrame:
+    """After each 3 s batch, the running totals of the products that batch changed."""
     return O.running_totals_history(batch_order_totals(spark, root))
 
 
 def hourly_product_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC arrival hour and product: valid lines, quantity and amount."""
     return _valid(spark, root).groupBy(
         floor_time("arrival_ts", 3600).alias("hour_start"), "product_id"
     ).agg(
@@ -82,10 +87,12 @@ def hourly_product_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_by_amount(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The `n` products with the largest total amount, ranked, ties by product id."""
     return O.top_products(_totals(spark, root), n)
 
 
 def order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile line amount per product with at least 100 valid lines."""
     return O.amount_quantiles(_valid(spark, root))
 
 
@@ -106,6 +113,7 @@ def _resolve_running(log: BatchLog, hint: DataFrame) -> DataFrame:
 
 
 def running_order_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running quantity and amount per product since the stream started, kept as streaming state."""
     folder = JobFolder(spark, "running_order_totals", out)
     log = run_running_totals(spark, stream_table(spark, root, LINES), folder)
     return _resolve_running(log, _running(_lines(spark, root)))
@@ -167,6 +175,7 @@ def order_totals_upsert_replay(spark: SparkSession, root: str, out: str | None =
 
 
 def stored_product_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The SQL product store folded to one row per exact product id, with its stored copies."""
     return S.fold_stored_totals(read_table(spark, root, "product_totals"), "product_id", ["account_num", "amount_num"])
 
 
@@ -174,14 +183,17 @@ def stored_product_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The wide-column product store read back as one totals row per product."""
     return S.decode_product_cells(read_table(spark, root, "product_cells"))
 
 
 def product_cells_export(spark: SparkSession, root: str) -> DataFrame:
+    """Running product totals laid out as wide-column cells (4-byte big-endian integers)."""
     return S.encode_product_cells(_totals(spark, root))
 
 
 def product_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Products on which the SQL store and the wide-column store disagree, and how."""
     sql_side = S.fold_stored_totals(read_table(spark, root, "product_totals"), "product_id", ["account_num", "amount_num"])
     return S.reconcile_products(sql_side, product_cells(spark, root))
 

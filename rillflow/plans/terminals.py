@@ -137,6 +137,7 @@ def run_terminal_stats(spark: SparkSession, source: DataFrame, folder: JobFolder
 
 
 def finish_terminal_stats(spark: SparkSession, log: BatchLog, batch_source: DataFrame) -> DataFrame:
+    """All rows of a terminal statistics run: emitted batches plus the batches still open when the input ended."""
     emitted = log.read(_stats(batch_source)).drop("batch_id")
     return emitted.unionByName(
         close_open_windows(emitted, batch_source, _stats, "batch_end", "timestamp", 5)
@@ -187,10 +188,12 @@ def cross_batch_sessions(spark: SparkSession, root: str, out: str | None = None)
 
 
 def terminal_session_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal over the whole stream: sessions, paired, unpaired and connected time."""
     return T.session_totals(_whole_stream_sessions(spark, root))
 
 
 def unpaired_session_records(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions over the whole stream missing a start or an end record, with record count and first arrival."""
     s = _whole_stream_sessions(spark, root)
     return s.where((F.col("has_online") == 0) | (F.col("has_offline") == 0)).select(
         "terminal_id", "serial_num", "has_online", "has_offline", "records", "first_arrival"
@@ -198,6 +201,7 @@ def unpaired_session_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_terminal_records(spark: SparkSession, root: str) -> DataFrame:
+    """Valid log records that arrived more than 15 minutes after the time they carry."""
     late = T.late_records(_valid_logs(spark, root))
     return late.select(
         "topic", "partition", "offset", "terminal_id", "serial_num", "online", "time_ms",
@@ -206,6 +210,7 @@ def late_terminal_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def terminal_stats_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Terminal statistics per 5-minute window of the times the records carry; late records count."""
     return T.event_time_stats(_valid_logs(spark, root))
 
 
@@ -220,10 +225,12 @@ def dedup_terminal_records(spark: SparkSession, root: str, out: str | None = Non
 
 
 def duplicate_terminal_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Log values (exact bytes) delivered more than once, on one topic or across both."""
     return topics.repeated_values(_records(spark, root))
 
 
 def serial_terminal_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Serial numbers reported by more than one terminal id."""
     return (
         _valid_logs(spark, root)
         .groupBy("serial_num")
@@ -233,6 +240,7 @@ def serial_terminal_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def terminal_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal and UTC hour of session start: paired sessions and connected time."""
     p = T.paired_sessions(_whole_stream_sessions(spark, root))
     return p.groupBy("terminal_id", T.hour_of_ms("start_ms").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("duration_ms").cast("bigint").alias("connected_ms")
@@ -240,6 +248,7 @@ def terminal_hourly_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def server_connection_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per server address and arrival minute: connection starts and distinct terminals starting them."""
     starts = _valid_logs(spark, root).where(F.col("online") == "1")
     return starts.groupBy(floor_time("timestamp", 60).alias("minute_start"), "server_ip").agg(
         F.count(F.lit(1)).alias("online_records"), F.count_distinct("terminal_id").alias("terminals")
@@ -247,10 +256,12 @@ def server_connection_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concurrent_sessions_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal, the most paired sessions open at one instant and when that first happened."""
     return T.concurrency_peak(T.paired_sessions(_whole_stream_sessions(spark, root)))
 
 
 def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Paired sessions counted by whole minutes of duration."""
     p = T.paired_sessions(_whole_stream_sessions(spark, root))
     return p.groupBy(F.floor(F.col("duration_ms") / 60000).cast("bigint").alias("minute")).agg(
         F.count(F.lit(1)).alias("sessions")
@@ -258,6 +269,7 @@ def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per UTC hour of session start: paired sessions and approximate 50th, 90th and 99th percentile durations."""
     p = T.paired_sessions(_whole_stream_sessions(spark, root))
     q = F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy)
     return p.groupBy(T.hour_of_ms("start_ms").alias("hour_start")).agg(
@@ -269,16 +281,19 @@ def session_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 1
 
 
 def distinct_terminals_per_minute(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct terminals sending valid records per arrival minute."""
     return _valid_logs(spark, root).groupBy(
         floor_time("timestamp", 60).alias("minute_start")
     ).agg(F.approx_count_distinct("terminal_id", rsd).alias("terminals"))
 
 
 def terminal_reconnect_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal, paired sessions merged into chains where each starts within a minute of the chain's end."""
     return T.reconnect_chains(T.paired_sessions(_whole_stream_sessions(spark, root)))
 
 
 def topic_partition_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: records, offset range and gaps, time range and null values."""
     return topics.partition_progress(_records(spark, root))
 
 

@@ -106,17 +106,20 @@ def sliding_word_count_restart(spark: SparkSession, root: str, out: str | None =
 
 
 def top_words_per_window(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The `n` most frequent non-empty words per 15-minute arrival window."""
     words = W.explode_words(_lines(spark, root), keep=["arrival_ts"], drop_empty=True)
     counts = W.word_count(words, [F.window("arrival_ts", "15 minutes").start.alias("window_start")])
     return W.top_words(counts, "window_start", n)
 
 
 def heavy_hitter_words(spark: SparkSession, root: str, share: float = 0.001) -> DataFrame:
+    """Words making up at least `share` of all non-empty word occurrences, with their counts."""
     words = W.explode_words(_lines(spark, root), keep=[], drop_empty=True)
     return W.heavy_hitters(words, share)
 
 
 def distinct_words_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival minute: non-empty words and the approximate number of distinct ones."""
     words = W.explode_words(_lines(spark, root), keep=["arrival_ts"], drop_empty=True)
     return W.distinct_words_per_minute(words)
 
@@ -159,6 +162,7 @@ def word_totals_upsert_replay(spark: SparkSession, root: str, out: str | None =
 
 
 def stored_word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The stored word totals folded to one row per exact word, with its stored copies."""
     return S.fold_stored_totals(read_table(spark, root, "word_totals"), "word", ["count"])
 
 

@@ -76,5 +76,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder on the file system that serves it."""
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

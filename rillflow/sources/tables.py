@@ -79,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table `name` under `root`."""
     return posixpath.join(root, f"{name}.parquet")
 
 

@@ -52,6 +52,7 @@ def stream_updates(
     console_rows: int = 0,
     label: str | None = None,
 ) -> StreamingQuery:
+    """Run a stateful aggregation in update mode into `log`; each batch logs the keys it changed."""
     writer = compute(source).writeStream.outputMode("update").foreachBatch(
         per_batch_to_log(log, lambda b: b, console_rows, label)
     )
@@ -63,6 +64,7 @@ def stream_micro_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
 ) -> StreamingQuery:
+    """Run `handle` on every micro-batch of `source` until the available input is processed."""
     writer = source.writeStream.outputMode("append").foreachBatch(handle)
     return run_available(writer, checkpoint)
 
