@@ -72,11 +72,12 @@ def heavy_hitters(words: DataFrame, share: float = 0.001) -> DataFrame:
     """Words whose count is at least `share` of all word occurrences.
 
     Counts are exact (partial aggregation bounds the shuffle by the number of
-    distinct words per partition); the total is a scalar subquery evaluated
-    once, so no row funnels through a single task.
+    distinct words per partition); the total is a scalar subquery over the
+    counts, evaluated once and sharing their exchange, so the text is read
+    once and no row funnels through a single task.
     """
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-    total = words.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(share) * total)
 
 

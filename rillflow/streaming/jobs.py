@@ -28,12 +28,15 @@ def stream_closed_windows(
     log: BatchLog,
     checkpoint: str,
     time_col: str,
-    delay: str = "0 seconds",
+    delay: str = "10 seconds",
     console_rows: int = 0,
     label: str | None = None,
     per_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """`per_batch`, if given, is applied to the rows each micro-batch emits
+    """`delay` is how far behind the newest arrival time a record may still
+    arrive without being dropped as late (topic partitions are read in
+    parallel and drift a little); it delays emission, never changes rows.
+    `per_batch`, if given, is applied to the rows each micro-batch emits
     before they are logged: a window's rows are all emitted in the same
     micro-batch, so a further aggregation within one window can run there
     instead of as a second stateful operator."""
