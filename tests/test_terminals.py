@@ -291,3 +291,25 @@ def test_quality_and_lag_per_minute(spark, case):
         lag[(r["partition"], r["timestamp"] // 60_000_000 * 60_000_000)].append(r["timestamp"] // 1000 - r["time_ms"])
     assert_same(spark_rows(terminals.topic_lag_per_minute(spark, root)),
                 Counter((p, ts(m), len(v), min(v), max(v)) for (p, m), v in lag.items()), "lag")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_exported_sessions_read_back(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    per = defaultdict(lambda: defaultdict(list))
+    for s in R.load(root, "terminal_sessions"):
+        serial, term = s["serial_num"], s["terminal_id"]
+        if term is None or not serial or not term or any(c in x for x in (serial, term) for c in ",:"):
+            continue
+        per[term][serial].append(s["start_ms"])
+        if s["duration_ms"] is not None:
+            per[term][serial].append(("end", s["start_ms"] + s["duration_ms"]))
+    want = Counter()
+    for term, serials in per.items():
+        paired = [v for v in serials.values() if any(isinstance(x, tuple) for x in v)]
+        connected = 0
+        for v in paired:
+            times = [x[1] if isinstance(x, tuple) else x for x in v]
+            connected += max(times) - min(times)
+        want[(term, len(serials), len(paired), connected)] += 1
+    assert_same(spark_rows(terminals.exported_session_totals(spark, root)), want, "exported totals")
