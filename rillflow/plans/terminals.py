@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.text import decode_utf8
 from rillflow.operators import terminals as T
 from rillflow.operators import topics
 from rillflow.operators.batches import first_rows_per_batch, floor_time
 from rillflow.plans.common import JobFolder, write_by_status
-from rillflow.sources.tables import read_table, stream_table
+from rillflow.plans.recovery import deliver_in_parts
+from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
 from rillflow.streaming.jobs import per_batch_to_log, stream_closed_windows, stream_micro_batches
 from rillflow.streaming.runner import close_open_windows
@@ -70,7 +72,7 @@ def _preview_rows(batch: DataFrame, interval: str) -> DataFrame:
     decoded = batch.select(
         F.window("timestamp", interval).end.alias("batch_end"),
         "timestamp", "partition", "offset",
-        T.decode_utf8("key").alias("key"), T.decode_utf8("value").alias("value"),
+        decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
     )
     return first_rows_per_batch(decoded, 10, "batch_end", ["timestamp", "partition", "offset"])
 
@@ -352,9 +354,6 @@ def exported_session_totals(spark: SparkSession, root: str, out: str | None = No
 def terminal_stats_restart(spark: SparkSession, root: str, out: str | None = None, deliveries: int = 3) -> DataFrame:
     """The 5 s terminal statistics stream fed in several deliveries, stopped
     after each and restarted from its checkpoint; every batch emitted once."""
-    from rillflow.plans.recovery import deliver_in_parts
-    from rillflow.sources.tables import SCHEMAS
-
     folder = JobFolder(spark, "terminal_stats_restart", out)
     log = BatchLog(spark, folder.sub("stats"))
 
