@@ -128,6 +128,24 @@ def write_totals_jdbc(totals: DataFrame, url: str, table: str, properties: dict[
     totals.write.jdbc(url, table, mode=mode, properties=properties)
 
 
-def read_totals_jdbc(spark, url: str, table: str, properties: dict[str, str]) -> DataFrame:
-    """Read stored totals from a SQL table through Spark's JDBC reader."""
-    return spark.read.jdbc(url, table, properties=properties)
+def read_totals_jdbc(
+    spark,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read stored totals from a SQL table through Spark's JDBC reader.
+
+    With a numeric `partition_column` and bounds the table is read by
+    `num_partitions` parallel range queries; filters on the result are pushed
+    into each query's WHERE clause."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties,
+    )

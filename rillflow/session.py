@@ -47,10 +47,16 @@ def build_session(
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or an
-    earlier ``setCheckpointDir``); a new local folder only when neither is set."""
+    earlier ``setCheckpointDir``). Only a local-mode session without either
+    gets a new local folder; on a cluster the setting is required."""
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_DIR_KEY} to a shared folder: streaming checkpoints and "
+                "job outputs must survive the loss of any executor"
+            )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="rillflow-"))
         root = sc.getCheckpointDir()
     return root
