@@ -289,12 +289,13 @@ def read_back_log_lines(records: DataFrame) -> DataFrame:
 # Timeline scans that must not put one terminal into one task.
 #
 # A hot terminal may hold a large share of all sessions. Both scans below cut
-# each terminal's timeline into buckets of `bucket_ms`; the per-bucket pass runs
-# in parallel, and only one small row per (terminal, bucket) goes through the
-# per-terminal window that stitches buckets together.
+# each terminal's timeline into buckets of `bucket_ms` (one second by default,
+# so even a terminal with a third of all sessions spreads over many tasks); the
+# per-bucket pass runs in parallel, and only one small row per (terminal,
+# bucket) goes through the per-terminal window that stitches buckets together.
 
 
-def concurrency_peak(sessions: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
     """Per terminal, the most sessions open at one instant and the earliest
     instant it is reached. A session is open over [start_ms, end_ms); only
     sessions with end_ms > start_ms count."""
@@ -334,7 +335,7 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
 
 
 def reconnect_chains(
-    sessions: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 60_000
+    sessions: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 1_000
 ) -> DataFrame:
     """Per terminal, in order of start_ms, merge sessions whose start is at
     most `gap_ms` after the greatest end so far into one chain.

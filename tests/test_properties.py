@@ -101,3 +101,29 @@ def test_results_ignore_partitioning(spark, sf001):
     one = T.batch_terminal_stats(T.valid_terminal_logs(recs.repartition(1)))
     many = T.batch_terminal_stats(T.valid_terminal_logs(recs.repartition(13, F.col("offset"))))
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+intervals = st.lists(
+    st.tuples(st.sampled_from(["7", "8"]), st.integers(0, 40), st.integers(0, 30)),
+    min_size=1, max_size=40,
+)
+
+
+@FAST
+@given(rows=intervals)
+def test_timeline_scans_ignore_bucket_size(spark, rows):
+    sessions = spark.createDataFrame(
+        [(t, f"s{i}", s, s + d) for i, (t, s, d) in enumerate(rows)],
+        "terminal_id string, serial_num string, start_ms bigint, end_ms bigint",
+    )
+    by_t = {}
+    for t, s, d in rows:
+        by_t.setdefault(t, []).append((s, s + d))
+    want_peak = {t: R.peak([iv for iv in v if iv[1] > iv[0]]) for t, v in by_t.items()}
+    want_peak = {t: p for t, p in want_peak.items() if p[1] is not None}
+    want_chains = sorted((t, s, e, n) for t, v in by_t.items() for s, e, n in R.chains(v, gap=5))
+    for bucket in (1, 7, 1000):
+        got = {r.terminal_id: (r.peak, r.peak_from_ms) for r in T.concurrency_peak(sessions, bucket).collect()}
+        assert got == want_peak, bucket
+        chains = sorted(tuple(r) for r in T.reconnect_chains(sessions, gap_ms=5, bucket_ms=bucket).collect())
+        assert chains == want_chains, bucket
