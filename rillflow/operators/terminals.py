@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import INTEGER_TEXT, decode_utf8, split_fields
 from rillflow.operators.records import emit_once
+from rillflow.session import checkpoint_root
 
 LOG_COLUMNS = ("serial_num", "terminal_id", "time_ms", "online", "server_ip")
 
@@ -298,7 +299,14 @@ def read_back_log_lines(records: DataFrame) -> DataFrame:
 def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
     """Per terminal, the most sessions open at one instant and the earliest
     instant it is reached. A session is open over [start_ms, end_ms); only
-    sessions with end_ms > start_ms count."""
+    sessions with end_ms > start_ms count.
+
+    Edges (+1 at start, -1 at end) are hashed once by (terminal, bucket); the
+    net change per instant, the running count within the bucket and each
+    bucket's summary (net change, highest count and the earliest instant
+    reaching it) all reuse that partitioning. A per-terminal prefix over
+    bucket summaries then gives every bucket its opening count.
+    """
     open_ = sessions.where(F.col("end_ms") > F.col("start_ms"))
     edges = open_.select(
         "terminal_id", F.explode(F.array(
@@ -306,32 +314,25 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
             F.struct(F.col("end_ms").alias("t"), F.lit(-1).alias("d")),
         )).alias("e")
     ).select("terminal_id", F.col("e.t").alias("t"), F.col("e.d").alias("d"))
-    # One row per (terminal, instant): the net change of open sessions there.
-    steps = edges.groupBy("terminal_id", "t").agg(F.sum("d").alias("d"))
-    steps = steps.withColumn("bucket", F.floor(F.col("t") / bucket_ms))
+    edges = edges.withColumn("bucket", F.floor(F.col("t") / bucket_ms)).repartition("terminal_id", "bucket")
+    steps = edges.groupBy("terminal_id", "bucket", "t").agg(F.sum("d").alias("d"))
     in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy("t")
     steps = steps.withColumn("local", F.sum("d").over(in_bucket))
     per_bucket = steps.groupBy("terminal_id", "bucket").agg(
         F.sum("d").alias("net"),
         F.max("local").alias("local_max"),
+        F.min_by("t", F.struct(-F.col("local"), F.col("t"))).alias("t_at"),
     )
     earlier = Window.partitionBy("terminal_id").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     per_bucket = per_bucket.withColumn(
-        "offset", F.coalesce(F.sum("net").over(earlier), F.lit(0))
-    ).withColumn("bucket_peak", F.col("offset") + F.col("local_max"))
-    peak = per_bucket.groupBy("terminal_id").agg(F.max("bucket_peak").alias("peak"))
-    # Earliest instant reaching the peak: only buckets whose peak equals it.
-    hit = (
-        steps.join(per_bucket.select("terminal_id", "bucket", "offset", "bucket_peak"),
-                   ["terminal_id", "bucket"])
-        .join(peak, "terminal_id")
-        .where((F.col("bucket_peak") == F.col("peak")) & (F.col("offset") + F.col("local") == F.col("peak")))
-        .groupBy("terminal_id", "peak")
-        .agg(F.min("t").alias("peak_from_ms"))
+        "bucket_peak", F.coalesce(F.sum("net").over(earlier), F.lit(0)) + F.col("local_max")
+    )
+    return per_bucket.groupBy("terminal_id").agg(
+        F.max("bucket_peak").cast("bigint").alias("peak"),
+        F.min_by("t_at", F.struct(-F.col("bucket_peak"), F.col("bucket"))).alias("peak_from_ms"),
     )
-    return hit.select("terminal_id", F.col("peak").cast("bigint"), "peak_from_ms")
 
 
 def reconnect_chains(
@@ -349,6 +350,13 @@ def reconnect_chains(
     s = sessions.where(F.col("end_ms") >= F.col("start_ms")).select(
         "terminal_id", "serial_num", "start_ms", "end_ms"
     ).withColumn("bucket", F.floor(F.col("start_ms") / bucket_ms))
+    # One hash exchange by (terminal, bucket) serves both in-bucket windows,
+    # both bucket summaries and the joins back onto the sessions. The sessions
+    # feed several branches, so they are checkpointed once to the shared
+    # checkpoint folder instead of being recomputed from the raw records by
+    # each branch (and a lost executor does not send the job back to them).
+    checkpoint_root(sessions.sparkSession)
+    s = s.repartition("terminal_id", "bucket").checkpoint()
     order = ["start_ms", "end_ms", "serial_num"]
     before_in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
