@@ -305,7 +305,9 @@ def latest_offset_preview(spark: SparkSession, root: str, subscribed_at: str | N
     (default: one hour after the topic's first record)."""
     recs = topic_records(_records(spark, root))
     if subscribed_at is None:
-        start = recs.select(F.min("timestamp") + F.expr("INTERVAL 1 HOUR")).scalar()
+        # One small aggregate to the driver; as a literal it is pushed into both scans.
+        first_us = recs.select(F.unix_micros(F.min("timestamp"))).first()[0]
+        start = F.timestamp_micros(F.lit((first_us or 0) + 3_600_000_000))
     else:
         start = F.lit(subscribed_at).cast("timestamp")
     received = topics.records_after_latest(recs, start)
