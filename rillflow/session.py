@@ -85,3 +85,9 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a folder on the file system that serves it."""
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at `path` (parent folders included), e.g. a commit marker."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from rillflow.session import path_exists
+from rillflow.session import path_exists, touch
 
 
 class BatchLog:
@@ -45,9 +45,7 @@ class BatchLog:
             .partitionBy("batch_id")
             .parquet(self.data_path)
         )
-        self.spark.createDataFrame([(batch_id,)], "applied_batch bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._entry(batch_id))
+        touch(self.spark, posixpath.join(self._entry(batch_id), "_SUCCESS"))
         return True
 
     def read(self, schema_hint: DataFrame | None = None) -> DataFrame:
