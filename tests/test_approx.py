@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 
 from rillflow.plans import orders, terminals, words
-from tests import reference as R
+from tests import rowwise as R
 
 
 def within_rank(values: list[int], got: int, q: float, slack: float = 0.01) -> bool:

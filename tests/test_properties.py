@@ -12,7 +12,7 @@ from rillflow.functions import split_fields, split_words
 from rillflow.operators import orders as O
 from rillflow.operators import terminals as T
 from rillflow.sources.tables import TOPIC_RECORD
-from tests import reference as R
+from tests import rowwise as R
 
 ALPHABET = list("aB19+-:, \t\n\x0b\f\r") + ["\u00a0", "é", "字", "\u2028", "０"]
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=1, max_size=60)

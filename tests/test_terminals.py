@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rillflow.plans import events, terminals
-from tests import reference as R
+from tests import rowwise as R
 from tests.compare import assert_same, spark_rows
 
 FOLDERS = ["sf001", "odd"]
