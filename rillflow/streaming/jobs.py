@@ -44,7 +44,7 @@ def stream_closed_windows(
     writer = compute(watermarked).writeStream.outputMode("append").foreachBatch(
         per_batch_to_log(log, per_batch or (lambda b: b), console_rows, label)
     )
-    return run_available(writer, checkpoint)
+    return run_available(source.sparkSession, writer, checkpoint)
 
 
 def stream_updates(
@@ -59,7 +59,7 @@ def stream_updates(
     writer = compute(source).writeStream.outputMode("update").foreachBatch(
         per_batch_to_log(log, lambda b: b, console_rows, label)
     )
-    return run_available(writer, checkpoint)
+    return run_available(source.sparkSession, writer, checkpoint)
 
 
 def stream_micro_batches(
@@ -69,7 +69,7 @@ def stream_micro_batches(
 ) -> StreamingQuery:
     """Run `handle` on every micro-batch of `source` until the available input is processed."""
     writer = source.writeStream.outputMode("append").foreachBatch(handle)
-    return run_available(writer, checkpoint)
+    return run_available(source.sparkSession, writer, checkpoint)
 
 
 def per_batch_to_log(

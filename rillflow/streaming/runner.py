@@ -11,17 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Start `writer` with the availableNow trigger and wait until it stops."""
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def run_available(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start `writer` with the availableNow trigger and wait until it stops.
+
+    A stateful stream fixes its number of state partitions when it first
+    starts (it is kept in the checkpoint). It defaults here to the cluster's
+    parallelism rather than whatever the session's shuffle setting is; the
+    session setting is restored once the stream has taken its own copy.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    q = w.start()
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        q = w.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
