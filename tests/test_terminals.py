@@ -313,3 +313,22 @@ def test_exported_sessions_read_back(spark, request, folder):
             connected += max(times) - min(times)
         want[(term, len(serials), len(paired), connected)] += 1
     assert_same(spark_rows(terminals.exported_session_totals(spark, root)), want, "exported totals")
+
+
+def test_latest_offset_preview(spark, sf001):
+    recs = [r for r in R.load(sf001, "terminal_records") if r["topic"] == "term-log"]
+    start = min(r["timestamp"] for r in recs) + 3_600_000_000
+    latest = {}
+    for r in recs:
+        if r["timestamp"] < start:
+            latest[r["partition"]] = max(latest.get(r["partition"], -1), r["offset"])
+    received = [r for r in recs if (r["offset"] > latest[r["partition"]] if r["partition"] in latest
+                                    else r["timestamp"] >= start)]
+    universe, sizes = Counter(), Counter()
+    for r in received:
+        b = ts(R.batch_end(r["timestamp"], 10))
+        universe[(b, r["partition"], r["offset"], R.decode(r["key"]), R.decode(r["value"]))] += 1
+        sizes[b] += 1
+    rows = list(spark_rows(terminals.latest_offset_preview(spark, sf001)).elements())
+    assert len(set(rows)) == len(rows)
+    _check_preview(rows, universe, sizes)
