@@ -91,3 +91,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at `path` (parent folders included), e.g. a commit marker."""
     hpath, fs = _hadoop_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under `path`; empty when it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]

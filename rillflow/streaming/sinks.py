@@ -6,7 +6,9 @@ records each applied batch id in a ledger, one committed marker folder per
 batch, so checking a batch costs one existence test however long the stream
 has run. A batch delivered again (after a failure, or by a retried
 ``foreachBatch``) is skipped, and if it was cut off before its ledger entry
-its partition is simply rewritten; so each batch is applied exactly once. Readers resolve the log into current results: a sum of
+its partition is simply rewritten; so each batch is applied exactly once.
+A long-running log is folded now and then into a snapshot version
+(`compact`); reads start from the newest snapshot and prune older batches. Readers resolve the log into current results: a sum of
 deltas, the newest row per key, or a merge of partial aggregates.
 """
 
@@ -18,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from rillflow.session import path_exists, touch
+from collections.abc import Callable
+
+from rillflow.session import list_dir, path_exists, touch
 
 
 class BatchLog:
@@ -27,6 +31,7 @@ class BatchLog:
         self.path = path
         self.data_path = posixpath.join(path, "data")
         self.ledger_path = posixpath.join(path, "ledger")
+        self.snapshot_path = posixpath.join(path, "snapshots")
 
     def _entry(self, batch_id: int) -> str:
         return posixpath.join(self.ledger_path, f"batch={batch_id}")
@@ -48,15 +53,49 @@ class BatchLog:
         touch(self.spark, posixpath.join(self._entry(batch_id), "_SUCCESS"))
         return True
 
+    def _snapshot(self) -> int | None:
+        """Newest committed snapshot: the last batch id it folds in."""
+        done = [
+            int(name.split("=", 1)[1])
+            for name in list_dir(self.spark, self.snapshot_path)
+            if name.startswith("upto=")
+            and path_exists(self.spark, posixpath.join(self.snapshot_path, name, "_SUCCESS"))
+        ]
+        return max(done) if done else None
+
     def read(self, schema_hint: DataFrame | None = None) -> DataFrame:
-        """All stored rows with their ``batch_id``; empty with `schema_hint`'s
-        columns when nothing was written yet."""
+        """All stored rows with their ``batch_id``: the newest snapshot (its
+        rows carry the last batch id it folds in) plus every later batch;
+        empty with `schema_hint`'s columns when nothing was written yet."""
+        upto = self._snapshot()
         try:
-            return self.spark.read.parquet(self.data_path)
+            log = self.spark.read.parquet(self.data_path)
         except AnalysisException:
             if schema_hint is None:
                 raise
             return schema_hint.limit(0).withColumn("batch_id", F.lit(0).cast("bigint"))
+        if upto is None:
+            return log
+        snap = self.spark.read.parquet(posixpath.join(self.snapshot_path, f"upto={upto}"))
+        return snap.unionByName(log.where(F.col("batch_id") > upto))
+
+    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Fold everything logged so far into a new snapshot version.
+
+        `resolve` maps logged rows to rows with the same meaning (summed
+        deltas, the newest row per key, merged partials); the snapshot is
+        written to a folder of its own, so readers of the previous version
+        are never disturbed, and later reads prune the batches it folds in.
+        Returns the last batch id folded in.
+        """
+        log = self.read()
+        upto = log.agg(F.max("batch_id")).first()[0]
+        if upto is None or upto == self._snapshot():
+            return upto
+        folded = resolve(log.where(F.col("batch_id") <= upto))
+        folded = folded.drop("batch_id").withColumn("batch_id", F.lit(upto).cast("bigint"))
+        folded.write.mode("overwrite").parquet(posixpath.join(self.snapshot_path, f"upto={upto}"))
+        return upto
 
     def batch(self, batch_id: int) -> DataFrame | None:
         """Rows stored by one batch; None while nothing has been stored."""
