@@ -335,51 +335,67 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
     )
 
 
-def reconnect_chains(
-    sessions: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 1_000
-) -> DataFrame:
-    """Per terminal, in order of start_ms, merge sessions whose start is at
-    most `gap_ms` after the greatest end so far into one chain.
+_SESSION_ORDER = ["start_ms", "end_ms", "serial_num"]
 
-    A session opens a new chain when its start exceeds gap_ms plus the
-    greatest end_ms of all earlier sessions; chain_start_ms is then the last
-    opening start at or before each session, a running maximum. Both running
-    maxima are computed per time bucket and stitched with a per-terminal
-    prefix over bucket summaries.
+
+def _earlier_buckets():
+    return Window.partitionBy("terminal_id").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+
+def with_prior_end(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
+    """Sessions with end_ms >= start_ms, each with ``prev_end``: the greatest
+    end_ms of the terminal's earlier sessions in (start_ms, end_ms,
+    serial_num) order, null for the first. Also returns ``bucket``.
+
+    The running maximum is computed per (terminal, bucket of start_ms) and
+    stitched with a per-terminal prefix over bucket maxima.
     """
     s = sessions.where(F.col("end_ms") >= F.col("start_ms")).select(
         "terminal_id", "serial_num", "start_ms", "end_ms"
     ).withColumn("bucket", F.floor(F.col("start_ms") / bucket_ms))
-    # One hash exchange by (terminal, bucket) serves both in-bucket windows,
-    # both bucket summaries and the joins back onto the sessions. The sessions
+    # One hash exchange by (terminal, bucket) serves the in-bucket windows,
+    # the bucket summaries and the joins back onto the sessions. The sessions
     # feed several branches, so they are checkpointed once to the shared
     # checkpoint folder instead of being recomputed from the raw records by
     # each branch (and a lost executor does not send the job back to them).
     checkpoint_root(sessions.sparkSession)
     s = s.repartition("terminal_id", "bucket").checkpoint()
-    order = ["start_ms", "end_ms", "serial_num"]
-    before_in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    earlier_buckets = Window.partitionBy("terminal_id").orderBy("bucket").rowsBetween(
+    before_in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy(*_SESSION_ORDER).rowsBetween(
         Window.unboundedPreceding, -1
     )
     bucket_end = s.groupBy("terminal_id", "bucket").agg(F.max("end_ms").alias("bucket_max_end"))
-    bucket_end = bucket_end.withColumn("prior_end", F.max("bucket_max_end").over(earlier_buckets))
+    bucket_end = bucket_end.withColumn("prior_end", F.max("bucket_max_end").over(_earlier_buckets()))
     s = s.join(bucket_end.select("terminal_id", "bucket", "prior_end"), ["terminal_id", "bucket"])
-    s = s.withColumn(
+    return s.withColumn(
         "prev_end", F.greatest(F.max("end_ms").over(before_in_bucket), F.col("prior_end"))
-    ).withColumn(
+    ).drop("prior_end")
+
+
+def reconnect_chains(
+    sessions: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 1_000
+) -> DataFrame:
+    """Per terminal, in order of start_ms, merge sessions whose start is at
+    most `gap_ms` after the greatest end so far into one chain.
+
+    A session opens a new chain when its start exceeds gap_ms plus the
+    greatest end_ms of all earlier sessions; chain_start_ms is then the last
+    opening start at or before each session, a running maximum. Both running
+    maxima are computed per time bucket and stitched with a per-terminal
+    prefix over bucket summaries.
+    """
+    s = with_prior_end(sessions, bucket_ms).withColumn(
         "opens",
         F.col("prev_end").isNull() | (F.col("start_ms") > F.col("prev_end") + F.lit(gap_ms)),
     )
     opener = F.when(F.col("opens"), F.col("start_ms"))
-    upto_in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy(*order).rowsBetween(
+    upto_in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy(*_SESSION_ORDER).rowsBetween(
         Window.unboundedPreceding, 0
     )
     bucket_open = s.groupBy("terminal_id", "bucket").agg(F.max(opener).alias("bucket_last_open"))
     bucket_open = bucket_open.withColumn(
-        "prior_open", F.max("bucket_last_open").over(earlier_buckets)
+        "prior_open", F.max("bucket_last_open").over(_earlier_buckets())
     )
     s = s.join(bucket_open.select("terminal_id", "bucket", "prior_open"), ["terminal_id", "bucket"])
     s = s.withColumn(
@@ -390,6 +406,15 @@ def reconnect_chains(
     )
 
 
+def idle_gap_histogram(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
+    """Per terminal, idle gaps counted by whole minutes: a gap is a session's
+    start minus the greatest end of the terminal's earlier sessions, when
+    positive (overlapping or touching sessions leave no gap)."""
+    s = with_prior_end(sessions, bucket_ms).where(F.col("start_ms") > F.col("prev_end"))
+    minute = F.floor((F.col("start_ms") - F.col("prev_end")) / 60000).cast("bigint")
+    return s.groupBy("terminal_id", minute.alias("gap_minute")).agg(F.count(F.lit(1)).alias("gaps"))
+
+
 # ---------------------------------------------------------------------------
 # Export of recorded sessions as log lines
 

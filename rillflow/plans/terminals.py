@@ -409,3 +409,10 @@ def topic_lag_per_minute(spark: SparkSession, root: str) -> DataFrame:
         F.min(lag).alias("min_lag_ms"),
         F.max(lag).alias("max_lag_ms"),
     )
+
+
+def session_gap_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal, how long it stayed idle between connections: paired
+    sessions over the whole stream in start order, each gap (a start minus
+    the latest earlier end, when positive) counted by whole minutes."""
+    return T.idle_gap_histogram(T.paired_sessions(_whole_stream_sessions(spark, root)))

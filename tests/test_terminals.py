@@ -332,3 +332,20 @@ def test_latest_offset_preview(spark, sf001):
     rows = list(spark_rows(terminals.latest_offset_preview(spark, sf001)).elements())
     assert len(set(rows)) == len(rows)
     _check_preview(rows, universe, sizes)
+
+
+def test_session_gap_distribution(spark, case):
+    root, recs = case
+    by_t = defaultdict(list)
+    for t, s, v in _paired(recs):
+        if v["end_ms"] >= v["start_ms"]:
+            by_t[t].append((v["start_ms"], v["end_ms"], s))
+    want = Counter()
+    for t, rows in by_t.items():
+        latest = None
+        for start, end, _ in sorted(rows):
+            if latest is not None and start > latest:
+                want[(t, (start - latest) // 60000)] += 1
+            latest = end if latest is None else max(latest, end)
+    got = spark_rows(terminals.session_gap_distribution(spark, root))
+    assert_same(got, Counter({(t, m, n): 1 for (t, m), n in want.items()}), "gaps")
