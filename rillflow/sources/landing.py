@@ -27,8 +27,9 @@ def read_landed(
 
 
 def read_text_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Newline-delimited UTF-8 lines from a TCP socket as ``value, arrival_ts, seq``.
+    """Newline-delimited UTF-8 lines from a TCP socket as ``value, arrival_ts``.
 
+    A socket carries no sequence number, so no ``seq`` column is made up.
     The socket source is not replayable and serves one partition; for
     production prefer a topic or a landing folder with the same columns.
     """
@@ -39,8 +40,4 @@ def read_text_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
         .option("includeTimestamp", True)
         .load()
     )
-    return lines.select(
-        F.col("value"),
-        F.col("timestamp").alias("arrival_ts"),
-        F.monotonically_increasing_id().alias("seq"),
-    )
+    return lines.select(F.col("value"), F.col("timestamp").alias("arrival_ts"))
