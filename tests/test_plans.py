@@ -34,3 +34,29 @@ def test_log_scan_is_pruned_and_filtered(spark, sf001):
 def test_top_words_limit_runs_before_the_shuffle(spark, sf001):
     text = plan_text(words.top_words_per_window(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_terminal_stats_stream_keeps_one_bounded_state(spark, sf001, tmp_path):
+    from rillflow.plans.common import JobFolder
+    from rillflow.sources.tables import stream_table
+    from rillflow.streaming import jobs
+
+    seen = []
+    original = jobs.run_available
+
+    def recording(*args, **kwargs):
+        q = original(*args, **kwargs)
+        seen.extend(q.recentProgress)
+        return q
+
+    jobs.run_available = recording
+    try:
+        terminals.run_terminal_stats(spark, stream_table(spark, sf001, "terminal_records"),
+                                     JobFolder(spark, "stats", str(tmp_path)))
+    finally:
+        jobs.run_available = original
+    assert all(len(p["stateOperators"]) == 1 for p in seen)
+    # Once the watermark has passed them, closed batches leave the state:
+    # only the batches still open at the end of the input remain.
+    first, last = seen[0]["stateOperators"][0], seen[-1]["stateOperators"][0]
+    assert last["numRowsTotal"] < first["numRowsTotal"] / 100
