@@ -76,7 +76,10 @@ def records_after_latest(records: DataFrame, start_ts: Column) -> DataFrame:
     seen = records.where(F.col("timestamp") < start_ts).groupBy("topic", "partition").agg(
         F.max("offset").alias("_latest")
     )
-    joined = records.join(seen, ["topic", "partition"], "left")
+    # One row per topic partition: a size bound set by the topic's layout,
+    # not by the data volume. Broadcasting it keeps a partition that holds a
+    # large share of all records from landing in one join task.
+    joined = records.join(F.broadcast(seen), ["topic", "partition"], "left")
     return joined.where(
         F.col("_latest").isNull() & (F.col("timestamp") >= start_ts)
         | (F.col("offset") > F.col("_latest"))
