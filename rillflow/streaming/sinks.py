@@ -121,3 +121,21 @@ def show_batch(df: DataFrame | None, rows: int, label: str | None = None) -> Non
     if label:
         print(label)
     df.show(rows, truncate=False)
+
+
+def publish_topic_stream(
+    lines: DataFrame, servers: str, topic: str, checkpoint: str, value_col: str = "value"
+):
+    """Publish a stream of text lines as topic records (null key, UTF-8
+    value) through Spark's Kafka sink, checkpointed so a restart neither
+    loses nor repeats a micro-batch's offsets. Returns the running query."""
+    records = lines.select(
+        F.lit(None).cast("binary").alias("key"), F.encode(F.col(value_col), "UTF-8").alias("value")
+    )
+    return (
+        records.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
