@@ -1,8 +1,7 @@
 """Run one job and write its result.
 
     python -m rillflow orders.running_order_totals /data/tables /data/out/totals --format parquet
-    spark-submit --py-files rillflow.zip rillflow/__main__.py \
-        terminals.terminal_connection_stats /data/tables /data/out/stats
+    spark-submit --py-files rillflow.zip rillflow/__main__.py terminals.terminal_connection_stats /data/tables /data/out
 
 The job is ``<module>.<function>`` from ``rillflow.plans``; the tables folder
 holds ``<table>.parquet`` files. Streaming checkpoints go under
