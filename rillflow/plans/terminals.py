@@ -416,3 +416,28 @@ def session_gap_distribution(spark: SparkSession, root: str) -> DataFrame:
     sessions over the whole stream in start order, each gap (a start minus
     the latest earlier end, when positive) counted by whole minutes."""
     return T.idle_gap_histogram(T.paired_sessions(_whole_stream_sessions(spark, root)))
+
+
+# DuckDB SQL stating the results of the session-export jobs (string tables only).
+SESSION_LOG_LINES_SQL = """
+SELECT serial_num, 1 AS online, start_ms AS time_ms,
+       'serialNum:' || serial_num || ',terminatedId:' || terminal_id || ',time:' || start_ms
+       || ',online:1,serverIp:192.0.2.1' AS value
+FROM terminal_sessions WHERE terminal_id IS NOT NULL
+UNION ALL
+SELECT serial_num, 0, start_ms + duration_ms,
+       'serialNum:' || serial_num || ',terminatedId:' || terminal_id || ',time:' || (start_ms + duration_ms)
+       || ',online:0,serverIp:192.0.2.1'
+FROM terminal_sessions WHERE terminal_id IS NOT NULL AND duration_ms IS NOT NULL
+"""
+
+EXPORTED_SESSION_TOTALS_SQL = """
+WITH readable AS (
+  SELECT * FROM terminal_sessions
+  WHERE terminal_id IS NOT NULL AND serial_num <> '' AND terminal_id <> ''
+    AND NOT regexp_matches(serial_num, '[,:]') AND NOT regexp_matches(terminal_id, '[,:]')
+)
+SELECT terminal_id, count(*) AS sessions, count(duration_ms) AS paired,
+       CAST(coalesce(sum(abs(duration_ms)), 0) AS BIGINT) AS connected_ms
+FROM readable GROUP BY terminal_id
+"""

@@ -39,6 +39,8 @@ CASES = {
     "agent_event_dedup": (events.agent_event_dedup, events.AGENT_EVENT_DEDUP_SQL),
     "topic_partition_progress": (terminals.topic_partition_progress, terminals.TOPIC_PARTITION_PROGRESS_SQL),
     "duplicate_terminal_messages": (terminals.duplicate_terminal_messages, terminals.DUPLICATE_TERMINAL_MESSAGES_SQL),
+    "session_log_lines": (terminals.session_log_lines, terminals.SESSION_LOG_LINES_SQL),
+    "exported_session_totals": (terminals.exported_session_totals, terminals.EXPORTED_SESSION_TOTALS_SQL),
 }
 
 
