@@ -67,3 +67,24 @@ def test_closed_windows_plus_tail_equal_batch(spark, sf001, tmp_path):
     assert emitted.count() == emitted.dropDuplicates(["batch_end", "word"]).count()
     full = emitted.unionByName(close_open_windows(emitted, lines, counts, "batch_end", "arrival_ts", 15))
     assert sorted(full.collect()) == sorted(counts(lines).collect())
+
+
+def test_table_folder_streams_whole(spark, sf001, tmp_path):
+    from rillflow.sources.tables import stream_table
+
+    root = tmp_path / "tables"
+    lines = read_table(spark, sf001, "order_lines")
+    lines.repartition(3).write.parquet(str(root / "order_lines.parquet"))
+    log = BatchLog(spark, str(tmp_path / "copy"))
+    stream_micro_batches(stream_table(spark, str(root), "order_lines"),
+                         per_batch_to_log(log, lambda b: b), str(tmp_path / "ck"))
+    assert sorted(log.read().drop("batch_id").collect()) == sorted(lines.collect())
+
+
+def test_empty_log_reads_with_hint(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "never"))
+    hint = spark.createDataFrame([], "word string, count bigint")
+    empty = log.read(hint)
+    assert empty.columns == ["word", "count", "batch_id"] and empty.count() == 0
+    assert not log.applied(0)
+    assert log.batch(0) is None
