@@ -60,3 +60,20 @@ def test_terminal_stats_stream_keeps_one_bounded_state(spark, sf001, tmp_path):
     # only the batches still open at the end of the input remain.
     first, last = seen[0]["stateOperators"][0], seen[-1]["stateOperators"][0]
     assert last["numRowsTotal"] < first["numRowsTotal"] / 100
+
+
+@pytest.mark.parametrize(
+    "job,exchanges",
+    [
+        # The one-file inputs add a round-robin spread before parsing.
+        (terminals.terminal_session_totals, 3),   # spread, (terminal, serial), terminal
+        (orders.batch_order_totals, 2),           # spread, (batch, product)
+        (terminals.concurrent_sessions_peak, 4),  # spread, (terminal, serial), (terminal, bucket), terminal
+        (words.top_words_per_window, 3),          # spread, (window, word), window
+    ],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_exchange_count(spark, sf001, job, exchanges):
+    text = plan_text(job(spark, sf001))
+    assert "isFinalPlan=false" in text
+    assert text.count("Exchange ") - text.count("ReusedExchange") == exchanges, text
