@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions.text import decode_utf8
 from rillflow.operators import events as E
 from rillflow.operators import words as W
 from rillflow.operators.batches import first_rows_per_batch
@@ -14,7 +15,7 @@ from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
 from rillflow.streaming.sinks import BatchLog
 
 EVENTS = "agent_events"
-_ORDER = ["arrival_ts", "agent", "value"]
+_ORDER = ["arrival_ts", "agent", "body"]
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -27,10 +28,10 @@ def decoded_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _preview(batch: DataFrame, interval: str) -> DataFrame:
-    decoded = E.decode_event_bodies(batch).withColumn(
-        "batch_end", F.window("arrival_ts", interval).end
-    )
-    return first_rows_per_batch(decoded, 10, "batch_end", _ORDER)
+    # Rows are chosen on the raw body, so only the kept ones are decoded.
+    raw = batch.select("arrival_ts", "agent", "body", F.window("arrival_ts", interval).end.alias("batch_end"))
+    kept = first_rows_per_batch(raw, 10, "batch_end", _ORDER)
+    return kept.select("batch_end", "arrival_ts", "agent", decode_utf8("body").alias("value"), "body")
 
 
 def _event_preview(spark: SparkSession, root: str, name: str, interval: str, max_files: int | None, out: str | None, console_rows: int) -> DataFrame:

@@ -69,12 +69,13 @@ def extracted_terminal_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _preview_rows(batch: DataFrame, interval: str) -> DataFrame:
-    decoded = batch.select(
+    # Rows are chosen on raw columns, so only the kept ones are decoded.
+    raw = batch.select(
         F.window("timestamp", interval).end.alias("batch_end"),
-        "timestamp", "partition", "offset",
-        decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
+        "timestamp", "partition", "offset", "key", "value",
     )
-    return first_rows_per_batch(decoded, 10, "batch_end", ["timestamp", "partition", "offset"])
+    kept = first_rows_per_batch(raw, 10, "batch_end", ["timestamp", "partition", "offset"])
+    return kept.withColumn("key", decode_utf8("key")).withColumn("value", decode_utf8("value"))
 
 
 def topic_preview(spark: SparkSession, root: str, out: str | None = None, console_rows: int = 10) -> DataFrame:
