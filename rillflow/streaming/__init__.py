@@ -1,6 +1,6 @@
 """Structured Streaming jobs, sinks and the bounded-replay runner."""
 
-from rillflow.streaming.sinks import BatchLog
+from rillflow.streaming.sinks import BatchLog, publish_topic_stream
 from rillflow.streaming.runner import close_open_windows, run_available
 
-__all__ = ["BatchLog", "close_open_windows", "run_available"]
+__all__ = ["BatchLog", "close_open_windows", "publish_topic_stream", "run_available"]
