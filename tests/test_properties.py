@@ -127,3 +127,31 @@ def test_timeline_scans_ignore_bucket_size(spark, rows):
         assert got == want_peak, bucket
         chains = sorted(tuple(r) for r in T.reconnect_chains(sessions, gap_ms=5, bucket_ms=bucket).collect())
         assert chains == want_chains, bucket
+
+
+keys = st.sampled_from(["a", "A", "a ", "it's", "010023", "10023", ""])
+stored_rows = st.lists(st.tuples(keys, st.one_of(st.none(), st.integers(-50, 50))), max_size=12)
+delta_batches = st.lists(st.lists(st.tuples(keys, st.integers(-9, 9)), max_size=8), max_size=4)
+
+
+@FAST
+@given(stored=stored_rows, batches=delta_batches)
+def test_store_merge_adds_each_batch_once(spark, tmp_path_factory, stored, batches):
+    from rillflow.operators.stores import merge_totals
+    from rillflow.streaming.sinks import BatchLog
+
+    log = BatchLog(spark, str(tmp_path_factory.mktemp("store")))
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "word string, count bigint")
+        log.write(df, batch_id)
+        log.write(df, batch_id)  # a redelivery, skipped by the ledger
+    deltas = log.read(spark.createDataFrame([], "word string, count bigint"))
+    base = spark.createDataFrame(stored, "word string, count int")
+    got = {r.word: r["count"] for r in merge_totals(base, deltas, "word", ["count"]).collect()}
+    want = {}
+    for w, c in stored:
+        want[w] = want.get(w, 0) + (c or 0)
+    for rows in batches:
+        for w, c in rows:
+            want[w] = want.get(w, 0) + c
+    assert got == want
