@@ -35,9 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output", help="where to write the result")
     p.add_argument("--format", default="parquet", help="output format (default parquet)")
     p.add_argument("--mode", default="errorifexists", help="save mode (default errorifexists)")
+    p.add_argument("--checkpoint-dir", default=None,
+                   help="shared folder for streaming checkpoints (spark.checkpoint.dir)")
     args = p.parse_args(argv)
     job = resolve(args.job)
-    spark = build_session(app_name=f"rillflow {args.job}")
+    spark = build_session(app_name=f"rillflow {args.job}", checkpoint_dir=args.checkpoint_dir)
     job(spark, args.tables).write.format(args.format).mode(args.mode).save(args.output)
 
 
