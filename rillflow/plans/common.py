@@ -24,7 +24,8 @@ class JobFolder:
 
 def write_by_status(parsed: DataFrame, path: str) -> DataFrame:
     """Write parsed rows in one pass as two tables, ``status=valid`` and
-    ``status=rejected``, and return them read back."""
+    ``status=rejected``, and return them read back. An existing `path` is
+    never replaced."""
     status = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    parsed.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    parsed.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
     return parsed.sparkSession.read.parquet(path).drop("status")

@@ -48,7 +48,7 @@ def order_line_rejects(spark: SparkSession, root: str, out: str | None = None) -
     """Unreadable order lines with their reason, written to a quarantine table."""
     folder = JobFolder(spark, "order_line_rejects", out)
     path = folder.sub("quarantine")
-    O.rejected_orders(_lines(spark, root)).write.mode("overwrite").parquet(path)
+    O.rejected_orders(_lines(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -43,6 +43,8 @@ class BatchLog:
         """Store one micro-batch's rows; False when the batch was applied before."""
         if self.applied(batch_id):
             return False
+        # Dynamic overwrite replaces only this batch's own partition: the
+        # rows an interrupted earlier attempt at the same batch left behind.
         (
             df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -94,6 +96,7 @@ class BatchLog:
             return upto
         folded = resolve(log.where(F.col("batch_id") <= upto))
         folded = folded.drop("batch_id").withColumn("batch_id", F.lit(upto).cast("bigint"))
+        # Only an uncommitted earlier attempt at this same version can be replaced.
         folded.write.mode("overwrite").parquet(posixpath.join(self.snapshot_path, f"upto={upto}"))
         return upto
 
