@@ -1,0 +1,144 @@
+"""Secrets in texts: known shapes and strings of high entropy.
+
+Three patterns find assigned passwords and tokens, access keys and long hex
+strings. Other long runs of key characters are candidates: a window slides over
+each, the Shannon entropy of its characters is kept up by counting what enters
+and leaves, and a candidate whose highest entropy reaches the limit of its
+character class is reported, unless an allow-listed shape explains it. All of
+it is built from SQL functions.
+
+Null texts count as empty ones. Spans are in code points, end exclusive.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rillflow.sources.tables import table_path
+
+#: (kind, pattern, group whose length counts, least length), in report order.
+PATTERNS = (
+    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("access", r"AKIA[A-Z0-9]+", 0, 18),
+    ("hex", r"[0-9a-f]+", 0, 16),
+)
+
+CANDIDATE = r"[A-Za-z0-9+/_=-]+"
+WINDOW = 20
+
+#: Character classes of candidates, most special first: alphabet (a pattern) and
+#: the least entropy, in bits a character, of a window that gives one away.
+CLASSES = (("[0-9a-f]+|[0-9A-F]+", 3.0), ("[A-Za-z0-9]+", 3.7), (CANDIDATE, 3.9))
+
+#: Shapes that look random and are no secrets: letters only (words, names),
+#: digits only, UUIDs, and paths or names of several words.
+ALLOWED = (
+    "[A-Za-z]+|[0-9]+",
+    "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    "[A-Za-z]*([/_=-]+[A-Za-z]*)+[0-9]{0,4}",
+)
+
+
+def spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, least: int = 1) -> Column:
+    """Array of (start, order, end, kind, found) for the pattern's matches whose
+    `group` has at least `least` characters; matches are leftmost and do not overlap."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    # The text between matches has one piece more than there are matches.
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    matches = F.arrays_zip(found.alias("found"), F.transform(counted, F.length).alias("size"), gaps.alias("gap"))
+    kept = F.reduce(
+        matches,
+        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,found:string>>)").alias("out")),
+        lambda state, m: F.struct(
+            (state["at"] + m["gap"] + F.coalesce(F.length(m["found"]), F.lit(0))).alias("at"),
+            F.when(
+                m["size"] >= least,
+                F.concat(
+                    state["out"],
+                    F.array(
+                        F.struct(
+                            (state["at"] + m["gap"]).alias("start"),
+                            F.lit(order).alias("order"),
+                            (state["at"] + m["gap"] + F.length(m["found"])).alias("end"),
+                            F.lit(kind).alias("kind"),
+                            m["found"].alias("found"),
+                        )
+                    ),
+                ),
+            )
+            .otherwise(state["out"])
+            .alias("out"),
+        ),
+        lambda state: state["out"],
+    )
+    return F.when(text.rlike(pattern), kept).otherwise(F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,found:string>>)"))
+
+
+def window_entropy(value: Column, window: int = WINDOW) -> Column:
+    """Highest Shannon entropy, in bits a character, of any `window` characters in a row.
+
+    The state holds the sum of c * log2(c) over the counts c of the window's
+    characters; each step changes it by the counts of the character that enters
+    and the one that leaves. A shorter value is one window.
+    """
+    weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+
+    def count(text: Column, char: Column) -> Column:
+        return F.length(text) - F.length(F.replace(text, char, F.lit("")))
+
+    def step(state: Column, i: Column) -> Column:
+        enters = F.substring(value, i, F.lit(1))
+        inside = F.substring(value, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+        added = count(inside, enters)
+        leaves = F.when(i > window, F.substring(value, i - window, F.lit(1)))
+        after = F.concat(inside, enters)
+        left = count(after, leaves)
+        total = state["total"] + weight(added + 1) - weight(added)
+        total = total + F.coalesce(weight(left - 1) - weight(left), F.lit(0.0))
+        size = F.least(i, F.lit(window))
+        entropy = F.log2(size) - total / size
+        full = i >= F.least(F.length(value), F.lit(window))
+        return F.struct(total.alias("total"), F.greatest(state["most"], F.when(full, entropy).otherwise(0.0)).alias("most"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
+    return F.reduce(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["most"])
+
+
+def high_entropy(value: Column) -> Column:
+    """Whether a candidate string looks random for its character class and no allow-listed shape explains it."""
+    least = F.lit(None).cast("double")
+    for alphabet, bits in reversed(CLASSES):
+        least = F.when(value.rlike(f"^({alphabet})$"), bits).otherwise(least)
+    allowed = F.lit(False)
+    for shape in ALLOWED:
+        allowed = allowed | value.rlike(f"^({shape})$")
+    return ~allowed & (window_entropy(value) >= least)
+
+
+def secret_spans(text: Column) -> Column:
+    """All secrets of a text column, by start and kind: array of (start, order, end, kind, found)."""
+    text = F.coalesce(text, F.lit(""))
+    known = [spans(text, kind, i, pattern, group, least) for i, (kind, pattern, group, least) in enumerate(PATTERNS)]
+    random = F.filter(spans(text, "entropy", len(PATTERNS), CANDIDATE, 0, WINDOW), lambda s: high_entropy(s["found"]))
+    return F.array_sort(F.concat(*known, random))
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` with a column `secrets` (replaced if there is one): see secret_spans."""
+    return docs.withColumn("secrets", secret_spans(F.col("text")))
+
+
+def secret_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the number of secrets of each known shape, a digest of their places, and all spans found."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    found = find_secrets(docs).select("doc_id", "secrets")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    places = lambda kept: F.array_join(F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind, *_ in PATTERNS),
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
