@@ -66,7 +66,7 @@ class BytePairs:
         for token in self.ids:
             lengths.setdefault(token[-3:], set()).add(len(token))
         #: By last three bytes, the lengths of the tokens that end in them.
-        self.lengths = {end: sorted(x, reverse=True) for end, x in lengths.items() if len(end) == 3}
+        self.lengths = {end: (*sorted(x, reverse=True), 2, 1) for end, x in lengths.items() if len(end) == 3}
         self.word = regex.compile(WORD)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.chunks: dict[str, tuple[int, ...]] = {}
@@ -96,16 +96,6 @@ class BytePairs:
         self.fits[before, token] = fit
         return fit
 
-    def ending(self, word: bytes, depth: int, last: list[int]) -> int:
-        """The token that ends the encoding of the first `depth` bytes; last[d] is that of the first d."""
-        ids, fits = self.ids, self.fits
-        for n in (*self.lengths.get(word[max(0, depth - 3) : depth], ()), 2, 1):
-            if n <= depth and (token := ids.get(word[depth - n : depth])) is not None:
-                fit = fits.get((last[depth - n], token))
-                if fit or fit is None and self.follows(last[depth - n], token):
-                    return token
-        raise ValueError("the vocabulary lacks a byte of the text")
-
     def unwind(self, last: list[int]) -> tuple[int, ...]:
         """The tokens of a word from the last tokens of its prefixes."""
         out, depth = [], len(last) - 1
@@ -116,14 +106,21 @@ class BytePairs:
 
     def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """The tokens of each word, found depth first over the words' trie."""
-        path, last, out = b"", [-1], {}
+        ids, fits, lengths, short = self.ids, self.fits, self.lengths, (2, 1)
+        path, out = b"", {}
+        last = [-1]  # last[d]: the token that ends the encoding of the path's first d bytes
         for raw, word in sorted((w.encode(), w) for w in words):
             shared = min(len(path), len(raw))
             while path[:shared] != raw[:shared]:
                 shared -= 1
             del last[shared + 1 :]
             for depth in range(shared + 1, len(raw) + 1):
-                last.append(self.ending(raw, depth, last))
+                for n in lengths.get(raw[depth - 3 : depth], short) if depth > 2 else short:
+                    if n <= depth and (token := ids.get(raw[depth - n : depth])) is not None:
+                        pair = (last[depth - n], token)
+                        if fits[pair] if pair in fits else self.follows(*pair):
+                            last.append(token)
+                            break
             path = raw
             out[word] = self.unwind(last)
         return out
@@ -137,12 +134,13 @@ class BytePairs:
         known = {w: self.chunks[w] for w in words.intersection(self.chunks)}
         known |= self.encode_words(words.difference(known))
         for chunk, parts in cut.items():
-            self.chunks[chunk] = known[chunk] if len(parts) == 1 else tuple(chain.from_iterable(map(known.__getitem__, parts)))
+            tokens = map(known.__getitem__, parts)
+            self.chunks[chunk] = next(tokens) if len(parts) == 1 else tuple(chain.from_iterable(tokens))
         for text, token in self.special.items():
             self.chunks[text] = (token,)
 
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text. Texts are handled in groups of bounded length, and each group's new words share a trie."""
+        """Token ids of each text; the new words of each group of texts share a trie."""
         out: list[np.ndarray] = []
         group: list[list[str]] = []
         size = 0
@@ -161,7 +159,8 @@ class BytePairs:
     def cut(self, text: str) -> list[str]:
         """Chunks that can be encoded apart: cut before each space that stands between two other characters."""
         if self.specials and self.specials.search(text):
-            return [c for part in self.specials.split(text) for c in ([part] if part in self.special else self.cut(part))]
+            parts = self.specials.split(text)
+            return [c for part in parts for c in ([part] if part in self.special else self.cut(part))]
         if not text:
             return []
         if LONE_SPACES(text):
@@ -189,7 +188,8 @@ def encode(text: Column, tokenizer: str) -> Column:
         offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
 
-    return ids(text)
+    # Deterministic functions are run again for every use of their result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
