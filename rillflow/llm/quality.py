@@ -21,7 +21,7 @@ from rillflow.sources.tables import table_path
 FEATURES = (
     "log_words", "word_bytes", "upper", "digits", "symbols", "sentence_marks", "other_bytes",
     "distinct_words", "distinct_lines", "line_words", "top_symbol",
-)
+)
 
 _UPPER, _LOWER, _DIGIT = (np.arange(ord(a), ord(z) + 1) for a, z in ("AZ", "az", "09"))
 _MARKS = np.frombuffer(b".,;:?'\"-()", np.uint8)
@@ -39,7 +39,7 @@ def text_features(text: str | None) -> list[float]:
         np.log1p(len(words)), visible / n, upper / visible, digits / visible, symbols / visible,
         counts[_MARKS].sum() / visible, counts[128:].sum() / visible, len(set(words)) / n,
         len(set(lines)) / len(lines), len(words) / len(lines), counts[_SYMBOLS].max() / visible,
-    ]
+    ]
 
 
 def feature_array(text: Column) -> Column:

@@ -39,6 +39,8 @@ ALLOWED = (
     "[A-Za-z]*([/_=-]+[A-Za-z]*)+[0-9]{0,4}",
 )
 
+NO_SPANS = "cast(array() as array<struct<start:int,order:int,end:int,kind:string,found:string>>)"
+
 
 def spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, least: int = 1) -> Column:
     """Array of (start, order, end, kind, found) for the pattern's matches whose
@@ -50,7 +52,7 @@ def spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, lea
     matches = F.arrays_zip(found.alias("found"), F.transform(counted, F.length).alias("size"), gaps.alias("gap"))
     kept = F.reduce(
         matches,
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,found:string>>)").alias("out")),
+        F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("out")),
         lambda state, m: F.struct(
             (state["at"] + m["gap"] + F.coalesce(F.length(m["found"]), F.lit(0))).alias("at"),
             F.when(
@@ -73,7 +75,7 @@ def spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, lea
         ),
         lambda state: state["out"],
     )
-    return F.when(text.rlike(pattern), kept).otherwise(F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,found:string>>)"))
+    return F.when(text.rlike(pattern), kept).otherwise(F.expr(NO_SPANS))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -125,6 +127,23 @@ def secret_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*known, random))
 
 
+def redacted(text: Column, mark: str = "[SECRET]") -> Column:
+    """The text with `mark` in place of each secret; overlapping ones are one. Null stays null."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    clean = F.reduce(
+        secret_spans(text),
+        start,
+        lambda s, x: F.struct(
+            F.greatest(s["at"], x["end"]).alias("at"),
+            F.when(x["start"] < s["at"], s["out"])
+            .otherwise(F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mark)))
+            .alias("out"),
+        ),
+        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
+    )
+    return F.when(text.isNotNull(), clean)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The rows of `docs` with a column `secrets` (replaced if there is one): see secret_spans."""
     return docs.withColumn("secrets", secret_spans(F.col("text")))

@@ -72,15 +72,18 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Each row's doc_id, fingerprint (bigint) and component_id: the smallest
-    doc_id that links of at most `max_bits` differing bits reach.
+    """Each row's doc_id, text_hash, fingerprint (bigint) and component_id: the
+    smallest doc_id that links of at most `max_bits` differing bits reach.
+    `text_hash` tells rows that share a doc_id apart.
 
     Null, empty and blank texts have no words and form one group (fingerprint
     zero). Repeated rows are returned as often as they come; a null doc_id
     belongs to its text's group and is its id only if the group has no other.
     """
     checkpoint_root(docs.sparkSession)
-    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    prints = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("fingerprint")
+    ).checkpoint()
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = component_roots(linked_fingerprints(first, max_bits)).withColumnRenamed("node", "fingerprint")
     member = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
