@@ -17,7 +17,6 @@ from rillflow.sources.tables import table_path
 
 #: What stands between words, before A-Z are lower-cased.
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Rare words are looked up by hash in a table of at most so many rows, which is
 #: therefore small enough to broadcast whatever the size of the benchmark.
@@ -113,7 +112,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, share: in
     judged alike; an item_id that is null counts for words but is not listed.
     """
     hits = item_hits(docs, items, length)
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    size = F.size(words(F.coalesce("text", F.lit("")))).cast("long")
     sizes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), size.alias("n_words"))
     same = sizes.doc_id.eqNullSafe(hits.doc_id) & (sizes.text_hash == hits.text_hash)
     found = F.coalesce("items", F.array().cast("array<string>"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rillflow.llm.repeats import covered_runs, repeated_spans, with_spans
 from rillflow.sources.tables import table_path
 
-KEY = ["doc_id"]
+KEY = ["doc_id", "text_hash"]
 
 #: Characters of passages in one automaton.
 SHARD = 500_000
@@ -98,9 +98,9 @@ def cut_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
         flush()
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
     named = docs.where("doc_id is not null")
-    spans = repeated_spans(named, word_tokens, length, (length + 1) // 2, F.expr("earliest < doc_id"), KEY)
+    spans = repeated_spans(named, word_tokens, length, max(1, 2 * length // 5), F.expr("earliest < doc_id"), KEY)
     return with_spans(docs, spans, KEY).select("doc_id", F.inline(F.array(cut("doc_id", "text", "spans"))))
 
 

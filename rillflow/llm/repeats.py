@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.session import checkpoint_root
+from rillflow.llm.stored import stored
 
 #: Tokens hashed at once; longer texts are handled in overlapping blocks of it.
 BLOCK = 1 << 20
@@ -125,27 +125,32 @@ def repeated_spans(
         rows = [single_windows(tokens(t.as_py()), length, p.as_py()) for t, p in zip(texts, parts)]
         return structs(rows, WINDOW)
 
-    checkpoint_root(docs.sparkSession)
     count, least = F.count("*").alias("n"), F.min("doc_id").alias("earliest")
-    places = docs.select(*key, F.inline(by_anchor("text"))).checkpoint()
-    seen = places.groupBy("gram", "stretch").agg(count, least)
-    whole = places.join(seen.where("n > 1"), ["gram", "stretch"]).where(recurs)
+    places = stored(docs.select(*key, F.inline(by_anchor("text"))), "anchors")
+    known = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Most anchors stand in one place only; all that follows is without them.
+    places = stored(places.join(known, "gram"), "recurring-anchors")
+    kinds = stored(places.groupBy("gram", "stretch").agg(count, least), "stretches")
+    whole = places.join(kinds.where("n > 1"), ["gram", "stretch"]).where(recurs)
     whole = whole.select(*key, "first", (F.col("last") + length).alias("end"))
 
     # Different stretches under one anchor may share some of their windows. One
     # place of each such stretch is taken apart.
-    mixed_grams = seen.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    partial = places.join(mixed_grams.select("gram"), "gram", "left_semi")
-    kinds = partial.groupBy("gram", "stretch").agg(count, least, F.min(F.struct(*key, "first", "last")).alias("place")).checkpoint()
+    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
+    partial = places.join(several, "gram", "left_semi")
+    place = F.min(F.struct(*key, "first", "last")).alias("place")
+    kinds = stored(partial.groupBy("gram", "stretch").agg(count, least, place), "partial-stretches")
     part = F.struct("gram", "stretch", "n", "earliest", "place.first", "place.last")
     parts = kinds.groupBy(*(F.col(f"place.{c}").alias(f"_{c}") for c in key)).agg(F.collect_list(part).alias("parts"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-    # Rows that are equal in all key columns have equal texts; one of them will do.
     texts = docs.join(parts, same).select("parts", F.inline(taken_apart("text", "parts")))
     single = texts.select(F.inline(F.array(F.col("parts")[F.col("part").cast("int")])), "window", "offset")
-    single = single.select("gram", "stretch", "window", "offset", "n", "earliest").distinct().checkpoint()
-    met = single.groupBy("gram", "window").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"), F.min("earliest").alias("earliest"))
-    shared = single.drop("n", "earliest").join(met.where("kinds > 1"), ["gram", "window"]).drop("window", "kinds")
+    single = stored(single.select("gram", "stretch", "window", "offset", "n", "earliest"), "windows")
+    # Rows that are equal in all key columns give equal windows; these don't count as shared.
+    met = single.groupBy("gram", "window").agg(
+        F.sum("n").alias("n"), F.min("earliest").alias("earliest"), (F.min("stretch") != F.max("stretch")).alias("shared")
+    )
+    shared = single.drop("n", "earliest").join(met.where("shared").drop("shared"), ["gram", "window"]).drop("window")
     left = partial.join(kinds.drop("place"), ["gram", "stretch"]).where(~recurs).drop("n", "earliest")
     start = F.col("first") + F.col("offset")
     alone = left.join(shared, ["gram", "stretch"]).where(recurs).select(*key, start.alias("first"), (start + length).alias("end"))

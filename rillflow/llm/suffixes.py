@@ -38,7 +38,7 @@ def repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     Null texts count as empty. A repeated row is a text of its own. `spans` is
     null where nothing recurs.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
     gram = max(1, length // 2)
     return with_spans(docs, repeated_spans(docs, byte_tokens, length, gram, F.expr("n > 1"), KEY), KEY)
 

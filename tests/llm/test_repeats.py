@@ -80,8 +80,9 @@ def test_phrases_match_counting(spark, monkeypatch, length, seed):
 def test_null_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(200))
     docs = documents(spark, [text] * 4, [4, 4, None, 2])
-    cut = sorted((r.doc_id or 0, r.n_removed) for r in phrases.cut_phrases(docs).collect())
-    assert cut == [(0, 0), (2, 0), (4, 200), (4, 200)]
+    other = documents(spark, [f"own {text}"], [4])
+    cut = sorted((r.doc_id or 0, r.n_removed) for r in phrases.cut_phrases(docs.union(other)).collect())
+    assert cut == [(0, 0), (2, 0), (4, 200), (4, 200), (4, 200)]
     spans = suffixes.repeated_bytes(docs).collect()
     assert [repeats.covered_runs(r.spans) for r in spans] == [[(0, len(text))]] * 4
 
