@@ -89,7 +89,8 @@ def cut_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
 
         size = 0
         for doc_id, text, found in zip(ids, texts, spans):
-            words, runs = [w.decode() for w in words_of(text.as_py())], found.as_py()
+            words, runs = b" ".join(words_of(text.as_py())).decode().split(" "), found.as_py()
+            words = words if words != [""] else []
             group.append((doc_id.as_py(), words, runs))
             size += len(text.as_py()) if runs else 0
             if size > SHARD:

@@ -130,16 +130,15 @@ def repeated_spans(
     known = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     # Most anchors stand in one place only; all that follows is without them.
     places = stored(places.join(known, "gram"), "recurring-anchors")
-    kinds = stored(places.groupBy("gram", "stretch").agg(count, least), "stretches")
+    place = F.min(F.struct(*key, "first", "last")).alias("place")
+    kinds = stored(places.groupBy("gram", "stretch").agg(count, least, place), "stretches")
     whole = places.join(kinds.where("n > 1"), ["gram", "stretch"]).where(recurs)
     whole = whole.select(*key, "first", (F.col("last") + length).alias("end"))
 
     # Different stretches under one anchor may share some of their windows. One
     # place of each such stretch is taken apart.
     several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    partial = places.join(several, "gram", "left_semi")
-    place = F.min(F.struct(*key, "first", "last")).alias("place")
-    kinds = stored(partial.groupBy("gram", "stretch").agg(count, least, place), "partial-stretches")
+    kinds = kinds.join(several, "gram")
     part = F.struct("gram", "stretch", "n", "earliest", "place.first", "place.last")
     parts = kinds.groupBy(*(F.col(f"place.{c}").alias(f"_{c}") for c in key)).agg(F.collect_list(part).alias("parts"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
@@ -151,7 +150,7 @@ def repeated_spans(
         F.sum("n").alias("n"), F.min("earliest").alias("earliest"), (F.min("stretch") != F.max("stretch")).alias("shared")
     )
     shared = single.drop("n", "earliest").join(met.where("shared").drop("shared"), ["gram", "window"]).drop("window")
-    left = partial.join(kinds.drop("place"), ["gram", "stretch"]).where(~recurs).drop("n", "earliest")
+    left = places.join(kinds.drop("place"), ["gram", "stretch"]).where(~recurs).drop("n", "earliest")
     start = F.col("first") + F.col("offset")
     alone = left.join(shared, ["gram", "stretch"]).where(recurs).select(*key, start.alias("first"), (start + length).alias("end"))
     return whole.union(alone).groupBy(*key).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
