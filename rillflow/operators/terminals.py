@@ -22,9 +22,11 @@ from rillflow.session import checkpoint_root
 
 LOG_COLUMNS = ("serial_num", "terminal_id", "time_ms", "online", "server_ip")
 
-# Whole-line pattern of a log record: five ``label:value`` pairs, lazily
-# matched, where '.' is any character but a line terminator.
-LOG_LINE_PATTERN = r".*?:(.*?),.*?:(.*?),.*?:(.*?),.*?:(.*?),.*?:(.*?)"
+# Whole-line pattern of a log record: five ``label:value`` pairs, none with a
+# line terminator. A label ends at its first ':' and a value, but the last, at
+# its next ','; nothing is tried twice, so a long line is rejected in one pass.
+_ENDS = r"\n\r\u0085\u2028\u2029"
+LOG_LINE_PATTERN = rf"[^:{_ENDS}]*+:([^,{_ENDS}]*+)," * 4 + rf"[^:{_ENDS}]*+:([^{_ENDS}]*+)"
 
 
 def _labelled_value(field: Column) -> Column:
@@ -166,13 +168,18 @@ def connection_sessions(logs: DataFrame, by: list[str | Column]) -> DataFrame:
     return finish_sessions(session_partials(logs, by))
 
 
+def _total(column: str) -> Column:
+    """Sum of a bigint column, 0 without values; null if it is no bigint itself."""
+    return F.coalesce(F.sum(F.col(column).cast("decimal(38,0)")), F.lit(0)).try_cast("bigint")
+
+
 def terminal_stats(sessions: DataFrame, by: list[str | Column]) -> DataFrame:
     """Per `by` + terminal: sessions with an online and with an offline record,
     and the sum of paired durations (0 when none)."""
     return sessions.groupBy(*by, "terminal_id").agg(
         F.sum("has_online").cast("bigint").alias("online_count"),
         F.sum("has_offline").cast("bigint").alias("offline_count"),
-        F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("duration_ms"),
+        _total("duration_ms").alias("duration_ms"),
     )
 
 
@@ -209,7 +216,7 @@ def session_totals(sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.sum(paired).cast("bigint").alias("paired"),
         F.sum(1 - paired).cast("bigint").alias("unpaired"),
-        F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("connected_ms"),
+        _total("duration_ms").alias("connected_ms"),
     )
 
 
@@ -222,7 +229,7 @@ def ms_to_timestamp(ms: str | Column) -> Column:
 def floor_ms(ms: str | Column, unit_ms: int) -> Column:
     """Largest multiple of `unit_ms` not above `ms`, in exact integer arithmetic."""
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return ms - F.pmod(ms, F.lit(unit_ms))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(unit_ms)))
 
 
 def hour_of_ms(ms: str | Column) -> Column:
@@ -387,7 +394,7 @@ def reconnect_chains(
     """
     s = with_prior_end(sessions, bucket_ms).withColumn(
         "opens",
-        F.col("prev_end").isNull() | (F.col("start_ms") > F.col("prev_end") + F.lit(gap_ms)),
+        F.col("prev_end").isNull() | (F.col("start_ms").cast("decimal(20,0)") - F.col("prev_end") > gap_ms),
     )
     opener = F.when(F.col("opens"), F.col("start_ms"))
     upto_in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy(*_SESSION_ORDER).rowsBetween(
@@ -411,7 +418,7 @@ def idle_gap_histogram(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame
     start minus the greatest end of the terminal's earlier sessions, when
     positive (overlapping or touching sessions leave no gap)."""
     s = with_prior_end(sessions, bucket_ms).where(F.col("start_ms") > F.col("prev_end"))
-    minute = F.floor((F.col("start_ms") - F.col("prev_end")) / 60000).cast("bigint")
+    minute = F.floor((F.col("start_ms").cast("decimal(20,0)") - F.col("prev_end")) / 60000).cast("bigint")
     return s.groupBy("terminal_id", minute.alias("gap_minute")).agg(F.count(F.lit(1)).alias("gaps"))
 
 

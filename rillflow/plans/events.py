@@ -40,7 +40,7 @@ def _event_preview(spark: SparkSession, root: str, name: str, interval: str, max
     stream = stream_table(spark, root, EVENTS, max_files_per_trigger=max_files)
     handler = per_batch_to_log(log, lambda b: _preview(b, interval), console_rows, "events")
     stream_micro_batches(stream, handler, folder.sub("checkpoint"))
-    rows = first_rows_per_batch(log.read(), 10, "batch_end", _ORDER)
+    rows = first_rows_per_batch(log.read(_preview(read_table(spark, root, EVENTS), interval)), 10, "batch_end", _ORDER)
     return rows.select("batch_end", "arrival_ts", "agent", "value")
 
 

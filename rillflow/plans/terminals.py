@@ -13,9 +13,8 @@ from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.plans.recovery import deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
-from rillflow.streaming.jobs import per_batch_to_log, stream_closed_windows, stream_micro_batches
-from rillflow.streaming.runner import close_open_windows
-from rillflow.streaming.sinks import BatchLog
+from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
+from rillflow.streaming.sinks import BatchLog, summed
 
 RECORDS = "terminal_records"
 
@@ -86,7 +85,8 @@ def topic_preview(spark: SparkSession, root: str, out: str | None = None, consol
     stream = topic_records(stream_table(spark, root, RECORDS))
     handler = per_batch_to_log(log, lambda b: _preview_rows(b, "10 seconds"), console_rows, "preview")
     stream_micro_batches(stream, handler, folder.sub("checkpoint"))
-    rows = first_rows_per_batch(log.read(), 10, "batch_end", ["timestamp", "partition", "offset"])
+    shown = log.read(_preview_rows(topic_records(_records(spark, root)), "10 seconds"))
+    rows = first_rows_per_batch(shown, 10, "batch_end", ["timestamp", "partition", "offset"])
     return rows.select("batch_end", "partition", "offset", "key", "value")
 
 
@@ -95,56 +95,33 @@ def _field_counts(df: DataFrame) -> DataFrame:
 
 
 def comma_field_counts(spark: SparkSession, root: str, out: str | None = None, console_rows: int = 10) -> DataFrame:
-    """Per 5 s arrival batch, occurrences of each whole comma field."""
+    """Per 5 s arrival batch, occurrences of each whole comma field, stored
+    per micro-batch and added up when read."""
     folder = JobFolder(spark, "comma_field_count", out)
     log = BatchLog(spark, folder.sub("counts"))
-    stream_closed_windows(
-        stream_table(spark, root, RECORDS), _field_counts, log, folder.sub("checkpoint"),
-        "timestamp", console_rows=console_rows, label="field counts",
-    )
-    emitted = log.read(_field_counts(_records(spark, root))).drop("batch_id")
-    tail = close_open_windows(emitted, _records(spark, root), _field_counts, "batch_end", "timestamp", 5)
-    return emitted.unionByName(tail)
-
-
-def _stats(df: DataFrame) -> DataFrame:
-    return T.batch_terminal_stats(T.valid_terminal_logs(df), "5 seconds")
+    handler = per_batch_to_log(log, _field_counts, console_rows, "field counts")
+    stream_micro_batches(stream_table(spark, root, RECORDS), handler, folder.sub("checkpoint"))
+    return summed(log.read(_field_counts(_records(spark, root))), "count")
 
 
 def _batch_sessions(df: DataFrame) -> DataFrame:
-    batch = F.window("timestamp", "5 seconds").alias("batch")
-    s = T.connection_sessions(T.valid_terminal_logs(df), [batch])
-    return s.select(F.col("batch.end").alias("batch_end"), "terminal_id", "has_online", "has_offline", "duration_ms")
+    return T.session_partials(T.valid_terminal_logs(df), [F.window("timestamp", "5 seconds").end.alias("batch_end")])
 
 
-def _stats_of_closed_sessions(sessions: DataFrame) -> DataFrame:
-    return T.terminal_stats(sessions, ["batch_end"])
-
-
-def _run_stats_stream(source: DataFrame, log: BatchLog, folder: JobFolder, console_rows: int = 0) -> None:
-    stream_closed_windows(
-        source, _batch_sessions, log, folder.sub("checkpoint"), "timestamp",
-        console_rows=console_rows, label="terminal stats", per_batch=_stats_of_closed_sessions,
-    )
-
-
-def run_terminal_stats(spark: SparkSession, source: DataFrame, folder: JobFolder, console_rows: int = 0) -> BatchLog:
-    """The 5 s terminal statistics stream: valid log records are paired into
-    sessions per terminal and serial within each arrival batch (the one
-    stateful step); when the watermark closes a batch, all its sessions are
-    emitted in one micro-batch and rolled up per terminal there, so each
-    batch's rows are emitted once."""
+def run_terminal_stats(spark: SparkSession, source: DataFrame, folder: JobFolder) -> BatchLog:
+    """The 5 s terminal statistics stream: each micro-batch stores what its
+    records say about the sessions of every arrival batch. No state is kept and
+    no record is too late, whatever the order of arrival."""
     log = BatchLog(spark, folder.sub("stats"))
-    _run_stats_stream(source, log, folder, console_rows)
+    stream_micro_batches(source, per_batch_to_log(log, _batch_sessions), folder.sub("checkpoint"))
     return log
 
 
 def finish_terminal_stats(spark: SparkSession, log: BatchLog, batch_source: DataFrame) -> DataFrame:
-    """All rows of a terminal statistics run: emitted batches plus the batches still open when the input ended."""
-    emitted = log.read(_stats(batch_source)).drop("batch_id")
-    return emitted.unionByName(
-        close_open_windows(emitted, batch_source, _stats, "batch_end", "timestamp", 5)
-    )
+    """The statistics of all that a run stored; `batch_source` gives the columns when nothing was."""
+    partials = log.read(_batch_sessions(batch_source))
+    sessions = T.finish_sessions(T.merge_session_partials(partials, ["batch_end"]))
+    return T.terminal_stats(sessions, ["batch_end"])
 
 
 def terminal_connection_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -182,9 +159,10 @@ def cross_batch_sessions(spark: SparkSession, root: str, out: str | None = None)
     """
     folder = JobFolder(spark, "cross_batch_sessions", out)
     log = BatchLog(spark, folder.sub("partials"))
-    handler = per_batch_to_log(log, lambda b: T.session_partials(T.valid_terminal_logs(b), []))
-    stream_micro_batches(stream_table(spark, root, RECORDS), handler, folder.sub("checkpoint"))
-    merged = T.finish_sessions(T.merge_session_partials(log.read(), []))
+    partials = lambda records: T.session_partials(T.valid_terminal_logs(records), [])
+    stream_micro_batches(stream_table(spark, root, RECORDS), per_batch_to_log(log, partials), folder.sub("checkpoint"))
+    stored = log.read(partials(_records(spark, root)))
+    merged = T.finish_sessions(T.merge_session_partials(stored, []))
     return merged.select(
         "terminal_id", "serial_num", "has_online", "has_offline", "start_ms", "end_ms", "duration_ms"
     )
@@ -222,9 +200,9 @@ def dedup_terminal_records(spark: SparkSession, root: str, out: str | None = Non
     number of copies; partials per micro-batch recognise copies however late."""
     folder = JobFolder(spark, "dedup_terminal_records", out)
     log = BatchLog(spark, folder.sub("messages"))
-    handler = per_batch_to_log(log, lambda b: T.message_partials(T.valid_terminal_logs(b, None)))
-    stream_micro_batches(stream_table(spark, root, RECORDS), handler, folder.sub("checkpoint"))
-    return T.merge_message_partials(log.read())
+    partials = lambda records: T.message_partials(T.valid_terminal_logs(records, None))
+    stream_micro_batches(stream_table(spark, root, RECORDS), per_batch_to_log(log, partials), folder.sub("checkpoint"))
+    return T.merge_message_partials(log.read(partials(_records(spark, root))))
 
 
 def duplicate_terminal_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -348,9 +326,10 @@ def exported_session_totals(spark: SparkSession, root: str, out: str | None = No
     schema = "key binary, value binary, topic string, timestamp timestamp"
     stream = spark.readStream.schema(schema).parquet(folder.sub("topic"))
     log = BatchLog(spark, folder.sub("partials"))
-    handler = per_batch_to_log(log, lambda b: T.session_partials(T.read_back_log_lines(b), []))
-    stream_micro_batches(stream, handler, folder.sub("checkpoint"))
-    sessions = T.finish_sessions(T.merge_session_partials(log.read(), []))
+    partials = lambda records: T.session_partials(T.read_back_log_lines(records), [])
+    stream_micro_batches(stream, per_batch_to_log(log, partials), folder.sub("checkpoint"))
+    stored = log.read(partials(spark.read.schema(schema).parquet(folder.sub("topic"))))
+    sessions = T.finish_sessions(T.merge_session_partials(stored, []))
     return T.session_totals(sessions).select("terminal_id", "sessions", "paired", "connected_ms")
 
 
@@ -361,7 +340,7 @@ def terminal_stats_restart(spark: SparkSession, root: str, out: str | None = Non
     log = BatchLog(spark, folder.sub("stats"))
 
     def run(stream: DataFrame) -> None:
-        _run_stats_stream(stream, log, folder)
+        run_terminal_stats(spark, stream, folder)
 
     records = _records(spark, root)
     deliver_in_parts(spark, records, "timestamp", folder.sub("landing"), SCHEMAS[RECORDS], run, deliveries)

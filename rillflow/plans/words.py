@@ -3,18 +3,19 @@ word totals (``word_totals``)."""
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import stores as S
 from rillflow.operators import words as W
-from rillflow.operators.batches import interval_seconds
+from rillflow.operators.batches import floor_time, interval_seconds, pane_window_ends
 from rillflow.plans.common import JobFolder
 from rillflow.plans.recovery import delivered_twice, deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
-from rillflow.streaming.jobs import per_batch_to_log, stream_closed_windows, stream_micro_batches
-from rillflow.streaming.runner import close_open_windows
-from rillflow.streaming.sinks import BatchLog
+from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
+from rillflow.streaming.sinks import BatchLog, summed
 
 LINES = "text_lines"
 
@@ -36,49 +37,49 @@ def _batch_counts(df: DataFrame) -> DataFrame:
 
 
 def socket_word_count(spark: SparkSession, root: str, out: str | None = None, console_rows: int = 10) -> DataFrame:
-    """Per 15 s arrival batch, the count of each word, shown on the console
-    as batches close."""
+    """Per 15 s arrival batch, the count of each word; each micro-batch shows
+    its counts per arrival batch on the console. Counts are stored per
+    micro-batch and added up when read, so lines may arrive in any order."""
     folder = JobFolder(spark, "socket_word_count", out)
     log = BatchLog(spark, folder.sub("counts"))
-    stream_closed_windows(
-        stream_table(spark, root, LINES), _batch_counts, log, folder.sub("checkpoint"),
-        "arrival_ts", console_rows=console_rows, label="word counts",
-    )
-    batch = _lines(spark, root)
-    emitted = log.read(_batch_counts(batch)).drop("batch_id")
-    return emitted.unionByName(close_open_windows(emitted, batch, _batch_counts, "batch_end", "arrival_ts", 15))
+    handler = per_batch_to_log(log, _batch_counts, console_rows, "word counts")
+    stream_micro_batches(stream_table(spark, root, LINES), handler, folder.sub("checkpoint"))
+    return summed(log.read(_batch_counts(_lines(spark, root))), "count")
 
 
 # --------------------------------------------------------- sliding windows
 
 
 class SlidingCount:
-    """Word counts over windows of `width`, one ending every `slide`."""
+    """Word counts over windows of `width`, one ending every `slide`.
+
+    The stream stores counts per pane (the stretch that both lengths are
+    multiples of) and micro-batch; reading adds them up to windows. No state is
+    kept and no line is too late."""
 
     def __init__(self, width: str, slide: str):
         self.width, self.slide = width, slide
 
-    def stream(self, df: DataFrame) -> DataFrame:
-        return W.sliding_word_count_stream(df, self.width, self.slide)
-
-    def batch(self, df: DataFrame) -> DataFrame:
-        return W.sliding_word_count_batch(df, self.width, self.slide)
+    def panes(self, lines: DataFrame) -> DataFrame:
+        pane = gcd(interval_seconds(self.width), interval_seconds(self.slide))
+        words = W.explode_words(lines, keep=["arrival_ts"])
+        return W.word_count(words, [floor_time("arrival_ts", pane).alias("arrival_ts")])
 
-    def run(self, spark: SparkSession, stream: DataFrame, log: BatchLog, checkpoint: str) -> None:
-        stream_closed_windows(stream, self.stream, log, checkpoint, "arrival_ts")
+    def run(self, stream: DataFrame, log: BatchLog, checkpoint: str) -> None:
+        stream_micro_batches(stream, per_batch_to_log(log, self.panes), checkpoint)
 
-    def finish(self, log: BatchLog, batch: DataFrame) -> DataFrame:
-        emitted = log.read(self.batch(batch)).drop("batch_id")
-        tail = close_open_windows(emitted, batch, self.batch, "window_end", "arrival_ts", interval_seconds(self.width))
-        return emitted.unionByName(tail)
+    def read(self, log: BatchLog, lines: DataFrame) -> DataFrame:
+        """The windows of all that was stored; `lines` gives the columns when nothing was."""
+        counts = pane_window_ends(log.read(self.panes(lines)), "arrival_ts", self.width, self.slide, ["word"], "count")
+        return counts.select("window_end", "word", F.col("count").cast("bigint").alias("count"))
 
 
 def _sliding(spark: SparkSession, root: str, name: str, width: str, slide: str, out: str | None) -> DataFrame:
     folder = JobFolder(spark, name, out)
     job = SlidingCount(width, slide)
     log = BatchLog(spark, folder.sub("counts"))
-    job.run(spark, stream_table(spark, root, LINES), log, folder.sub("checkpoint"))
-    return job.finish(log, _lines(spark, root))
+    job.run(stream_table(spark, root, LINES), log, folder.sub("checkpoint"))
+    return job.read(log, _lines(spark, root))
 
 
 def window_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -99,10 +100,10 @@ def sliding_word_count_restart(spark: SparkSession, root: str, out: str | None =
     log = BatchLog(spark, folder.sub("counts"))
 
     def run(stream: DataFrame) -> None:
-        job.run(spark, stream, log, folder.sub("checkpoint"))
+        job.run(stream, log, folder.sub("checkpoint"))
 
     deliver_in_parts(spark, _lines(spark, root), "arrival_ts", folder.sub("landing"), SCHEMAS[LINES], run, deliveries)
-    return job.finish(log, _lines(spark, root))
+    return job.read(log, _lines(spark, root))
 
 
 def top_words_per_window(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

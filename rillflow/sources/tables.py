@@ -1,8 +1,8 @@
 """Explicit schemas of the raw message tables and the stores, and their readers.
 
 Tables live as ``<root>/<name>.parquet``. Batch readers read them with the
-schema below so that a changed file fails loudly instead of drifting; the
-streaming reader replays the same file as a file stream, which is how a
+schema below, which skips a scan for it; a column that a file lacks reads as
+nulls. The streaming reader replays the same file as a file stream, which is how a
 landing folder of topic or socket captures is consumed.
 """
 
@@ -84,21 +84,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one table under `root` with its declared schema.
-
-    Parsing raw messages is CPU-bound, so a table whose files yield fewer
-    scan partitions than the cluster has cores (one unsplittable file) is
-    spread round-robin over all of them. A large table already scans in
-    many more partitions than cores and is read as it is.
-    """
+    """Batch read of one table under `root` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(root, name))
 
 
 def stream_table(
@@ -115,6 +105,4 @@ def stream_table(
     path = table_path(root, name)
     if is_dir(spark, path):
         return reader.parquet(path)
-    # One file arrives in one micro-batch partition; spread it like read_table.
-    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

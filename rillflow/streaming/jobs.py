@@ -35,7 +35,8 @@ def stream_closed_windows(
 ) -> StreamingQuery:
     """`delay` is how far behind the newest arrival time a record may still
     arrive without being dropped as late (topic partitions are read in
-    parallel and drift a little); it delays emission, never changes rows.
+    parallel and drift a little). Later records are lost, so this is for
+    sources that deliver in order; `stream_micro_batches` loses none.
     `per_batch`, if given, is applied to the rows each micro-batch emits
     before they are logged: a window's rows are all emitted in the same
     micro-batch, so a further aggregation within one window can run there

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -118,12 +118,29 @@ class BatchLog:
 
 
 def show_batch(df: DataFrame | None, rows: int, label: str | None = None) -> None:
-    """Print the first rows of a micro-batch result on the console."""
+    """Print the first rows of a micro-batch result on the console: of every
+    arrival batch in it, if it has a ``batch_end``."""
     if df is None:
         return
     if label:
         print(label)
-    df.show(rows, truncate=False)
+    if "batch_end" not in df.columns:
+        df.show(rows, truncate=False)
+        return
+    place = F.row_number().over(Window.partitionBy("batch_end").orderBy(*(c for c in df.columns if c != "batch_end")))
+    shown = df.withColumn("_place", place).where(F.col("_place") <= rows).orderBy("batch_end", "_place").drop("_place")
+    last = None
+    for row in shown.toLocalIterator():  # one partition at a time
+        if row["batch_end"] != last:
+            last = row["batch_end"]
+            print(f"batch_end {last}")
+        print("  " + " | ".join(str(value) for name, value in row.asDict().items() if name != "batch_end"))
+
+
+def summed(stored: DataFrame, measure: str) -> DataFrame:
+    """Rows of several micro-batches added up: one row for each combination of the other columns."""
+    keys = [c for c in stored.columns if c not in (measure, "batch_id")]
+    return stored.groupBy(*keys).agg(F.sum(measure).alias(measure)).select(*(c for c in stored.columns if c != "batch_id"))
 
 
 def publish_topic_stream(

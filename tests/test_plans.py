@@ -36,7 +36,7 @@ def test_top_words_limit_runs_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-def test_terminal_stats_stream_keeps_one_bounded_state(spark, sf001, tmp_path):
+def test_terminal_stats_stream_keeps_no_state(spark, sf001, tmp_path):
     from rillflow.plans.common import JobFolder
     from rillflow.sources.tables import stream_table
     from rillflow.streaming import jobs
@@ -55,21 +55,16 @@ def test_terminal_stats_stream_keeps_one_bounded_state(spark, sf001, tmp_path):
                                      JobFolder(spark, "stats", str(tmp_path)))
     finally:
         jobs.run_available = original
-    assert all(len(p["stateOperators"]) == 1 for p in seen)
-    # Once the watermark has passed them, closed batches leave the state:
-    # only the batches still open at the end of the input remain.
-    first, last = seen[0]["stateOperators"][0], seen[-1]["stateOperators"][0]
-    assert last["numRowsTotal"] < first["numRowsTotal"] / 100
+    assert seen and not any(p["stateOperators"] for p in seen)
 
 
 @pytest.mark.parametrize(
     "job,exchanges",
     [
-        # The one-file inputs add a round-robin spread before parsing.
-        (terminals.terminal_session_totals, 3),   # spread, (terminal, serial), terminal
-        (orders.batch_order_totals, 2),           # spread, (batch, product)
-        (terminals.concurrent_sessions_peak, 4),  # spread, (terminal, serial), (terminal, bucket), terminal
-        (words.top_words_per_window, 3),          # spread, (window, word), window
+        (terminals.terminal_session_totals, 2),   # (terminal, serial), terminal
+        (orders.batch_order_totals, 1),           # (batch, product)
+        (terminals.concurrent_sessions_peak, 3),  # (terminal, serial), (terminal, bucket), terminal
+        (words.top_words_per_window, 2),          # (window, word), window
     ],
     ids=lambda v: getattr(v, "__name__", str(v)),
 )
