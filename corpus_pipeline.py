@@ -16,11 +16,12 @@ from rillflow.session import work_dir
 from rillflow.sources.tables import table_path
 
 #: Least share of a text's words that its language must have.
-LANGUAGE_SHARE = 0.5
+LANGUAGE_SHARE = 1 / 3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with a language: null texts, texts without letters and evenly mixed ones go."""
+    """Documents with a language, also those that switch between two: null texts,
+    texts without letters and those of which no language has a third go."""
     model = language.fit(docs)
     judged = docs.withColumn("_language", language.predicted(F.col("text"), model))
     clear = (F.col("_language.lang_pred") != language.UNDETERMINED) & (F.col("_language.score") >= LANGUAGE_SHARE)
