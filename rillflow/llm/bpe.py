@@ -46,6 +46,35 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class State(dict):
+    """What matters of the bytes read so far: the longest end of them that begins a token.
+
+    Maps the next byte to the next state. `tokens` are all tokens that the bytes
+    end in, as (id, length), longest first; `shorter` is the state without the first bytes.
+    """
+
+    __slots__ = ("tokens", "shorter")
+
+    def __missing__(self, byte: int) -> State:
+        self[byte] = state = self.shorter[byte]
+        return state
+
+
+def suffix_states(ids: dict[bytes, int]) -> State:
+    """The state before the first byte, for a vocabulary that has every single byte."""
+    start = State()
+    begun = {b"": start}
+    # Shorter ones come first, so that the ends of a state's bytes have their states already.
+    for prefix in sorted({token[:n] for token in ids for n in range(1, len(token) + 1)}, key=len):
+        before = begun[prefix[:-1]]
+        state = begun[prefix] = State()
+        state.shorter = before.shorter[prefix[-1]] if len(prefix) > 1 else start
+        own = ((ids[prefix], len(prefix)),) if prefix in ids else ()
+        state.tokens = own + (state.shorter.tokens if len(prefix) > 1 else ())
+        before[prefix[-1]] = state
+    return start
+
+
 class BytePairs:
     """Encoder and decoder of one vocabulary file in the tokenizers library's format."""
 
@@ -62,82 +91,93 @@ class BytePairs:
         made = {self.bytes[a] + self.bytes[b]: (a, b) for a, b in reversed(self.ranks)}
         #: By token, the two tokens that merge into it.
         self.halves = {self.ids[token]: pair for token, pair in made.items()}
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            lengths.setdefault(token[-3:], set()).add(len(token))
-        #: By last three bytes, the lengths of the tokens that end in them.
-        self.lengths = {end: (*sorted(x, reverse=True), 2, 1) for end, x in lengths.items() if len(end) == 3}
+        self.start = suffix_states(self.ids)
+        self.packed = {i: np.int32(i).tobytes() for i in self.bytes}
         self.word = regex.compile(WORD)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        #: Tokens of known chunks, as packed 32-bit integers.
+        self.chunks: dict[str, bytes] = {}
         self.fits: dict[tuple[int, int], bool] = {}
+        self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one side (0 left, 1 right) of `token` while it is being
         merged, each with the rank of the merge that ends it."""
-        out, end = [], len(self.ranks)
-        while True:
-            out.append((token, end))
-            if token not in self.halves:
-                return out
-            end = self.ranks[self.halves[token]]
-            token = self.halves[token][side]
+        if token not in self.edges[side]:
+            out, part, end = [], token, len(self.ranks)
+            while part in self.halves:
+                out.append((part, end))
+                end = self.ranks[self.halves[part]]
+                part = self.halves[part][side]
+            self.edges[side][token] = [*out, (part, end)]
+        return self.edges[side][token]
 
     def follows(self, before: int, token: int) -> bool:
         """Whether encoding the bytes of the two tokens gives just these two: no merge across
-        their border comes first. `before` is -1 at a word's start."""
-        if len(self.fits) > 2 * CACHED_CHUNKS:
-            self.fits.clear()
-        fit = before < 0 or not any(
-            (rank := self.ranks.get((a, b))) is not None and rank < a_ends and rank <= b_ends
-            for a, a_ends in self.edge(before, 1)
-            for b, b_ends in self.edge(token, 0)
-        )
-        self.fits[before, token] = fit
-        return fit
-
-    def unwind(self, last: list[int]) -> tuple[int, ...]:
-        """The tokens of a word from the last tokens of its prefixes."""
+        their border comes first."""
+        ranks, right = self.ranks, self.edge(token, 0)
+        for a, a_ends in self.edge(before, 1):
+            for b, b_ends in right:
+                if (a, b) in ranks and (rank := ranks[a, b]) < a_ends and rank <= b_ends:
+                    return False
+        return True
+
+    def unwind(self, last: list[tuple[int, int]]) -> bytes:
+        """The packed tokens of a word from the last tokens, with their lengths, of its prefixes."""
         out, depth = [], len(last) - 1
         while depth:
-            out.append(last[depth])
-            depth -= len(self.bytes[last[depth]])
-        return tuple(reversed(out))
-
-    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """The tokens of each word, found depth first over the words' trie."""
-        ids, fits, lengths, short = self.ids, self.fits, self.lengths, (2, 1)
-        path, out = b"", {}
-        last = [-1]  # last[d]: the token that ends the encoding of the path's first d bytes
-        for raw, word in sorted((w.encode(), w) for w in words):
+            token, n = last[depth]
+            out.append(self.packed[token])
+            depth -= n
+        return b"".join(reversed(out))
+
+    def encode_words(self, words: set[str]) -> None:
+        """Put the tokens of each word in the cache, found depth first over the words' trie."""
+        if len(self.fits) > 2 * CACHED_CHUNKS:
+            self.fits.clear()
+        fits, path = self.fits, b""
+        # By number of the path's first bytes: their state, and the token that ends their encoding, with its length.
+        states, last = [self.start], [(-1, 0)]
+        for word in sorted(words):
+            raw = word.encode()
             shared = min(len(path), len(raw))
             while path[:shared] != raw[:shared]:
                 shared -= 1
-            del last[shared + 1 :]
-            for depth in range(shared + 1, len(raw) + 1):
-                for n in lengths.get(raw[depth - 3 : depth], short) if depth > 2 else short:
-                    if n <= depth and (token := ids.get(raw[depth - n : depth])) is not None:
-                        pair = (last[depth - n], token)
-                        if fits[pair] if pair in fits else self.follows(*pair):
-                            last.append(token)
-                            break
+            del states[shared + 1 :], last[shared + 1 :]
+            state = states[shared]
+            for depth, byte in enumerate(raw[shared:], shared + 1):
+                state = state[byte]
+                states.append(state)
+                for ending in state.tokens:
+                    token, n = ending
+                    if n < depth:
+                        pair = (last[depth - n][0], token)
+                        if pair not in fits:
+                            fits[pair] = self.follows(*pair)
+                        if not fits[pair]:
+                            continue
+                    last.append(ending)
+                    break
             path = raw
-            out[word] = self.unwind(last)
-        return out
+            self.chunks[word] = self.unwind(last)
 
     def learn(self, chunks: set[str]) -> None:
         """Have the tokens of chunks, which may hold several words each, in the cache."""
         if len(self.chunks) + len(chunks) > CACHED_CHUNKS:
             self.chunks = {c: self.chunks[c] for c in chunks.intersection(self.chunks)}
-        cut = {c: self.word.findall(c) for c in chunks.difference(self.chunks)}
-        words = set(chain.from_iterable(cut.values()))
-        known = {w: self.chunks[w] for w in words.intersection(self.chunks)}
-        known |= self.encode_words(words.difference(known))
-        for chunk, parts in cut.items():
-            tokens = map(known.__getitem__, parts)
-            self.chunks[chunk] = next(tokens) if len(parts) == 1 else tuple(chain.from_iterable(tokens))
+        words, several = set(), {}
+        for chunk in chunks.difference(self.chunks):
+            # Letters after at most one space are a word.
+            if chunk[chunk[0] == " " :].isalpha() or len(parts := self.word.findall(chunk)) == 1:
+                words.add(chunk)
+            else:
+                several[chunk] = parts
+        words.update(chain.from_iterable(several.values()))
+        self.encode_words(words.difference(self.chunks))
+        for chunk, parts in several.items():
+            self.chunks[chunk] = b"".join(map(self.chunks.__getitem__, parts))
         for text, token in self.special.items():
-            self.chunks[text] = (token,)
+            self.chunks[text] = self.packed[token]
 
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; the new words of each group of texts share a trie."""
@@ -154,7 +194,7 @@ class BytePairs:
 
     def encode_group(self, group: list[list[str]]) -> list[np.ndarray]:
         self.learn(set(chain.from_iterable(group)))
-        return [np.fromiter(chain.from_iterable(map(self.chunks.__getitem__, cut)), np.int32) for cut in group]
+        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, cut)), np.int32) for cut in group]
 
     def cut(self, text: str) -> list[str]:
         """Chunks that can be encoded apart: cut before each space that stands between two other characters."""
