@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.text import BLANK_CLASS, integer_or_null, split_words
 from rillflow.operators.records import emit_once
 from rillflow.operators.batches import floor_time
+from rillflow.session import checkpoint_root
 
 
 def parse_orders(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -119,6 +120,43 @@ def top_products(totals: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def sales_classes(totals: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Products with a positive amount in descending order, with their position,
+    the amount up to and including them, and their class: ``A`` if those before
+    hold less than `a_percent` of the whole amount, ``B`` if less than
+    `b_percent`, else ``C``.
+
+    Products are sorted into ranges; only one row for each range, with its size
+    and amount, passes through a single task.
+    """
+    checkpoint_root(totals.sparkSession)
+    order = [F.col("amount").desc(), F.col("product_id").asc()]
+    # The checkpoint keeps the ranges as they are while they are read twice.
+    ranged = totals.where("amount > 0").select("product_id", "amount").repartitionByRange(*order)
+    ranged = ranged.withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("n"), F.sum("amount").alias("sum"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        "range",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("sum_before"),
+        F.sum("sum").over(Window.partitionBy()).cast("decimal(30,0)").alias("whole"),
+    )
+    inside = Window.partitionBy("range").orderBy(*order)
+    placed = ranged.select(
+        "*", F.row_number().over(inside).alias("place"), F.sum("amount").over(inside).alias("upto")
+    ).join(F.broadcast(sizes), "range")
+    cumulative = F.col("sum_before") + F.col("upto")
+    before = (cumulative - F.col("amount")).cast("decimal(30,0)") * 100
+    return placed.select(
+        (F.col("n_before") + F.col("place")).alias("position"),
+        "product_id",
+        "amount",
+        cumulative.alias("cumulative_amount"),
+        F.when(before < F.col("whole") * a_percent, "A").when(before < F.col("whole") * b_percent, "B").otherwise("C").alias("sales_class"),
+    )
+
+
 def amount_quantiles(orders: DataFrame, min_lines: int = 100, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of the line amount per product
     with at least `min_lines` valid lines (rank error about 1/accuracy)."""

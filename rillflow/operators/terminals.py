@@ -252,6 +252,70 @@ def late_records(logs: DataFrame, max_delay_ms: int = 900_000) -> DataFrame:
     return logs.withColumn("lateness_ms", lateness).where(F.col("lateness_ms") > max_delay_ms)
 
 
+def status_partials(records: DataFrame) -> DataFrame:
+    """Per session of some topic records its first start, last end and last
+    arrival; mergeable. Invalid records make up one row without a session."""
+    return parse_terminal_logs(records).groupBy("terminal_id", "serial_num").agg(
+        F.min(F.when(F.col("online") == "1", F.col("time_ms"))).alias("first_start"),
+        F.max(F.when(F.col("online") == "0", F.col("time_ms"))).alias("last_end"),
+        F.max("timestamp").alias("last_arrival"),
+    )
+
+
+def merge_status_partials(partials: DataFrame) -> DataFrame:
+    """Combine status partials of the same sessions."""
+    return partials.groupBy("terminal_id", "serial_num").agg(
+        F.min("first_start").alias("first_start"), F.max("last_end").alias("last_end"), F.max("last_arrival").alias("last_arrival")
+    )
+
+
+def terminal_board(partials: DataFrame) -> DataFrame:
+    """Per terminal: sessions open at the newest arrival, the earliest start
+    among them, and when the terminal was last heard."""
+    now = partials.select(F.unix_millis(F.max("last_arrival"))).scalar()
+    ended = F.coalesce(F.col("last_end") <= now, F.lit(False))
+    sessions = merge_status_partials(partials.where("terminal_id is not null"))
+    sessions = sessions.withColumn("since", F.when((F.col("first_start") <= now) & ~ended, F.col("first_start")))
+    return sessions.groupBy("terminal_id").agg(
+        F.count("since").alias("open_sessions"), F.min("since").alias("open_since_ms"), F.max("last_arrival").alias("last_arrival")
+    )
+
+
+def open_per_minute(logs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per server and minute in which the topic received `records`: paired
+    sessions of the valid `logs` open when the minute begins, if any.
+
+    Sessions are added up to one change per server and minute first; a server's
+    running count is kept over these changes only.
+    """
+    start = F.when(F.col("online") == "1", F.struct("time_ms", "timestamp", "partition", "offset"))
+    sessions = logs.groupBy("terminal_id", "serial_num").agg(
+        F.min_by("server_ip", start).alias("server_ip"),
+        F.min(start).getField("time_ms").alias("start_ms"),
+        F.max(F.when(F.col("online") == "0", F.col("time_ms"))).alias("end_ms"),
+    ).where("start_ms < end_ms")
+    minutes = records.select(F.expr("unix_seconds(timestamp) - pmod(unix_seconds(timestamp), 60)").alias("second"))
+    minutes = minutes.where("second is not null").select(F.expr("second div 60").alias("minute")).distinct()
+    first, last = (minutes.select(f("minute")).scalar() for f in (F.min, F.max))
+
+    def boundary(ms: str) -> Column:
+        # The first minute that begins at or after an instant, within the topic's time.
+        minute = F.expr(f"{ms} div 60000 + if({ms} % 60000 > 0, 1, 0)")
+        return F.least(F.greatest(minute, first), last + 1)
+
+    change = lambda at, d: F.struct(boundary(at).alias("minute"), F.lit(d).alias("change"))
+    changes = sessions.select("server_ip", F.inline(F.array(change("start_ms", 1), change("end_ms", -1))))
+    changes = changes.groupBy("server_ip", "minute").agg(F.sum("change").alias("change")).where("change != 0")
+    by_time = Window.partitionBy("server_ip").orderBy("minute")
+    spans = changes.select(
+        "server_ip", "minute", F.lead("minute").over(by_time).alias("until"), F.sum("change").over(by_time).alias("open_sessions")
+    ).where("open_sessions > 0")
+    each = spans.select("server_ip", "open_sessions", F.explode(F.sequence("minute", F.col("until") - 1)).alias("minute"))
+    return each.join(minutes, "minute", "left_semi").select(
+        F.timestamp_seconds(F.col("minute") * 60).alias("minute_start"), "server_ip", "open_sessions"
+    )
+
+
 MESSAGE_KEY = ["serial_num", "terminal_id", "online", "time_ms"]
 
 

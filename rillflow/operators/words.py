@@ -68,6 +68,22 @@ def top_words(counts: DataFrame, window_col: str, n: int = 10) -> DataFrame:
     )
 
 
+def rising_words(counts: DataFrame, n: int = 10) -> DataFrame:
+    """Of counts per (minute_start, word), the `n` words of each minute whose
+    count rose most over the minute before, ties by word."""
+    zero = F.lit(0).cast("bigint")
+    next_minute = F.timestamp_micros(F.unix_micros("minute_start") + 60_000_000)
+    own = counts.select("minute_start", "word", "count", zero.alias("previous_count"))
+    before = counts.select(next_minute.alias("minute_start"), "word", zero.alias("count"), F.col("count").alias("previous_count"))
+    both = own.union(before).groupBy("minute_start", "word").agg(
+        F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")
+    )
+    rise = F.col("count") - F.col("previous_count")
+    w = Window.partitionBy("minute_start").orderBy(rise.desc(), F.col("word").asc())
+    ranked = both.where(rise > 0).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("minute_start", "rank", "word", "count", "previous_count")
+
+
 def heavy_hitters(words: DataFrame, share: float = 0.001) -> DataFrame:
     """Words whose count is at least `share` of all word occurrences.
 

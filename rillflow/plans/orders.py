@@ -91,6 +91,11 @@ def top_products_by_amount(spark: SparkSession, root: str, n: int = 10) -> DataF
     return O.top_products(_totals(spark, root), n)
 
 
+def product_sales_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Products in classes A, B and C: those that carry 80 %, the next 15 % and the rest of the order amount."""
+    return O.sales_classes(_totals(spark, root))
+
+
 def order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile line amount per product with at least 100 valid lines."""
     return O.amount_quantiles(_valid(spark, root))
@@ -405,3 +410,15 @@ SELECT product_id, CAST(sum(q) AS BIGINT) AS quantity, CAST(sum(a) AS BIGINT) AS
   SELECT product_id, quantity, amount FROM orders
 ) GROUP BY product_id
 """
+
+PRODUCT_SALES_CLASSES_SQL = ORDER_LINES_PARSED_SQL + """
+, t AS (
+  SELECT product_id, CAST(sum(amount) AS BIGINT) AS amount FROM orders GROUP BY product_id HAVING sum(amount) > 0
+), c AS (
+  SELECT row_number() OVER w AS position, product_id, amount, sum(amount) OVER w AS upto, sum(amount) OVER () AS whole
+  FROM t WINDOW w AS (ORDER BY amount DESC, product_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT position, product_id, amount, CAST(upto AS BIGINT) AS cumulative_amount,
+       CASE WHEN (upto - amount) * 100 < whole * 80 THEN 'A' WHEN (upto - amount) * 100 < whole * 95 THEN 'B' ELSE 'C' END AS sales_class
+FROM c
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.functions.text import decode_utf8
 from rillflow.operators import terminals as T
@@ -236,6 +237,36 @@ def server_connection_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def server_open_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Per server and minute: terminal connections it holds open when the minute begins."""
+    return T.open_per_minute(_valid_logs(spark, root), topic_records(_records(spark, root)))
+
+
+def run_live_status(
+    source: DataFrame, folder: JobFolder, every: str | None = None, fold_after: int = 100
+) -> tuple[BatchLog, BatchLog, StreamingQuery]:
+    """Keep a board of all terminals from a stream of topic records: what each
+    micro-batch says about sessions is stored, then a new version of the board.
+    Every `fold_after` micro-batches what was stored is merged, so that a
+    refresh reads one row per session. Returns the stored sessions, the boards
+    and the query; see `stream_micro_batches` for `every`."""
+    sessions, boards = (BatchLog(source.sparkSession, folder.sub(name)) for name in ("sessions", "boards"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        sessions.write(T.status_partials(topic_records(batch)), batch_id)
+        if (batch_id + 1) % fold_after == 0:
+            sessions.compact(T.merge_status_partials)
+        boards.write(T.terminal_board(sessions.read()), batch_id)
+
+    return sessions, boards, stream_micro_batches(source, refresh, folder.sub("checkpoint"), every)
+
+
+def live_terminal_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per terminal: connections open now, since when, and when it was last heard."""
+    sessions, _, _ = run_live_status(stream_table(spark, root, RECORDS), JobFolder(spark, "live_terminal_status", out))
+    return T.terminal_board(sessions.read(T.status_partials(_records(spark, root))))
+
+
 def concurrent_sessions_peak(spark: SparkSession, root: str) -> DataFrame:
     """Per terminal, the most paired sessions open at one instant and when that first happened."""
     return T.concurrency_peak(T.paired_sessions(_whole_stream_sessions(spark, root)))

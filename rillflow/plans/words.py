@@ -7,6 +7,7 @@ from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.operators import stores as S
 from rillflow.operators import words as W
@@ -47,6 +48,29 @@ def socket_word_count(spark: SparkSession, root: str, out: str | None = None, co
     return summed(log.read(_batch_counts(_lines(spark, root))), "count")
 
 
+def _minute_counts(lines: DataFrame) -> DataFrame:
+    words = W.explode_words(lines, keep=["arrival_ts"], drop_empty=True)
+    return W.word_count(words, [floor_time("arrival_ts", 60).alias("minute_start")])
+
+
+def run_trending(source: DataFrame, log: BatchLog, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Store the word counts per minute of a stream of lines; see `stream_micro_batches` for `every`."""
+    return stream_micro_batches(source, per_batch_to_log(log, _minute_counts), checkpoint, every)
+
+
+def read_trending(log: BatchLog, lines: DataFrame, n: int = 10) -> DataFrame:
+    """Each minute's rising words of all that was stored; `lines` gives the columns when nothing was."""
+    return W.rising_words(summed(log.read(_minute_counts(lines)), "count"), n)
+
+
+def trending_words(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For each minute, the ten words whose count rose most over the minute before."""
+    folder = JobFolder(spark, "trending_words", out)
+    log = BatchLog(spark, folder.sub("counts"))
+    run_trending(stream_table(spark, root, LINES), log, folder.sub("checkpoint"))
+    return read_trending(log, _lines(spark, root))
+
+
 # --------------------------------------------------------- sliding windows
 
 
@@ -228,3 +252,16 @@ TOP_WORDS_PER_WINDOW_SQL = TEXT_WORDS_SQL + """
 )
 SELECT * FROM r WHERE rank <= 10
 """
+
+TRENDING_WORDS_SQL = TEXT_WORDS_SQL + """
+, c AS (
+  SELECT epoch_us(arrival_ts) // 60000000 AS minute, word, count(*) AS count FROM words WHERE word <> '' GROUP BY ALL
+), r AS (
+  SELECT c.minute, c.word, c.count, coalesce(p.count, 0) AS previous_count
+  FROM c LEFT JOIN c AS p ON p.word = c.word AND p.minute = c.minute - 1
+), k AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY minute ORDER BY count - previous_count DESC, word) AS INTEGER) AS rank
+  FROM r WHERE count > previous_count
+)
+SELECT to_timestamp(minute * 60) AS minute_start, rank, word, count, previous_count FROM k WHERE rank <= 10
+"""

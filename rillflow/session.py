@@ -99,3 +99,9 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match `pattern`, on the file system that serves it."""
+    hpath, fs = _hadoop_path(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(hpath) or ()]

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.streaming.runner import run_available
+from rillflow.streaming.runner import run_available, run_every
 from rillflow.streaming.sinks import BatchLog, show_batch
 
 
@@ -67,9 +67,14 @@ def stream_micro_batches(
     source: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Run `handle` on every micro-batch of `source` until the available input is processed."""
+    """Run `handle` on every micro-batch of `source` until the available input is
+    processed; or, with an interval `every`, start a micro-batch each time it
+    has passed and return the running query, which goes on until stopped."""
     writer = source.writeStream.outputMode("append").foreachBatch(handle)
+    if every:
+        return run_every(writer, checkpoint, every)
     return run_available(source.sparkSession, writer, checkpoint)
 
 

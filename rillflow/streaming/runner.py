@@ -49,6 +49,11 @@ def run_available(
     return q
 
 
+def run_every(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+    """Start `writer` with a micro-batch every `interval`; it runs until the returned query is stopped."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def close_open_windows(
     emitted: DataFrame,
     source: DataFrame,

@@ -1,28 +1,27 @@
 """Idempotent micro-batch output.
 
-``BatchLog`` stores what each micro-batch emits under its own
-``batch_id=<n>`` partition, written with dynamic partition overwrite, and
-records each applied batch id in a ledger, one committed marker folder per
-batch, so checking a batch costs one existence test however long the stream
-has run. A batch delivered again (after a failure, or by a retried
-``foreachBatch``) is skipped, and if it was cut off before its ledger entry
-its partition is simply rewritten; so each batch is applied exactly once.
-A long-running log is folded now and then into a snapshot version
-(`compact`); reads start from the newest snapshot and prune older batches. Readers resolve the log into current results: a sum of
+``BatchLog`` stores what each micro-batch emits in a folder of its own for each
+attempt, and then names that attempt in a ledger. Readers take only attempts
+that the ledger names, so they never see half a batch, and nothing that they
+read is ever rewritten. A batch delivered again (after a failure, or by a
+retried ``foreachBatch``) is skipped if the ledger has it; so each batch is
+applied exactly once. A long-running log is folded now and then into a
+snapshot version (`compact`); reads start from the newest snapshot and leave
+out older batches. Readers resolve the log into current results: a sum of
 deltas, the newest row per key, or a merge of partial aggregates.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-from collections.abc import Callable
 
-from rillflow.session import list_dir, path_exists, touch
+from rillflow.session import glob_paths, list_dir, path_exists, touch
 
 
 class BatchLog:
@@ -33,26 +32,27 @@ class BatchLog:
         self.ledger_path = posixpath.join(path, "ledger")
         self.snapshot_path = posixpath.join(path, "snapshots")
 
-    def _entry(self, batch_id: int) -> str:
-        return posixpath.join(self.ledger_path, f"batch={batch_id}")
+    def _attempts(self, batch_id: int | str) -> dict[int, str]:
+        """The recorded attempt of a batch, or of each batch for ``"*"``."""
+        entries = glob_paths(self.spark, posixpath.join(self.ledger_path, f"batch={batch_id}", "*"))
+        named = (entry.rsplit("/", 2)[1:] for entry in sorted(entries))
+        return {int(batch.split("=")[1]): attempt for batch, attempt in named}
 
     def applied(self, batch_id: int) -> bool:
-        return path_exists(self.spark, posixpath.join(self._entry(batch_id), "_SUCCESS"))
+        return bool(self._attempts(batch_id))
+
+    def _stored(self, attempts: dict[int, str]) -> DataFrame:
+        paths = [posixpath.join(self.data_path, f"batch_id={n}", f"attempt={a}") for n, a in sorted(attempts.items())]
+        rows = self.spark.read.option("basePath", self.data_path).parquet(*paths)
+        return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Store one micro-batch's rows; False when the batch was applied before."""
         if self.applied(batch_id):
             return False
-        # Dynamic overwrite replaces only this batch's own partition: the
-        # rows an interrupted earlier attempt at the same batch left behind.
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.data_path)
-        )
-        touch(self.spark, posixpath.join(self._entry(batch_id), "_SUCCESS"))
+        attempt = f"a{uuid.uuid4().hex}"
+        df.write.parquet(posixpath.join(self.data_path, f"batch_id={batch_id}", f"attempt={attempt}"))
+        touch(self.spark, posixpath.join(self.ledger_path, f"batch={batch_id}", attempt))
         return True
 
     def _snapshot(self) -> int | None:
@@ -70,16 +70,15 @@ class BatchLog:
         rows carry the last batch id it folds in) plus every later batch;
         empty with `schema_hint`'s columns when nothing was written yet."""
         upto = self._snapshot()
-        try:
-            log = self.spark.read.parquet(self.data_path)
-        except AnalysisException:
-            if schema_hint is None:
-                raise
-            return schema_hint.limit(0).withColumn("batch_id", F.lit(0).cast("bigint"))
-        if upto is None:
-            return log
-        snap = self.spark.read.parquet(posixpath.join(self.snapshot_path, f"upto={upto}"))
-        return snap.unionByName(log.where(F.col("batch_id") > upto))
+        later = {n: a for n, a in self._attempts("*").items() if upto is None or n > upto}
+        parts = [self._stored(later)] if later else []
+        if upto is not None:
+            parts.append(self.spark.read.parquet(posixpath.join(self.snapshot_path, f"upto={upto}")))
+        if parts:
+            return reduce(DataFrame.unionByName, parts)
+        if schema_hint is None:
+            raise ValueError(f"nothing was stored in {self.path} yet, and no columns are given")
+        return schema_hint.limit(0).withColumn("batch_id", F.lit(0).cast("bigint"))
 
     def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> int | None:
         """Fold everything logged so far into a new snapshot version.
@@ -102,11 +101,8 @@ class BatchLog:
 
     def batch(self, batch_id: int) -> DataFrame | None:
         """Rows stored by one batch; None while nothing has been stored."""
-        try:
-            log = self.spark.read.parquet(self.data_path)
-        except AnalysisException:
-            return None
-        return log.where(F.col("batch_id") == batch_id).drop("batch_id")
+        attempts = self._attempts(batch_id)
+        return self._stored(attempts).drop("batch_id") if attempts else None
 
     def latest_per_key(self, keys: list[str], schema_hint: DataFrame | None = None) -> DataFrame:
         """The row of each key from its newest batch (update-mode outputs)."""

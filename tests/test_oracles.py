@@ -36,6 +36,8 @@ CASES = {
     "word_totals_upsert_replay": (words.word_totals_upsert_replay, words.WORD_STORE_AFTER_STREAM_SQL),
     "stored_word_totals": (words.stored_word_totals, words.STORED_WORD_TOTALS_SQL),
     "top_words_per_window": (words.top_words_per_window, words.TOP_WORDS_PER_WINDOW_SQL),
+    "trending_words": (words.trending_words, words.TRENDING_WORDS_SQL),
+    "product_sales_classes": (orders.product_sales_classes, orders.PRODUCT_SALES_CLASSES_SQL),
     "agent_event_dedup": (events.agent_event_dedup, events.AGENT_EVENT_DEDUP_SQL),
     "topic_partition_progress": (terminals.topic_partition_progress, terminals.TOPIC_PARTITION_PROGRESS_SQL),
     "duplicate_terminal_messages": (terminals.duplicate_terminal_messages, terminals.DUPLICATE_TERMINAL_MESSAGES_SQL),

@@ -7,6 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from rillflow.plans import events, terminals
+from rillflow.plans.common import JobFolder
+from rillflow.sources.landing import read_landed
+from rillflow.sources.tables import TOPIC_RECORD, read_table
 from tests import rowwise as R
 from tests.compare import assert_same, spark_rows
 
@@ -349,3 +352,65 @@ def test_session_gap_distribution(spark, case):
             latest = end if latest is None else max(latest, end)
     got = spark_rows(terminals.session_gap_distribution(spark, root))
     assert_same(got, Counter({(t, m, n): 1 for (t, m), n in want.items()}), "gaps")
+
+
+def sessions_of(recs):
+    """Start and end records of each session: lists of (time_ms, arrival, partition, offset, server)."""
+    out = defaultdict(lambda: {"1": [], "0": [], "heard": []})
+    for r in recs:
+        reason, p = R.parse_log(r["value"])
+        if r["topic"] == "term-log" and not reason:
+            serial, terminal, time_ms, online, server = p
+            session = out[terminal, serial]
+            session["heard"].append(r["timestamp"])
+            if online in "10":
+                session[online].append((time_ms, r["timestamp"], r["partition"], r["offset"], server))
+    return out
+
+
+def test_server_open_connections(spark, case):
+    root, recs = case
+    minutes = sorted({r["timestamp"] // 60_000_000 for r in recs if r["topic"] == "term-log"})
+    want = Counter()
+    for s in sessions_of(recs).values():
+        if s["1"] and s["0"]:
+            start, end = min(s["1"]), max(s["0"])[0]
+            want.update((ts(m * 60_000_000), start[4]) for m in minutes if start[0] <= m * 60_000 < end)
+    want = Counter((*key, n) for key, n in want.items())
+    assert_same(spark_rows(terminals.server_open_connections(spark, root)), want, "open connections")
+
+
+def board_of(recs):
+    now = max(r["timestamp"] for r in recs if r["topic"] == "term-log") // 1000
+    terminal_rows = defaultdict(lambda: ([], []))
+    for (terminal, _), s in sessions_of(recs).items():
+        starts, heard = terminal_rows[terminal]
+        heard += s["heard"]
+        if s["1"] and min(s["1"])[0] <= now and not (s["0"] and max(s["0"])[0] <= now):
+            starts.append(min(s["1"])[0])
+    return Counter((t, len(starts), min(starts, default=None), ts(max(heard))) for t, (starts, heard) in terminal_rows.items())
+
+
+def test_live_terminal_status(spark, case):
+    root, recs = case
+    assert_same(spark_rows(terminals.live_terminal_status(spark, root)), board_of(recs), "board")
+
+
+def test_live_board_runs_until_stopped(spark, sf001, tmp_path):
+    """Files that land while the job runs are on the next board."""
+    records = read_table(spark, sf001, "terminal_records")
+    landing, folder = str(tmp_path / "landing"), JobFolder(spark, "board", str(tmp_path / "job"))
+    parts = [records.where("offset % 3 = 0"), records.where("offset % 3 != 0")]
+    parts[0].write.parquet(landing)
+    stream = read_landed(spark, landing, TOPIC_RECORD)
+    sessions, boards, query = terminals.run_live_status(stream, folder, every="1 second", fold_after=2)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and boards.batch(0).count() > 0
+        parts[1].write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        last = boards.read().selectExpr("max(batch_id)").first()[0]
+        assert last >= 1
+        assert_same(spark_rows(boards.batch(last)), board_of(R.load(sf001, "terminal_records")), "board")
+    finally:
+        query.stop()
