@@ -8,6 +8,8 @@ is what lets Spark evict closed batches from state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,3 +96,29 @@ def first_rows_per_batch(
     """
     w = Window.partitionBy(batch_col).orderBy(*order_cols)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def with_earlier(rows: DataFrame, key: str, order: str, span: int, **measures: tuple[Callable, str]) -> DataFrame:
+    """Add a column for each of `measures`, name=(function, column): the sum or
+    maximum of the column over the rows of equal `key` with a smaller `order`, a
+    number; null for the first.
+
+    Rows are compared within stretches of `span` in `order`, and then only one
+    row for each stretch, so that no task holds the whole history of a key.
+    """
+    rows = rows.withColumn("_stretch", F.floor(F.col(order) / span))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    near = before(Window.partitionBy(key, "_stretch").orderBy(order))
+    far = before(Window.partitionBy(key).orderBy("_stretch"))
+    whole = rows.groupBy(key, "_stretch").agg(*(f(column).alias(name) for name, (f, column) in measures.items()))
+    whole = whole.select(key, "_stretch", *(f(name).over(far).alias(f"_{name}") for name, (f, _) in measures.items()))
+    rows = rows.select("*", *(f(column).over(near).alias(name) for name, (f, column) in measures.items()))
+
+    def joined(name: str, f: Callable) -> Column:
+        if f is F.max:
+            return F.greatest(name, f"_{name}")
+        return F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}")
+
+    rows = rows.join(whole, [key, "_stretch"])
+    rows = rows.withColumns({name: joined(name, f) for name, (f, _) in measures.items()})
+    return rows.drop("_stretch", *(f"_{name}" for name in measures))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import BLANK_CLASS, integer_or_null, split_words
 from rillflow.operators.records import emit_once
-from rillflow.operators.batches import floor_time
+from rillflow.operators.batches import floor_time, with_earlier
 from rillflow.session import checkpoint_root
 
 
@@ -71,18 +71,13 @@ def batch_order_totals(orders: DataFrame, interval: str = "3 seconds") -> DataFr
 def running_totals_history(batch_totals: DataFrame) -> DataFrame:
     """After each batch, the running totals of the products that batch changed.
 
-    Input is already one row per (batch_end, product), so the per-product
-    window runs over batch summaries, not raw lines.
+    Input is one row per (batch_end, product). An hour of a product's batches
+    is added up apart, so that its whole history passes through no single task.
     """
-    w = Window.partitionBy("product_id").orderBy("batch_end").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return batch_totals.select(
-        "batch_end",
-        "product_id",
-        F.sum("quantity").over(w).alias("quantity"),
-        F.sum("amount").over(w).alias("amount"),
-    )
+    rows = batch_totals.withColumn("_at", F.unix_seconds("batch_end"))
+    rows = with_earlier(rows, "product_id", "_at", 3600, _quantity=(F.sum, "quantity"), _amount=(F.sum, "amount"))
+    upto = lambda name: (F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
+    return rows.select("batch_end", "product_id", upto("quantity"), upto("amount"))
 
 
 def quality_per_minute(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import INTEGER_TEXT, decode_utf8, split_fields
+from rillflow.operators.batches import with_earlier
 from rillflow.operators.records import emit_once
 from rillflow.session import checkpoint_root
 
@@ -362,9 +363,23 @@ def read_back_log_lines(records: DataFrame) -> DataFrame:
 #
 # A hot terminal may hold a large share of all sessions. Both scans below cut
 # each terminal's timeline into buckets of `bucket_ms` (one second by default,
-# so even a terminal with a third of all sessions spreads over many tasks); the
-# per-bucket pass runs in parallel, and only one small row per (terminal,
-# bucket) goes through the per-terminal window that stitches buckets together.
+# so even a terminal with a third of all sessions spreads over many tasks). The
+# buckets of an hour are stitched together next, and the hours of a terminal
+# last: one small row for each.
+
+HOUR_MS = 3_600_000
+
+
+def _highest(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Join parts of a timeline, each with its net change, its highest count above
+    the count it begins with, and when that is first reached, to one per `keys`."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    level = F.coalesce(F.sum("net").over(earlier), F.lit(0)) + F.col("peak")
+    return parts.withColumn("peak", level).groupBy(*keys).agg(
+        F.sum("net").alias("net"),
+        F.max("peak").alias("peak"),
+        F.min_by("peak_from_ms", F.struct(-F.col("peak"), F.col(order))).alias("peak_from_ms"),
+    )
 
 
 def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
@@ -372,11 +387,8 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
     instant it is reached. A session is open over [start_ms, end_ms); only
     sessions with end_ms > start_ms count.
 
-    Edges (+1 at start, -1 at end) are hashed once by (terminal, bucket); the
-    net change per instant, the running count within the bucket and each
-    bucket's summary (net change, highest count and the earliest instant
-    reaching it) all reuse that partitioning. A per-terminal prefix over
-    bucket summaries then gives every bucket its opening count.
+    Edges (+1 at start, -1 at end) are hashed once by (terminal, bucket) and
+    added up per instant, then joined to buckets, hours and terminals.
     """
     open_ = sessions.where(F.col("end_ms") > F.col("start_ms"))
     edges = open_.select(
@@ -386,42 +398,25 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
         )).alias("e")
     ).select("terminal_id", F.col("e.t").alias("t"), F.col("e.d").alias("d"))
     edges = edges.withColumn("bucket", F.floor(F.col("t") / bucket_ms)).repartition("terminal_id", "bucket")
-    steps = edges.groupBy("terminal_id", "bucket", "t").agg(F.sum("d").alias("d"))
-    in_bucket = Window.partitionBy("terminal_id", "bucket").orderBy("t")
-    steps = steps.withColumn("local", F.sum("d").over(in_bucket))
-    per_bucket = steps.groupBy("terminal_id", "bucket").agg(
-        F.sum("d").alias("net"),
-        F.max("local").alias("local_max"),
-        F.min_by("t", F.struct(-F.col("local"), F.col("t"))).alias("t_at"),
-    )
-    earlier = Window.partitionBy("terminal_id").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_bucket = per_bucket.withColumn(
-        "bucket_peak", F.coalesce(F.sum("net").over(earlier), F.lit(0)) + F.col("local_max")
-    )
-    return per_bucket.groupBy("terminal_id").agg(
-        F.max("bucket_peak").cast("bigint").alias("peak"),
-        F.min_by("t_at", F.struct(-F.col("bucket_peak"), F.col("bucket"))).alias("peak_from_ms"),
+    hour = F.floor(F.col("bucket") * bucket_ms / HOUR_MS)
+    steps = edges.groupBy("terminal_id", "bucket", "t").agg(F.sum("d").alias("net")).select(
+        "*", hour.alias("hour"), F.col("net").alias("peak"), F.col("t").alias("peak_from_ms")
     )
+    buckets = _highest(steps, ["terminal_id", "hour", "bucket"], "t")
+    hours = _highest(buckets, ["terminal_id", "hour"], "bucket")
+    return _highest(hours, ["terminal_id"], "hour").select("terminal_id", F.col("peak").cast("bigint"), "peak_from_ms")
 
 
 _SESSION_ORDER = ["start_ms", "end_ms", "serial_num"]
 
 
-def _earlier_buckets():
-    return Window.partitionBy("terminal_id").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-
-
 def with_prior_end(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
     """Sessions with end_ms >= start_ms, each with ``prev_end``: the greatest
     end_ms of the terminal's earlier sessions in (start_ms, end_ms,
     serial_num) order, null for the first. Also returns ``bucket``.
 
     The running maximum is computed per (terminal, bucket of start_ms) and
-    stitched with a per-terminal prefix over bucket maxima.
+    stitched over the buckets of an hour, then over hours.
     """
     s = sessions.where(F.col("end_ms") >= F.col("start_ms")).select(
         "terminal_id", "serial_num", "start_ms", "end_ms"
@@ -437,7 +432,7 @@ def with_prior_end(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     bucket_end = s.groupBy("terminal_id", "bucket").agg(F.max("end_ms").alias("bucket_max_end"))
-    bucket_end = bucket_end.withColumn("prior_end", F.max("bucket_max_end").over(_earlier_buckets()))
+    bucket_end = with_earlier(bucket_end, "terminal_id", "bucket", HOUR_MS // bucket_ms, prior_end=(F.max, "bucket_max_end"))
     s = s.join(bucket_end.select("terminal_id", "bucket", "prior_end"), ["terminal_id", "bucket"])
     return s.withColumn(
         "prev_end", F.greatest(F.max("end_ms").over(before_in_bucket), F.col("prior_end"))
@@ -453,8 +448,7 @@ def reconnect_chains(
     A session opens a new chain when its start exceeds gap_ms plus the
     greatest end_ms of all earlier sessions; chain_start_ms is then the last
     opening start at or before each session, a running maximum. Both running
-    maxima are computed per time bucket and stitched with a per-terminal
-    prefix over bucket summaries.
+    maxima are computed per time bucket and stitched over hours.
     """
     s = with_prior_end(sessions, bucket_ms).withColumn(
         "opens",
@@ -465,9 +459,7 @@ def reconnect_chains(
         Window.unboundedPreceding, 0
     )
     bucket_open = s.groupBy("terminal_id", "bucket").agg(F.max(opener).alias("bucket_last_open"))
-    bucket_open = bucket_open.withColumn(
-        "prior_open", F.max("bucket_last_open").over(_earlier_buckets())
-    )
+    bucket_open = with_earlier(bucket_open, "terminal_id", "bucket", HOUR_MS // bucket_ms, prior_open=(F.max, "bucket_last_open"))
     s = s.join(bucket_open.select("terminal_id", "bucket", "prior_open"), ["terminal_id", "bucket"])
     s = s.withColumn(
         "chain_start_ms", F.greatest(F.max(opener).over(upto_in_bucket), F.col("prior_open"))

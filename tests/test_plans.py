@@ -63,7 +63,7 @@ def test_terminal_stats_stream_keeps_no_state(spark, sf001, tmp_path):
     [
         (terminals.terminal_session_totals, 2),   # (terminal, serial), terminal
         (orders.batch_order_totals, 1),           # (batch, product)
-        (terminals.concurrent_sessions_peak, 3),  # (terminal, serial), (terminal, bucket), terminal
+        (terminals.concurrent_sessions_peak, 4),  # (terminal, serial), (terminal, bucket), (terminal, hour), terminal
         (words.top_words_per_window, 2),          # (window, word), window
     ],
     ids=lambda v: getattr(v, "__name__", str(v)),

@@ -4,6 +4,8 @@ The texts are generated for the tests."""
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -122,11 +124,13 @@ def test_timeline_scans_ignore_bucket_size(spark, rows):
     want_peak = {t: R.peak([iv for iv in v if iv[1] > iv[0]]) for t, v in by_t.items()}
     want_peak = {t: p for t, p in want_peak.items() if p[1] is not None}
     want_chains = sorted((t, s, e, n) for t, v in by_t.items() for s, e, n in R.chains(v, gap=5))
-    for bucket in (1, 7, 1000):
-        got = {r.terminal_id: (r.peak, r.peak_from_ms) for r in T.concurrency_peak(sessions, bucket).collect()}
-        assert got == want_peak, bucket
-        chains = sorted(tuple(r) for r in T.reconnect_chains(sessions, gap_ms=5, bucket_ms=bucket).collect())
-        assert chains == want_chains, bucket
+    # Short stretches in place of hours also put a few rows into several of them.
+    for bucket, hour in ((1, 5), (7, 14), (1000, T.HOUR_MS)):
+        with patch.object(T, "HOUR_MS", hour):
+            got = {r.terminal_id: (r.peak, r.peak_from_ms) for r in T.concurrency_peak(sessions, bucket).collect()}
+            assert got == want_peak, bucket
+            chains = sorted(tuple(r) for r in T.reconnect_chains(sessions, gap_ms=5, bucket_ms=bucket).collect())
+            assert chains == want_chains, bucket
 
 
 keys = st.sampled_from(["a", "A", "a ", "it's", "010023", "10023", ""])
@@ -155,3 +159,18 @@ def test_store_merge_adds_each_batch_once(spark, tmp_path_factory, stored, batch
         for w, c in rows:
             want[w] = want.get(w, 0) + c
     assert got == want
+
+
+def test_earlier_rows_over_stretches(spark):
+    """Sums and maxima of earlier rows are the same however the rows are cut into stretches."""
+    from rillflow.operators.batches import with_earlier
+
+    values = [(k, at, (at * 7 + len(k)) % 11 - 5) for k in ("a", "bb") for at in range(-9, 40, 3)]
+    rows = spark.createDataFrame(values, "k string, at bigint, v bigint")
+    want = []
+    for k, at, v in values:
+        before = [w for j, b, w in values if j == k and b < at]
+        want.append((k, at, v, sum(before) if before else None, max(before, default=None)))
+    for span in (1, 7, 1000):
+        got = with_earlier(rows, "k", "at", span, total=(F.sum, "v"), most=(F.max, "v"))
+        assert sorted(tuple(r) for r in got.select("k", "at", "v", "total", "most").collect()) == sorted(want)
