@@ -398,7 +398,7 @@ def concurrency_peak(sessions: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
         )).alias("e")
     ).select("terminal_id", F.col("e.t").alias("t"), F.col("e.d").alias("d"))
     edges = edges.withColumn("bucket", F.floor(F.col("t") / bucket_ms)).repartition("terminal_id", "bucket")
-    hour = F.floor(F.col("bucket") * bucket_ms / HOUR_MS)
+    hour = F.floor(F.col("bucket") / (HOUR_MS // bucket_ms))
     steps = edges.groupBy("terminal_id", "bucket", "t").agg(F.sum("d").alias("net")).select(
         "*", hour.alias("hour"), F.col("net").alias("peak"), F.col("t").alias("peak_from_ms")
     )
