@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -34,8 +35,11 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 CACHED_CHUNKS = 400_000
 GROUP_CHUNKS = 500_000
 
-#: Finds a space next to other white space.
-LONE_SPACES = re.compile(r"\s | \s| $").search
+#: Stands for the token before a word's first one.
+NOTHING = -1
+
+#: Finds a space next to other white space or at the end.
+LONE_SPACES = re.compile(r" (?:(?<=\s )|(?=\s|$))").search
 
 
 def byte_symbols() -> dict[str, int]:
@@ -49,8 +53,8 @@ def byte_symbols() -> dict[str, int]:
 class State(dict):
     """What matters of the bytes read so far: the longest end of them that begins a token.
 
-    Maps the next byte to the next state. `tokens` are all tokens that the bytes
-    end in, as (id, length), longest first; `shorter` is the state without the first bytes.
+    Maps the next byte to the next state. `tokens` are all tokens that the bytes end in, as
+    (id, length, Fits), longest first; `shorter` is the state without the first bytes.
     """
 
     __slots__ = ("tokens", "shorter")
@@ -60,7 +64,20 @@ class State(dict):
         return state
 
 
-def suffix_states(ids: dict[bytes, int]) -> State:
+class Fits(dict):
+    """By token before: whether one given token follows it in an encoding. Found when first asked for."""
+
+    __slots__ = ("token", "follows")
+
+    def __init__(self, token: int, follows: Callable[[int, int], bool]):
+        self.token, self.follows = token, follows
+
+    def __missing__(self, before: int) -> bool:
+        self[before] = fits = before == NOTHING or self.follows(before, self.token)
+        return fits
+
+
+def suffix_states(ids: dict[bytes, int], fits: dict[int, Fits]) -> State:
     """The state before the first byte, for a vocabulary that has every single byte."""
     start = State()
     begun = {b"": start}
@@ -69,7 +86,7 @@ def suffix_states(ids: dict[bytes, int]) -> State:
         before = begun[prefix[:-1]]
         state = begun[prefix] = State()
         state.shorter = before.shorter[prefix[-1]] if len(prefix) > 1 else start
-        own = ((ids[prefix], len(prefix)),) if prefix in ids else ()
+        own = ((ids[prefix], len(prefix), fits[ids[prefix]]),) if prefix in ids else ()
         state.tokens = own + (state.shorter.tokens if len(prefix) > 1 else ())
         before[prefix[-1]] = state
     return start
@@ -91,13 +108,13 @@ class BytePairs:
         made = {self.bytes[a] + self.bytes[b]: (a, b) for a, b in reversed(self.ranks)}
         #: By token, the two tokens that merge into it.
         self.halves = {self.ids[token]: pair for token, pair in made.items()}
-        self.start = suffix_states(self.ids)
+        self.fits = {i: Fits(i, self.follows) for i in self.ids.values()}
+        self.start = suffix_states(self.ids, self.fits)
         self.packed = {i: np.int32(i).tobytes() for i in self.bytes}
         self.word = regex.compile(WORD)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         #: Tokens of known chunks, as packed 32-bit integers.
         self.chunks: dict[str, bytes] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
         self.edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -122,22 +139,23 @@ class BytePairs:
                     return False
         return True
 
-    def unwind(self, last: list[tuple[int, int]]) -> bytes:
+    def unwind(self, last: list[tuple[int, int, Fits]]) -> bytes:
         """The packed tokens of a word from the last tokens, with their lengths, of its prefixes."""
         out, depth = [], len(last) - 1
         while depth:
-            token, n = last[depth]
+            token, n, _ = last[depth]
             out.append(self.packed[token])
             depth -= n
         return b"".join(reversed(out))
 
     def encode_words(self, words: set[str]) -> None:
         """Put the tokens of each word in the cache, found depth first over the words' trie."""
-        if len(self.fits) > 2 * CACHED_CHUNKS:
-            self.fits.clear()
-        fits, path = self.fits, b""
-        # By number of the path's first bytes: their state, and the token that ends their encoding, with its length.
-        states, last = [self.start], [(-1, 0)]
+        if sum(map(len, self.fits.values())) > 2 * CACHED_CHUNKS:
+            for fits in self.fits.values():
+                fits.clear()
+        path = b""
+        # By number of the path's first bytes: their state, and the token that ends their encoding.
+        states, last = [self.start], [(NOTHING, 0, None)]
         for word in sorted(words):
             raw = word.encode()
             shared = min(len(path), len(raw))
@@ -149,15 +167,10 @@ class BytePairs:
                 state = state[byte]
                 states.append(state)
                 for ending in state.tokens:
-                    token, n = ending
-                    if n < depth:
-                        pair = (last[depth - n][0], token)
-                        if pair not in fits:
-                            fits[pair] = self.follows(*pair)
-                        if not fits[pair]:
-                            continue
-                    last.append(ending)
-                    break
+                    _, n, fits = ending
+                    if fits[last[depth - n][0]]:
+                        last.append(ending)
+                        break
             path = raw
             self.chunks[word] = self.unwind(last)
 
