@@ -3,8 +3,8 @@
 Texts that differ in little have fingerprints that differ in few bits. Two
 fingerprints at most r bits apart both turn into some third value when at
 most half of r bits are changed in each. So every fingerprint enters an index
-under each value of the small Hamming balls around its segments, and all that
-meet under a value are linked to the smallest one there. No value has more
+under each value of the small Hamming ball around it, and all that meet under
+a value are linked to the smallest one there. No value has more
 fingerprints than a ball has members, so groups of any size, of exact or near
 copies, need work in proportion to their size and never all pairs.
 """
