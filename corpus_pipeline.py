@@ -32,8 +32,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
     """Of each group of near copies, the document with the smallest doc_id; one of several equal rows."""
     keyed = docs.select("*", F.xxhash64("text").alias("_hash"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"))
     groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=2)
-    # Rows that share a doc_id may be in several groups; the text's hash tells them apart.
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    # Rows that share a doc_id, or have none, may be in several groups; the text's hash tells them apart.
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
     first = first.select(F.coalesce("first.doc_id", F.lit(-(1 << 63))).alias("_id"), F.col("first.text_hash").alias("_hash"))
     return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(docs.columns)
 

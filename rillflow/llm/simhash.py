@@ -72,9 +72,10 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Each row's doc_id, text_hash, fingerprint (bigint) and component_id: the
-    smallest doc_id that links of at most `max_bits` differing bits reach.
-    `text_hash` tells rows that share a doc_id apart.
+    """Each row's doc_id, text_hash, fingerprint (bigint), root and component_id:
+    the smallest fingerprint and the smallest doc_id that links of at most
+    `max_bits` differing bits reach. `text_hash` tells rows that share a doc_id
+    apart, `root` groups that share a component_id.
 
     Null, empty and blank texts have no words and form one group (fingerprint
     zero). Repeated rows are returned as often as they come; a null doc_id
@@ -88,7 +89,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     roots = component_roots(linked_fingerprints(first, max_bits)).withColumnRenamed("node", "fingerprint")
     member = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     ids = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(member.join(ids, "root").select("fingerprint", "component_id"), "fingerprint")
+    return prints.join(member.join(ids, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

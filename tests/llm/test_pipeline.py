@@ -27,6 +27,15 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert decoder.decode(np.array(kept[1].token_ids)) == plain[1]
 
 
+def test_groups_that_share_an_id_or_have_none_keep_one_document_each(spark, tmp_path):
+    first, second, third, fourth = [t for t in texts() if t and len(t.split()) > 30][:4]
+    values = [(None, first), (None, first), (None, second), (7, third), (7, fourth), (8, fourth)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in values], SCHEMA)
+    kept = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, first), (None, second), (7, third), (7, fourth)}
+    assert len(kept) == 4
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
