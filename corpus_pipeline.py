@@ -21,8 +21,13 @@ LANGUAGE_SHARE = 1 / 3
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with a language, also those that switch between two: null texts,
-    texts without letters and those of which no language has a third go."""
+    texts without letters and those of which no language has a third go.
+
+    The languages are learned from the documents' own labels. Where these teach
+    none, as in an unlabelled corpus, every text with a letter stays."""
     model = language.fit(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.withColumn("_language", language.predicted(F.col("text"), model))
     clear = (F.col("_language.lang_pred") != language.UNDETERMINED) & (F.col("_language.score") >= LANGUAGE_SHARE)
     return judged.where(clear).select(docs.columns)

@@ -36,6 +36,13 @@ def test_groups_that_share_an_id_or_have_none_keep_one_document_each(spark, tmp_
     assert len(kept) == 4
 
 
+def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, tmp_path):
+    values = ["plain words", "é", "日本語", "7 a", None, "", "123 !?"]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in enumerate(values)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3]
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
