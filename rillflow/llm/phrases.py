@@ -37,9 +37,14 @@ def word_tokens(text: str | None) -> np.ndarray:
 
 
 def passages(words: list[str], spans: list[dict] | None, length: int) -> Iterator[str]:
-    """Windows of `length` words that together cover the runs of the recurring windows `spans`."""
-    for start, end in covered_runs(spans):
-        for first in {*range(start, end - length + 1, length), end - length}:
+    """Recurring windows of `length` words that together cover all words of `spans`.
+
+    Every window within one span recurs. One that begins in a span and ends in
+    the next may not, so the places where windows start are joined, not the words.
+    """
+    starts = [{"first": s["first"], "end": s["end"] - length + 1} for s in spans or ()]
+    for start, end in covered_runs(starts):
+        for first in {*range(start, end, length), end - 1}:
             yield f" {' '.join(words[first : first + length])} "
 
 

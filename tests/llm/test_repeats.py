@@ -77,6 +77,13 @@ def test_phrases_match_counting(spark, monkeypatch, length, seed):
     assert all(r.n_words - r.n_removed == len(expected[i]) for i, r in rows.items())
 
 
+def test_words_across_the_seam_of_two_known_phrases_stay(spark):
+    x, y = [f"x{i}" for i in range(1, 21)], [f"y{i}" for i in range(1, 21)]
+    values = [" ".join(words) for words in (x, y, [*x, *y, "z", *x[13:], *y[:6]])]
+    kept = {r.doc_id: r.kept for r in phrases.cut_phrases(documents(spark, values, [1, 2, 5]), 13).collect()}
+    assert kept == {1: values[0], 2: values[1], 5: " ".join(["z", *x[13:], *y[:6]])}
+
+
 def test_null_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(200))
     docs = documents(spark, [text] * 4, [4, 4, None, 2])
