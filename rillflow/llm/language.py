@@ -17,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.sources.tables import table_path
@@ -170,10 +170,14 @@ def train(rows: list[tuple[str, str]], steps: int = 240, seed: int = 1) -> Langu
     return model
 
 
-def fit(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
-    """A model of the values of `lang`, from `text` of at most `sample_rows` rows, picked by a hash of their text."""
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    return train([(r.text, r.lang) for r in rows.orderBy(F.xxhash64("text")).limit(sample_rows).collect()])
+def fit(labelled: DataFrame, language_texts: int = 750) -> LanguageModel:
+    """A model of the values of `lang`, from at most `language_texts` different
+    texts of each, picked by a hash: neither copies nor common languages crowd out the rest."""
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    picked = rows.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= language_texts)
+    sample = rows.join(F.broadcast(picked.drop("place")), ["lang", "hash"]).groupBy("hash", "lang").agg(F.min("text").alias("text"))
+    return train([(r.text, r.lang) for r in sample.orderBy("hash", "lang").collect()])
 
 
 def predicted(text: Column, model: LanguageModel) -> Column:

@@ -30,6 +30,14 @@ def test_language_of_odd_texts(spark):
     assert language.fit(documents(spark, texts())).predict(["words", None]) == [("und", 0.0)] * 2
 
 
+def test_rare_language_is_learned_beside_a_common_one_and_copies(spark):
+    common = spark.range(30_000).select(F.concat(F.lit("the cat and the dog "), "id").alias("text"), F.lit("en").alias("lang"))
+    copies = spark.range(5_000).select(F.lit("der Hund und die Katze").alias("text"), F.lit("de").alias("lang"))
+    rare = spark.createDataFrame([("le chat et le chien", "fr"), ("un chien sans chat", "fr")], "text string, lang string")
+    model = language.fit(common.union(copies).union(rare))
+    assert [lang for lang, _ in model.predict(["the dog", "die Katze", "le chien"])] == ["en", "de", "fr"]
+
+
 def test_code_switched_text_is_labelled_in_part():
     english, french = "the cat and the dog went home", "le chat et le chien sont partis"
     model = language.train([(english, "en"), (french, "fr")] * 30, steps=60)
