@@ -8,9 +8,11 @@ has been met, so a query is done as soon as its k-th neighbour is that close.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,33 @@ from rillflow.sources.tables import table_path
 SEGMENTS, BITS = 4, 16
 
 
+@lru_cache(maxsize=4)
+def directions(size: int) -> np.ndarray:
+    """64 random directions for vectors of `size` components, the same in every process."""
+    return np.random.RandomState(size).standard_normal((size, 64))
+
+
 def sign_code(vector: Column) -> Column:
-    """64-bit code of a vector: the signs of its first 64 components; null for a null vector."""
-    bit = lambda code, x: F.shiftleft(code, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long"))
-    return F.reduce(F.slice(vector, 1, 64), F.lit(0).cast("long"), bit)
+    """64-bit code of a vector: the signs of its components or, if it has more
+    than 64, of its projections on 64 fixed random directions, so that every
+    component counts. Null for a null vector."""
+
+    @F.arrow_udf("bigint")
+    def code(vectors: pa.Array) -> pa.Array:
+        sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        values = vectors.flatten().fill_null(0).to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        codes = np.zeros(len(vectors), np.int64)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            rows = np.flatnonzero(sizes == size)
+            parts = values[starts[rows][:, None] + np.arange(size)]
+            signs = parts if size <= 64 else parts.astype(np.float64) @ directions(size)
+            bits = np.zeros((len(rows), 64), bool)
+            bits[:, 64 - signs.shape[1] :] = ~(signs <= 0)  # as in SQL, NaN is above zero
+            codes[rows] = np.packbits(bits, axis=1).view(">i8")[:, 0]
+        return pa.array(codes, mask=vectors.is_null().to_numpy(zero_copy_only=False))
+
+    return code(vector)
 
 
 def segment_values(code: Column) -> Column:
@@ -78,5 +103,6 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest neighbours, by differing signs, of every hundredth embedding among all of them."""
     table = spark.read.parquet(table_path(root, "embeddings"))
-    codes = table.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    # As an array's element, the code is computed once for both the filter and the result.
+    codes = table.select(F.col("vec_id").alias("id"), F.explode(F.array(sign_code(F.col("embedding")))).alias("code"))
     return nearest_codes(codes, codes.where("id % 100 = 0"), 10)

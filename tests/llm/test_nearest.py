@@ -39,3 +39,19 @@ def test_small_tables_and_nulls(spark):
 def test_sign_code(spark):
     vectors = spark.createDataFrame([([1.0, -1.0, 0.5],), ([],), (None,)], "v array<float>")
     assert [r[0] for r in vectors.select(nearest.sign_code(F.col("v"))).collect()] == [5, 0, None]
+
+
+def test_sign_code_of_full_width_keeps_each_sign(spark):
+    vector = [float("nan"), None, -0.0, *[1.0, -1.0] * 30, 2.0]
+    code = spark.createDataFrame([(vector,)], "v array<float>").select(nearest.sign_code(F.col("v"))).first()[0]
+    assert f"{code & (1 << 64) - 1:064b}" == "100" + "10" * 30 + "1"
+
+
+def test_all_components_of_long_vectors_count(spark):
+    rng = random.Random(5)
+    start, one, other = ([rng.gauss(0, 1) for _ in range(n)] for n in (64, 236, 236))
+    near = [x + rng.gauss(0, 0.1) for x in one]
+    rows = [(i, [*start, *rest]) for i, rest in enumerate((one, other, near, [-x for x in one]))]
+    codes = spark.createDataFrame(rows, "id long, v array<double>").select("id", nearest.sign_code(F.col("v")).alias("code"))
+    found = nearest.nearest_codes(codes, codes.where("id = 0"), 3).collect()
+    assert [r.neighbor_id for r in sorted(found, key=lambda r: r.rank)] == [2, 1, 3]
