@@ -1,13 +1,10 @@
-"""Removal of repeated byte strings by a depth-limited radix sort of suffixes.
-
-Strings that are equal for `length` bytes are those that a suffix array would
-put next to each other with a common prefix of that depth. Suffixes are told
-apart by one digit a pass, most significant first, and only through `length`
-bytes: the first digit is the run of bytes at an anchor that content alone
-chooses, so that one suffix stands for its neighbours; the second is all the
-neighbours' text; the last is the single window. Suffixes that are alone in
-their group leave the sort, and the groups that remain at full depth are
-exactly the repeated strings.
+"""Removal of repeated byte strings, found by hashes in three passes.
+
+Windows of `length` bytes are grouped by their anchor, the run of bytes in them
+with the least hash, so that equal windows meet wherever they stand. Neighbours
+with one anchor are then compared as a whole, and window by window only where
+they differ. What is alone in its group leaves early; the groups that remain
+are the repeated strings, but for collisions of hashes.
 """
 
 from __future__ import annotations
