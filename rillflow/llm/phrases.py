@@ -1,9 +1,9 @@
-"""Removal of phrases that an earlier document has already, by phrase automata.
+"""Removal of phrases that an earlier document has already.
 
-Windows of words that recur are confirmed over the whole corpus first. The
-documents then come in groups; the recurring passages of a group are compiled
-into an Aho-Corasick automaton of bounded size, and the group's texts stream
-through it, which finds every occurrence of every passage by its very words.
+Hashes of windows of words, compared over the whole corpus, say which words of
+each document an earlier one has. The documents then come in groups; a group's
+recurring passages are compiled into an Aho-Corasick automaton of bounded size,
+which marks them in the texts of the same group.
 """
 
 from __future__ import annotations
