@@ -7,8 +7,9 @@ texts, in two rounds: words and pairs, then longer runs of frequent pairs, as a
 phrase is never more frequent than its parts. What is frequent is kept as a bit
 map of fixed size. It lets some rare phrases through and drops no frequent one.
 
-Last, each occurrence that passes the bit map is a pointer into its block of
-texts. The phrase is read there, and phrases are counted as texts: collisions of
+Last, what passes the bit map keeps a pointer to one occurrence in its block of
+texts. All others of equal fingerprint are compared with it word by word, the
+phrase is read there, and blocks are added up by phrase: collisions of
 fingerprints can cost time, but change no count.
 
 Null texts are empty, a null language is `und`, repeated rows count again, and an
@@ -17,8 +18,9 @@ empty table gives no phrases.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,11 +101,44 @@ class Block:
         language = run_hashes(salt + np.uint64(1), np.zeros(1, np.int64), np.full(1, len(salt)), BYTE_POINT)
         return firsts, mixed(run_hashes(self.hashes, firsts, firsts + n, WORD_POINT) + mixed(language))
 
-    def phrase(self, first: int, n: int) -> bytes:
-        """The words from `first` on, joined by single spaces."""
-        raw = self.text[self.starts[first] : self.ends[first + n - 1]]
-        spaces = int((self.starts[first + 1 : first + n] - self.ends[first : first + n - 1]).sum())
-        return raw if spaces == n - 1 and b"\t" not in raw else b" ".join(raw.split())
+    @cached_property
+    def words(self) -> np.ndarray:
+        """By word, where in the block the same word stands first; equal hashes are checked against the text."""
+        _, first, group = np.unique(self.hashes, return_index=True, return_inverse=True)
+        first = first[group]
+        raw, lengths = np.frombuffer(self.text, np.uint8), self.ends - self.starts
+        if (lengths == lengths[first]).all():
+            # Every byte of every word, and how far it is from the same byte of the first such word.
+            at = np.flatnonzero(KINDS[raw] == 0)
+            if (raw[at] == raw[at - np.repeat(self.starts - self.starts[first], lengths)]).all():
+                return first
+        seen: dict[bytes, int] = {}
+        return np.array([seen.setdefault(self.text[s:e], i) for i, (s, e) in enumerate(zip(self.starts, self.ends))])
+
+    @cached_property
+    def spaced(self) -> np.ndarray:
+        """Whether just one space stands after each word but the last."""
+        raw = np.frombuffer(self.text, np.uint8)
+        return (self.starts[1:] - self.ends[:-1] == 1) & (raw[self.ends[:-1]] == ord(" "))
+
+    def phrases(self, firsts: np.ndarray, n: int) -> list[bytes]:
+        """The n words from each of `firsts` on, joined by single spaces."""
+        found = [self.text[s:e] for s, e in zip(self.starts[firsts].tolist(), self.ends[firsts + n - 1].tolist())]
+        plain = np.logical_and.reduce([np.ones(len(firsts), bool), *(self.spaced[firsts + i] for i in range(n - 1))])
+        for i in np.flatnonzero(~plain).tolist():
+            found[i] = b" ".join(found[i].split())
+        return found
+
+    def counted(self, firsts: np.ndarray, prints: np.ndarray, n: int) -> tuple[list[bytes], list[int]]:
+        """The different phrases of n words that begin at `firsts`, and how often each does.
+
+        One occurrence stands for each fingerprint once all others prove to have the same words."""
+        _, pointer, group, times = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+        pointer = firsts[pointer]
+        if all((self.words[firsts + i] == self.words[pointer[group] + i]).all() for i in range(n)):
+            return self.phrases(pointer, n), times.tolist()
+        each = Counter(self.phrases(firsts, n))
+        return list(each), list(each.values())
 
 
 def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK) -> Iterator[Block]:
@@ -177,11 +212,11 @@ def phrase_counts(documents: DataFrame, least: int = 30, bits: int = 26) -> Data
             runs += promising(block, passing.value)
             found, words, times = [b""], [0], [len(block.starts)]
             for n, firsts, prints in runs:
-                firsts = firsts[has(passing.value, prints)]
-                for phrase, k in distinct(block, firsts, n):
-                    found.append(phrase)
-                    words.append(n)
-                    times.append(k)
+                passed = has(passing.value, prints)
+                different, each = block.counted(firsts[passed], prints[passed], n)
+                found += different
+                words += [n] * len(different)
+                times += each
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(([block.lang] * len(found), found, words, times), schema.types)], schema=schema)
 
     counted = docs.mapInArrow(phrases, "lang string, phrase binary, words int, times long")
@@ -200,15 +235,6 @@ def promising(block: Block, frequent: np.ndarray) -> Iterator[tuple[int, np.ndar
         yield n, firsts[good], prints[good]
 
 
-def distinct(block: Block, firsts: np.ndarray, n: int) -> Iterator[tuple[bytes, int]]:
-    """The different phrases of n words that begin at `firsts`, each with its number."""
-    found: dict[bytes, int] = {}
-    for first in firsts.tolist():
-        phrase = block.phrase(first, n)
-        found[phrase] = found.get(phrase, 0) + 1
-    return iter(found.items())
-
-
 def part(phrase: Column, first: Column, n: Column) -> Column:
     """Some words of a phrase, counted from 1."""
     return F.array_join(F.slice(F.split(phrase, " "), first, n), " ")

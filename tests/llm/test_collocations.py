@@ -73,7 +73,18 @@ def test_parts_of_a_text_are_hashed_alike(monkeypatch):
     for n in range(1, 5):
         for a, b in zip(whole.grams(n), cut.grams(n)):
             assert np.array_equal(a, b)
-    assert [whole.phrase(int(i), 3) for i in whole.grams(3)[0]] == [b"three four five", b"four five six", b"seven eight nine"]
+    assert whole.phrases(whole.grams(3)[0], 3) == [b"three four five", b"four five six", b"seven eight nine"]
+
+
+def test_colliding_fingerprints_are_told_apart():
+    block = collocations.Block("en", [b"a b a b a c  d\tc", b"a b"])
+    firsts, prints = block.grams(2)
+    right = dict(zip(*block.counted(firsts, prints, 2)))
+    assert right == {b"a b": 3, b"b a": 2, b"a c": 1, b"c d": 1, b"d c": 1}
+    assert dict(zip(*block.counted(firsts, np.zeros_like(prints), 2))) == right
+    poor = collocations.Block("en", [b"a b a b a c  d\tc", b"a b"])
+    poor.hashes = np.zeros_like(poor.hashes)
+    assert np.array_equal(poor.words, block.words)
 
 
 def test_blocks_hold_every_text_once():
