@@ -26,14 +26,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.llm.slices import slices
 from rillflow.sources.tables import table_path
 
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct chunks of text kept with their tokens, and chunks encoded as one group. They bound
 #: memory only; every word is encoded alike.
-CACHED_CHUNKS = 400_000
-GROUP_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
+GROUP_CHUNKS = 200_000
 
 #: Stands for the token before a word's first one.
 NOTHING = -1
@@ -237,7 +238,7 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoded = byte_pairs(tokenizer).encode_all(texts.to_pylist())
+        encoded = [x for part in slices(texts) for x in byte_pairs(tokenizer).encode_all(part)]
         offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
 

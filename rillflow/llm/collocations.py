@@ -44,7 +44,7 @@ KINDS[list(b" \t")] = 1
 KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 2
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def powers(point: int, n: int) -> np.ndarray:
     """The first n powers of a number modulo 2^64."""
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, point % (1 << 64), np.uint64)]), dtype=np.uint64)
@@ -52,7 +52,7 @@ def powers(point: int, n: int) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, point: int) -> np.ndarray:
     """The polynomial of each run values[start:end], the same wherever the run stands."""
-    size = 1 << max(10, int(len(values)).bit_length())
+    size = 1 << max(20, len(values).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(point, size)[: len(values)], out=sums[1:])
     return (sums[ends] - sums[starts]) * powers(pow(point, -1, 1 << 64), size)[starts]

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillflow.llm.slices import slices
 from rillflow.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -28,8 +29,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Weights a language; features are hashed into so many places.
 FEATURES = 1 << 16
 #: Words whose scores a worker keeps, and words in one block of texts; both bound memory only.
-CACHED_WORDS = 500_000
-BLOCK = 400_000
+CACHED_WORDS = 300_000
+BLOCK = 200_000
 
 
 def features(word: str) -> list[int]:
@@ -185,7 +186,7 @@ def predicted(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = model.predict(texts.to_pylist())
+        found = [x for part in slices(texts) for x in model.predict(part)]
         return pa.StructArray.from_arrays(
             [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
             ["lang_pred", "score"],
