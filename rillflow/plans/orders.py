@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.operators import orders as O
 from rillflow.operators import stores as S
@@ -13,7 +14,8 @@ from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.plans.recovery import delivered_twice, deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches, stream_updates
-from rillflow.streaming.sinks import BatchLog
+from rillflow.streaming.keyed import KeyedStore
+from rillflow.streaming.sinks import BatchLog, added_up, newest_rows
 
 LINES = "order_lines"
 MEASURES = ["quantity", "amount"]
@@ -108,8 +110,8 @@ def _running(stream: DataFrame) -> DataFrame:
 def run_running_totals(spark: SparkSession, stream: DataFrame, folder: JobFolder) -> BatchLog:
     """Running totals per product kept in the state store (no expiry); each
     batch emits the products it changed with their new totals."""
-    log = BatchLog(spark, folder.sub("totals"))
-    stream_updates(stream, _running, log, folder.sub("checkpoint"))
+    log = BatchLog(spark, folder.sub("totals"), newest_rows(["product_id"]))
+    stream_updates(stream, _running, per_batch_to_log(log, lambda b: b), folder.sub("checkpoint"))
     return log
 
 
@@ -128,21 +130,18 @@ def running_order_totals_restart(spark: SparkSession, root: str, out: str | None
     """Running totals fed in several deliveries, the job stopped after each
     and restarted from its checkpoint."""
     folder = JobFolder(spark, "running_order_totals_restart", out)
-    log = BatchLog(spark, folder.sub("totals"))
-
-    def run(stream: DataFrame) -> None:
-        stream_updates(stream, _running, log, folder.sub("checkpoint"))
-
+    run = lambda stream: run_running_totals(spark, stream, folder)
     deliver_in_parts(spark, _lines(spark, root), "arrival_ts", folder.sub("landing"), SCHEMAS[LINES], run, deliveries)
-    return _resolve_running(log, _running(_lines(spark, root)))
+    return _resolve_running(BatchLog(spark, folder.sub("totals")), _running(_lines(spark, root)))
 
 
 # ------------------------------------------------------------- SQL store
 
 
 def _order_deltas(batch: DataFrame) -> DataFrame:
-    t = O.order_totals(O.valid_orders(batch), [F.window("arrival_ts", "3 seconds").end.alias("batch_end")])
-    return t.select("batch_end", F.col("product_id"), F.col("quantity").alias("account_num"), F.col("amount").alias("amount_num"))
+    return O.order_totals(O.valid_orders(batch), []).select(
+        "product_id", F.col("quantity").alias("account_num"), F.col("amount").alias("amount_num")
+    )
 
 
 def _product_store(spark: SparkSession, root: str, log: BatchLog) -> DataFrame:
@@ -152,13 +151,10 @@ def _product_store(spark: SparkSession, root: str, log: BatchLog) -> DataFrame:
 
 
 def order_totals_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each 3 s batch's product totals added to the stored SQL totals.
-
-    The stream writes one delta partition per micro-batch and records the
-    batch in a ledger, so a redelivered batch is skipped; the store is the
-    stored snapshot plus all applied deltas."""
+    """Each micro-batch's product totals added to the stored SQL totals: the store is
+    the stored snapshot plus what the stream logged, each batch once."""
     folder = JobFolder(spark, "order_totals_upsert", out)
-    log = BatchLog(spark, folder.sub("deltas"))
+    log = BatchLog(spark, folder.sub("deltas"), added_up("account_num", "amount_num"))
     stream_micro_batches(
         stream_table(spark, root, LINES), per_batch_to_log(log, _order_deltas), folder.sub("checkpoint")
     )
@@ -169,7 +165,7 @@ def order_totals_upsert_replay(spark: SparkSession, root: str, out: str | None =
     """The SQL-store merge with every batch delivered twice and the job
     restarted from its checkpoint between deliveries."""
     folder = JobFolder(spark, "order_totals_upsert_replay", out)
-    log = BatchLog(spark, folder.sub("deltas"))
+    log = BatchLog(spark, folder.sub("deltas"), added_up("account_num", "amount_num"))
     handler = delivered_twice(per_batch_to_log(log, _order_deltas))
 
     def run(stream: DataFrame) -> None:
@@ -207,33 +203,54 @@ def _batch_totals_5s(batch: DataFrame) -> DataFrame:
     return O.order_totals(O.valid_orders(batch), [F.window("arrival_ts", "5 seconds").end.alias("batch_end")])
 
 
+def run_product_store(
+    stream: DataFrame, store: KeyedStore, stored: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Bring a store of product totals, which begins with the `stored` ones, to a new
+    version with each micro-batch; see `stream_micro_batches` for `every`."""
+    begun = stored.select(F.lit(None).cast("timestamp").alias("batch_end"), "product_id", *(F.col(m).cast("bigint") for m in MEASURES))
+    store.update(begun, -1)
+    return stream_micro_batches(stream, lambda batch, n: store.update(_batch_totals_5s(batch), n), checkpoint, every)
+
+
+def latest_store(spark: SparkSession, path: str) -> KeyedStore:
+    """A store that holds each product's totals of its last 5 s batch; parts of one batch add up."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        batches = rows.groupBy("product_id", "batch_end").agg(*(F.sum(m).cast("bigint").alias(m) for m in MEASURES))
+        # Stored cells have no batch and give way to any.
+        last = batches.groupBy("product_id").agg(F.max(F.struct("batch_end", *MEASURES)).alias("last"))
+        return last.select("last.batch_end", "product_id", *(f"last.{m}" for m in MEASURES))
+
+    return KeyedStore(spark, path, ["product_id"], merge)
+
+
+def accumulated_store(spark: SparkSession, path: str) -> KeyedStore:
+    """A store that holds the sums of all totals of each product; nulls count as 0."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = (F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES)
+        return rows.groupBy("product_id").agg(F.max("batch_end").alias("batch_end"), *sums).select("batch_end", "product_id", *MEASURES)
+
+    return KeyedStore(spark, path, ["product_id"], merge)
+
+
 def order_latest_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The wide-column store as batches replace it: each product holds the
-    totals of its last 5 s batch with lines; others keep stored cells.
-    Every micro-batch writes a new store partition; none is rewritten."""
+    totals of its last 5 s batch with lines; others keep stored cells."""
     folder = JobFolder(spark, "order_latest_store", out)
-    log = BatchLog(spark, folder.sub("versions"))
-    stream_micro_batches(
-        stream_table(spark, root, LINES), per_batch_to_log(log, _batch_totals_5s), folder.sub("checkpoint")
-    )
-    versions = log.read(_batch_totals_5s(_lines(spark, root)))
-    # A 5 s batch split over two micro-batches is summed back together first.
-    per_batch = versions.groupBy("batch_end", "product_id").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES]
-    )
-    return S.latest_batch_store(product_cells(spark, root), per_batch)
+    store = latest_store(spark, folder.sub("store"))
+    run_product_store(stream_table(spark, root, LINES), store, product_cells(spark, root), folder.sub("checkpoint"))
+    return store.read().select("product_id", *MEASURES)
 
 
 def order_accumulated_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The wide-column store with every batch's totals added to the stored
-    ones, one new store version per micro-batch, each applied once."""
+    """The wide-column store with every batch's totals added to the stored ones. Each
+    micro-batch makes a version of the store; earlier ones stay readable."""
     folder = JobFolder(spark, "order_accumulated_store", out)
-    log = BatchLog(spark, folder.sub("versions"))
-    stream_micro_batches(
-        stream_table(spark, root, LINES), per_batch_to_log(log, _batch_totals_5s), folder.sub("checkpoint")
-    )
-    deltas = log.read(_batch_totals_5s(_lines(spark, root)))
-    return S.merge_totals(product_cells(spark, root), deltas, "product_id", MEASURES)
+    store = accumulated_store(spark, folder.sub("store"))
+    run_product_store(stream_table(spark, root, LINES), store, product_cells(spark, root), folder.sub("checkpoint"))
+    return store.read().select("product_id", *MEASURES)
 
 
 # ---------------------------------------------------------------------------

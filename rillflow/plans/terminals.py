@@ -14,8 +14,9 @@ from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.plans.recovery import deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
-from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
-from rillflow.streaming.sinks import BatchLog, summed
+from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches, stream_updates
+from rillflow.streaming.keyed import KeyedStore
+from rillflow.streaming.sinks import BatchLog, added_up
 
 RECORDS = "terminal_records"
 
@@ -99,21 +100,26 @@ def comma_field_counts(spark: SparkSession, root: str, out: str | None = None, c
     """Per 5 s arrival batch, occurrences of each whole comma field, stored
     per micro-batch and added up when read."""
     folder = JobFolder(spark, "comma_field_count", out)
-    log = BatchLog(spark, folder.sub("counts"))
+    log = BatchLog(spark, folder.sub("counts"), added_up("count"))
     handler = per_batch_to_log(log, _field_counts, console_rows, "field counts")
     stream_micro_batches(stream_table(spark, root, RECORDS), handler, folder.sub("checkpoint"))
-    return summed(log.read(_field_counts(_records(spark, root))), "count")
+    return added_up("count")(log.read(_field_counts(_records(spark, root))))
 
 
 def _batch_sessions(df: DataFrame) -> DataFrame:
     return T.session_partials(T.valid_terminal_logs(df), [F.window("timestamp", "5 seconds").end.alias("batch_end")])
 
 
+def stats_log(spark: SparkSession, folder: JobFolder) -> BatchLog:
+    """The log of sessions per arrival batch."""
+    return BatchLog(spark, folder.sub("stats"), lambda rows: T.merge_session_partials(rows, ["batch_end"]))
+
+
 def run_terminal_stats(spark: SparkSession, source: DataFrame, folder: JobFolder) -> BatchLog:
     """The 5 s terminal statistics stream: each micro-batch stores what its
     records say about the sessions of every arrival batch. No state is kept and
     no record is too late, whatever the order of arrival."""
-    log = BatchLog(spark, folder.sub("stats"))
+    log = stats_log(spark, folder)
     stream_micro_batches(source, per_batch_to_log(log, _batch_sessions), folder.sub("checkpoint"))
     return log
 
@@ -159,7 +165,7 @@ def cross_batch_sessions(spark: SparkSession, root: str, out: str | None = None)
     partials, so no record is ever dropped as late, and reading merges them.
     """
     folder = JobFolder(spark, "cross_batch_sessions", out)
-    log = BatchLog(spark, folder.sub("partials"))
+    log = BatchLog(spark, folder.sub("partials"), lambda rows: T.merge_session_partials(rows, []))
     partials = lambda records: T.session_partials(T.valid_terminal_logs(records), [])
     stream_micro_batches(stream_table(spark, root, RECORDS), per_batch_to_log(log, partials), folder.sub("checkpoint"))
     stored = log.read(partials(_records(spark, root)))
@@ -242,29 +248,41 @@ def server_open_connections(spark: SparkSession, root: str) -> DataFrame:
     return T.open_per_minute(_valid_logs(spark, root), topic_records(_records(spark, root)))
 
 
-def run_live_status(
-    source: DataFrame, folder: JobFolder, every: str | None = None, fold_after: int = 100
-) -> tuple[BatchLog, BatchLog, StreamingQuery]:
-    """Keep a board of all terminals from a stream of topic records: what each
-    micro-batch says about sessions is stored, then a new version of the board.
-    Every `fold_after` micro-batches what was stored is merged, so that a
-    refresh reads one row per session. Returns the stored sessions, the boards
+def board_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The live board: for each terminal its sessions that have not ended yet, and one row
+    for the rest, which only says when the terminal was last heard."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        now = rows.select(F.unix_millis(F.max("last_arrival"))).scalar()
+        over = F.coalesce(F.col("last_end") <= now, F.lit(False))
+        going = lambda c: F.when(~over, F.col(c)).alias(c)
+        merged = T.merge_status_partials(rows)
+        return T.merge_status_partials(merged.select("terminal_id", *map(going, ("serial_num", "first_start", "last_end")), "last_arrival"))
+
+    return KeyedStore(spark, path, ["terminal_id"], merge)
+
+
+def run_live_status(source: DataFrame, folder: JobFolder, every: str | None = None) -> tuple[KeyedStore, StreamingQuery]:
+    """Keep a board of all terminals from a stream of topic records.
+
+    The stream's state knows every session, so that records may correct it however late;
+    each micro-batch hands on the sessions that it changed, and only their terminals'
+    part of the board is written anew. Returns the board, which `read_board` shows,
     and the query; see `stream_micro_batches` for `every`."""
-    sessions, boards = (BatchLog(source.sparkSession, folder.sub(name)) for name in ("sessions", "boards"))
+    board = board_store(source.sparkSession, folder.sub("board"))
+    sessions = lambda records: T.status_partials(topic_records(records))
+    return board, stream_updates(source, sessions, board.update, folder.sub("checkpoint"), every)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        sessions.write(T.status_partials(topic_records(batch)), batch_id)
-        if (batch_id + 1) % fold_after == 0:
-            sessions.compact(T.merge_status_partials)
-        boards.write(T.terminal_board(sessions.read()), batch_id)
 
-    return sessions, boards, stream_micro_batches(source, refresh, folder.sub("checkpoint"), every)
+def read_board(board: KeyedStore, batch_id: int | None = None) -> DataFrame:
+    """Per terminal: connections open at the newest arrival, since when, and when it was last heard."""
+    return T.terminal_board(board.read(batch_id))
 
 
 def live_terminal_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per terminal: connections open now, since when, and when it was last heard."""
-    sessions, _, _ = run_live_status(stream_table(spark, root, RECORDS), JobFolder(spark, "live_terminal_status", out))
-    return T.terminal_board(sessions.read(T.status_partials(_records(spark, root))))
+    board, _ = run_live_status(stream_table(spark, root, RECORDS), JobFolder(spark, "live_terminal_status", out))
+    return read_board(board)
 
 
 def concurrent_sessions_peak(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +374,7 @@ def exported_session_totals(spark: SparkSession, root: str, out: str | None = No
     publish_lines(lines, folder.sub("topic"))
     schema = "key binary, value binary, topic string, timestamp timestamp"
     stream = spark.readStream.schema(schema).parquet(folder.sub("topic"))
-    log = BatchLog(spark, folder.sub("partials"))
+    log = BatchLog(spark, folder.sub("partials"), lambda rows: T.merge_session_partials(rows, []))
     partials = lambda records: T.session_partials(T.read_back_log_lines(records), [])
     stream_micro_batches(stream, per_batch_to_log(log, partials), folder.sub("checkpoint"))
     stored = log.read(partials(spark.read.schema(schema).parquet(folder.sub("topic"))))
@@ -368,14 +386,13 @@ def terminal_stats_restart(spark: SparkSession, root: str, out: str | None = Non
     """The 5 s terminal statistics stream fed in several deliveries, stopped
     after each and restarted from its checkpoint; every batch emitted once."""
     folder = JobFolder(spark, "terminal_stats_restart", out)
-    log = BatchLog(spark, folder.sub("stats"))
 
     def run(stream: DataFrame) -> None:
         run_terminal_stats(spark, stream, folder)
 
     records = _records(spark, root)
     deliver_in_parts(spark, records, "timestamp", folder.sub("landing"), SCHEMAS[RECORDS], run, deliveries)
-    return finish_terminal_stats(spark, log, records)
+    return finish_terminal_stats(spark, stats_log(spark, folder), records)
 
 
 # DuckDB SQL stating the results of the jobs that need no text decoding.

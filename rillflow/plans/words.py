@@ -16,7 +16,7 @@ from rillflow.plans.common import JobFolder
 from rillflow.plans.recovery import delivered_twice, deliver_in_parts
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
-from rillflow.streaming.sinks import BatchLog, summed
+from rillflow.streaming.sinks import BatchLog, added_up
 
 LINES = "text_lines"
 
@@ -42,10 +42,10 @@ def socket_word_count(spark: SparkSession, root: str, out: str | None = None, co
     its counts per arrival batch on the console. Counts are stored per
     micro-batch and added up when read, so lines may arrive in any order."""
     folder = JobFolder(spark, "socket_word_count", out)
-    log = BatchLog(spark, folder.sub("counts"))
+    log = BatchLog(spark, folder.sub("counts"), added_up("count"))
     handler = per_batch_to_log(log, _batch_counts, console_rows, "word counts")
     stream_micro_batches(stream_table(spark, root, LINES), handler, folder.sub("checkpoint"))
-    return summed(log.read(_batch_counts(_lines(spark, root))), "count")
+    return added_up("count")(log.read(_batch_counts(_lines(spark, root))))
 
 
 def _minute_counts(lines: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def run_trending(source: DataFrame, log: BatchLog, checkpoint: str, every: str |
 
 def read_trending(log: BatchLog, lines: DataFrame, n: int = 10) -> DataFrame:
     """Each minute's rising words of all that was stored; `lines` gives the columns when nothing was."""
-    return W.rising_words(summed(log.read(_minute_counts(lines)), "count"), n)
+    return W.rising_words(added_up("count")(log.read(_minute_counts(lines))), n)
 
 
 def trending_words(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """For each minute, the ten words whose count rose most over the minute before."""
     folder = JobFolder(spark, "trending_words", out)
-    log = BatchLog(spark, folder.sub("counts"))
+    log = BatchLog(spark, folder.sub("counts"), added_up("count"))
     run_trending(stream_table(spark, root, LINES), log, folder.sub("checkpoint"))
     return read_trending(log, _lines(spark, root))
 
@@ -101,7 +101,7 @@ class SlidingCount:
 def _sliding(spark: SparkSession, root: str, name: str, width: str, slide: str, out: str | None) -> DataFrame:
     folder = JobFolder(spark, name, out)
     job = SlidingCount(width, slide)
-    log = BatchLog(spark, folder.sub("counts"))
+    log = BatchLog(spark, folder.sub("counts"), added_up("count"))
     job.run(stream_table(spark, root, LINES), log, folder.sub("checkpoint"))
     return job.read(log, _lines(spark, root))
 
@@ -121,7 +121,7 @@ def sliding_word_count_restart(spark: SparkSession, root: str, out: str | None =
     restarted from its checkpoint; every window is emitted once."""
     folder = JobFolder(spark, "sliding_word_count_restart", out)
     job = SlidingCount("60 seconds", "9 seconds")
-    log = BatchLog(spark, folder.sub("counts"))
+    log = BatchLog(spark, folder.sub("counts"), added_up("count"))
 
     def run(stream: DataFrame) -> None:
         job.run(stream, log, folder.sub("checkpoint"))
@@ -153,8 +153,7 @@ def distinct_words_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _word_deltas(batch: DataFrame) -> DataFrame:
-    words = W.explode_words(batch, keep=["arrival_ts"])
-    return W.word_count(words, [F.window("arrival_ts", "3 seconds").end.alias("batch_end")])
+    return W.word_count(W.explode_words(batch, keep=[]), [])
 
 
 def _word_store(spark: SparkSession, root: str, log: BatchLog) -> DataFrame:
@@ -164,10 +163,9 @@ def _word_store(spark: SparkSession, root: str, log: BatchLog) -> DataFrame:
 
 
 def word_totals_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each 3 s batch's word counts added to the stored word totals, each
-    batch applied once (delta partitions plus a ledger of applied batches)."""
+    """Each micro-batch's word counts added to the stored word totals, each applied once."""
     folder = JobFolder(spark, "word_totals_upsert", out)
-    log = BatchLog(spark, folder.sub("deltas"))
+    log = BatchLog(spark, folder.sub("deltas"), added_up("count"))
     stream_micro_batches(stream_table(spark, root, LINES), per_batch_to_log(log, _word_deltas), folder.sub("checkpoint"))
     return _word_store(spark, root, log)
 
@@ -176,7 +174,7 @@ def word_totals_upsert_replay(spark: SparkSession, root: str, out: str | None =
     """The word-store merge with every batch delivered twice and restarts
     from the checkpoint between deliveries."""
     folder = JobFolder(spark, "word_totals_upsert_replay", out)
-    log = BatchLog(spark, folder.sub("deltas"))
+    log = BatchLog(spark, folder.sub("deltas"), added_up("count"))
     handler = delivered_twice(per_batch_to_log(log, _word_deltas))
 
     def run(stream: DataFrame) -> None:

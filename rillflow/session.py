@@ -87,10 +87,27 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file at `path` (parent folders included), e.g. a commit marker."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file at `path`, parent folders included. It appears whole or not at
+    all; one that is there already is left alone and raises FileExistsError."""
     hpath, fs = _hadoop_path(spark, path)
-    fs.create(hpath, True).close()
+    draft, _ = _hadoop_path(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    hpath, fs = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
@@ -99,9 +116,3 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths that match `pattern`, on the file system that serves it."""
-    hpath, fs = _hadoop_path(spark, pattern)
-    return [st.getPath().toString() for st in fs.globStatus(hpath) or ()]

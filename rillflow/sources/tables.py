@@ -4,6 +4,10 @@ Tables live as ``<root>/<name>.parquet``. Batch readers read them with the
 schema below, which skips a scan for it; a column that a file lacks reads as
 nulls. The streaming reader replays the same file as a file stream, which is how a
 landing folder of topic or socket captures is consumed.
+
+Line tables may also be folders ``<root>/<name>.txt`` of text files, to which
+others keep adding. A line arrives when its file was last changed and has no
+``seq``.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.session import is_dir
@@ -83,8 +88,22 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
+def text_folder(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of text files that serves as line table `name`, if there is one."""
+    path = posixpath.join(root, f"{name}.txt")
+    return path if SCHEMAS.get(name) is ARRIVED_LINE and is_dir(spark, path) else None
+
+
+def arrived_lines(text: DataFrame) -> DataFrame:
+    """Lines read from text files in the form of a line table."""
+    arrival = F.col("_metadata.file_modification_time")
+    return text.select(F.lit(None).cast("bigint").alias("seq"), arrival.alias("arrival_ts"), "value")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one table under `root` with its declared schema."""
+    if folder := text_folder(spark, root, name):
+        return arrived_lines(spark.read.text(folder))
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -99,9 +118,12 @@ def stream_table(
     A file stream source watches a folder, so a single ``name.parquet`` file is
     selected from its folder by name; a folder ``name.parquet/`` is read whole.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if folder := text_folder(spark, root, name):
+        return arrived_lines(reader.text(folder))
+    reader = reader.schema(SCHEMAS[name])
     path = table_path(root, name)
     if is_dir(spark, path):
         return reader.parquet(path)

@@ -1,6 +1,7 @@
-"""Structured Streaming jobs, sinks and the bounded-replay runner."""
+"""Structured Streaming jobs, their runner, and the log and store that they write."""
 
-from rillflow.streaming.sinks import BatchLog, publish_topic_stream
-from rillflow.streaming.runner import close_open_windows, run_available
+from rillflow.streaming.keyed import KeyedStore
+from rillflow.streaming.runner import run_available, run_every
+from rillflow.streaming.sinks import BatchLog
 
-__all__ = ["BatchLog", "close_open_windows", "publish_topic_stream", "run_available"]
+__all__ = ["BatchLog", "KeyedStore", "run_available", "run_every"]

@@ -2,9 +2,6 @@
 through ``foreachBatch`` into a `BatchLog`, so a restart resumes where the
 last completed batch ended and a redelivered batch is applied once.
 
-* `stream_closed_windows` — windowed aggregation in append mode behind a
-  watermark: each window is emitted once, when it closes, and its state is
-  dropped then.
 * `stream_updates` — stateful aggregation in update mode (running totals):
   each batch emits the keys it changed with their new values.
 * `stream_micro_batches` — a stateless handler per micro-batch (partial
@@ -22,44 +19,18 @@ from rillflow.streaming.runner import run_available, run_every
 from rillflow.streaming.sinks import BatchLog, show_batch
 
 
-def stream_closed_windows(
-    source: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    log: BatchLog,
-    checkpoint: str,
-    time_col: str,
-    delay: str = "10 seconds",
-    console_rows: int = 0,
-    label: str | None = None,
-    per_batch: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
-    """`delay` is how far behind the newest arrival time a record may still
-    arrive without being dropped as late (topic partitions are read in
-    parallel and drift a little). Later records are lost, so this is for
-    sources that deliver in order; `stream_micro_batches` loses none.
-    `per_batch`, if given, is applied to the rows each micro-batch emits
-    before they are logged: a window's rows are all emitted in the same
-    micro-batch, so a further aggregation within one window can run there
-    instead of as a second stateful operator."""
-    watermarked = source.withWatermark(time_col, delay)
-    writer = compute(watermarked).writeStream.outputMode("append").foreachBatch(
-        per_batch_to_log(log, per_batch or (lambda b: b), console_rows, label)
-    )
-    return run_available(source.sparkSession, writer, checkpoint)
-
-
 def stream_updates(
     source: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
-    log: BatchLog,
+    handle: Callable[[DataFrame, int], None],
     checkpoint: str,
-    console_rows: int = 0,
-    label: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Run a stateful aggregation in update mode into `log`; each batch logs the keys it changed."""
-    writer = compute(source).writeStream.outputMode("update").foreachBatch(
-        per_batch_to_log(log, lambda b: b, console_rows, label)
-    )
+    """Run a stateful aggregation in update mode; `handle` gets the keys that each
+    micro-batch changed, with their new values. See `stream_micro_batches` for `every`."""
+    writer = compute(source).writeStream.outputMode("update").foreachBatch(handle)
+    if every:
+        return run_every(source.sparkSession, writer, checkpoint, every)
     return run_available(source.sparkSession, writer, checkpoint)
 
 
@@ -74,7 +45,7 @@ def stream_micro_batches(
     has passed and return the running query, which goes on until stopped."""
     writer = source.writeStream.outputMode("append").foreachBatch(handle)
     if every:
-        return run_every(writer, checkpoint, every)
+        return run_every(source.sparkSession, writer, checkpoint, every)
     return run_available(source.sparkSession, writer, checkpoint)
 
 
@@ -89,7 +60,8 @@ def per_batch_to_log(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The batch is computed once, by the write; the console view reads
         # back what was stored rather than re-running a stateful plan.
-        if log.write(transform(batch), batch_id) and console_rows:
-            show_batch(log.batch(batch_id), console_rows, f"{label or 'batch'} {batch_id}")
+        stored = log.write(transform(batch), batch_id)
+        if stored is not None and console_rows:
+            show_batch(stored.drop("batch_id"), console_rows, f"{label or 'batch'} {batch_id}")
 
     return handle

@@ -1,75 +1,50 @@
-"""Running streams over bounded input.
+"""Starting streams: over what is there, or until stopped.
 
-A stream started with ``availableNow`` processes everything present and
-stops, leaving its checkpoint ready for the next run. In append mode the
-windows the watermark has not passed are still open at that point; a bounded
-replay (a backfill) closes them with `close_open_windows`, which computes only
-those windows in batch from the tail of the same input.
+By default a stream processes everything present and stops, leaving its
+checkpoint ready for the next run. With the session setting EVERY, such as
+``5 seconds``, the same jobs start a micro-batch at that interval and go on until
+somebody stops the query or interrupts the program; then they return what they
+have so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+#: Session settings: the interval of jobs that run until stopped, and the number of
+#: partitions of a stream's state, which its checkpoint keeps (default: the cores at hand).
+EVERY = "rillflow.every"
+STATE_PARTITIONS = "rillflow.state.partitions"
 
 
-def run_available(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    name: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start `writer` with the availableNow trigger and wait until it stops.
-
-    A stateful stream fixes its number of state partitions when it first
-    starts (it is kept in the checkpoint). It defaults here to the cluster's
-    parallelism rather than whatever the session's shuffle setting is; the
-    session setting is restored once the stream has taken its own copy.
-    """
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        w = w.queryName(name)
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start with the set number of state partitions; the stream takes its own copy of the setting."""
+    partitions = spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
     before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
     try:
-        q = w.start()
+        return writer.option("checkpointLocation", checkpoint).start()
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, before)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
 
 
-def run_every(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
-    """Start `writer` with a micro-batch every `interval`; it runs until the returned query is stopped."""
-    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Run `writer` over the available input, or, with the setting EVERY, until it is stopped."""
+    every = spark.conf.get(EVERY, None)
+    query = _start(spark, writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True), checkpoint)
+    try:
+        query.awaitTermination()
+    except KeyboardInterrupt:
+        if not every:
+            raise
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
 
 
-def close_open_windows(
-    emitted: DataFrame,
-    source: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    end_col: str,
-    time_col: str,
-    width_seconds: int,
-) -> DataFrame:
-    """Windows of `compute(source)` ending after the last window already
-    emitted. Emission is monotonic in window end (watermark order), so every
-    window ending at or before the newest emitted one is complete in `emitted`.
-    Only input newer than that end minus the window width is read."""
-    last_us = emitted.agg(F.unix_micros(F.max(end_col))).first()[0]
-    if last_us is None:
-        return compute(source)
-    last = F.timestamp_micros(F.lit(last_us))
-    floor_ts = F.timestamp_micros(F.lit(last_us - width_seconds * 1_000_000))
-    tail = source.where(F.col(time_col) >= floor_ts)
-    return compute(tail).where(F.col(end_col) > last)
+def run_every(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+    """Start `writer` with a micro-batch every `interval`; it runs until the returned query is stopped."""
+    return _start(spark, writer.trigger(processingTime=interval), checkpoint)

@@ -1,14 +1,17 @@
 """Idempotent micro-batch output.
 
-``BatchLog`` stores what each micro-batch emits in a folder of its own for each
-attempt, and then names that attempt in a ledger. Readers take only attempts
-that the ledger names, so they never see half a batch, and nothing that they
-read is ever rewritten. A batch delivered again (after a failure, or by a
-retried ``foreachBatch``) is skipped if the ledger has it; so each batch is
-applied exactly once. A long-running log is folded now and then into a
-snapshot version (`compact`); reads start from the newest snapshot and leave
-out older batches. Readers resolve the log into current results: a sum of
-deltas, the newest row per key, or a merge of partial aggregates.
+``BatchLog`` stores what each micro-batch emits in a folder of its own and then
+makes a version that names all live folders. Readers take only what the newest
+version names, so they never see half a batch, and nothing that they read is
+ever rewritten. A batch delivered again (after a failure, or by a retried
+``foreachBatch``) is skipped if a version has it; so each is applied once.
+
+A log that runs for years stays quick to read: whenever ten folders of one size
+have gathered, they are merged to one of the next size. After n batches there
+are at most nine folders for each digit of n. What merging does to the rows is
+up to the log's owner: add up counts, keep the newest row of each key, or
+nothing. Folders that were merged are named by no newer version; they stay in
+place for readers of older ones.
 """
 
 from __future__ import annotations
@@ -16,108 +19,128 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable
-from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rillflow.session import glob_paths, list_dir, path_exists, touch
+from rillflow.session import path_exists
+from rillflow.streaming.versions import Versions
+
+
+def due(levels: list[int], fan: int) -> tuple[int, int]:
+    """How many of the last folders to merge, and the level of the merged one, so
+    that fewer than `fan` folders of each level stay. Levels never rise along the list."""
+    take, level = 1, levels[-1]
+    while levels[: len(levels) - take][-(fan - 1) :] == [level] * (fan - 1):
+        take, level = take + fan - 1, level + 1
+    return take, level
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    """The rows of all micro-batches of a job, each with its ``batch_id``.
+
+    `merge` maps logged rows to fewer rows of the same meaning; rows that it returns without a
+    ``batch_id`` get the last one that they may come from. `split_by` names columns to lay
+    rows out by, so that `read(only=...)` lists and opens nothing else.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None,
+        fan: int = 10, split_by: tuple[str, ...] = (),
+    ):
+        self.spark, self.path, self.merge, self.fan, self.split_by = spark, path, merge, fan, split_by
         self.data_path = posixpath.join(path, "data")
-        self.ledger_path = posixpath.join(path, "ledger")
-        self.snapshot_path = posixpath.join(path, "snapshots")
-
-    def _attempts(self, batch_id: int | str) -> dict[int, str]:
-        """The recorded attempt of a batch, or of each batch for ``"*"``."""
-        entries = glob_paths(self.spark, posixpath.join(self.ledger_path, f"batch={batch_id}", "*"))
-        named = (entry.rsplit("/", 2)[1:] for entry in sorted(entries))
-        return {int(batch.split("=")[1]): attempt for batch, attempt in named}
+        self.versions = Versions(spark, posixpath.join(path, "versions"))
 
     def applied(self, batch_id: int) -> bool:
-        return bool(self._attempts(batch_id))
-
-    def _stored(self, attempts: dict[int, str]) -> DataFrame:
-        paths = [posixpath.join(self.data_path, f"batch_id={n}", f"attempt={a}") for n, a in sorted(attempts.items())]
-        rows = self.spark.read.option("basePath", self.data_path).parquet(*paths)
-        return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
-
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Store one micro-batch's rows; False when the batch was applied before."""
-        if self.applied(batch_id):
-            return False
-        attempt = f"a{uuid.uuid4().hex}"
-        df.write.parquet(posixpath.join(self.data_path, f"batch_id={batch_id}", f"attempt={attempt}"))
-        touch(self.spark, posixpath.join(self.ledger_path, f"batch={batch_id}", attempt))
-        return True
-
-    def _snapshot(self) -> int | None:
-        """Newest committed snapshot: the last batch id it folds in."""
-        done = [
-            int(name.split("=", 1)[1])
-            for name in list_dir(self.spark, self.snapshot_path)
-            if name.startswith("upto=")
-            and path_exists(self.spark, posixpath.join(self.snapshot_path, name, "_SUCCESS"))
-        ]
-        return max(done) if done else None
-
-    def read(self, schema_hint: DataFrame | None = None) -> DataFrame:
-        """All stored rows with their ``batch_id``: the newest snapshot (its
-        rows carry the last batch id it folds in) plus every later batch;
-        empty with `schema_hint`'s columns when nothing was written yet."""
-        upto = self._snapshot()
-        later = {n: a for n, a in self._attempts("*").items() if upto is None or n > upto}
-        parts = [self._stored(later)] if later else []
-        if upto is not None:
-            parts.append(self.spark.read.parquet(posixpath.join(self.snapshot_path, f"upto={upto}")))
+        """Whether a batch is stored. Batches come in order of their ids, so later ones tell as well."""
+        newest = self.versions.newest()
+        return newest is not None and newest >= batch_id
+
+    def notes(self) -> dict[str, Any]:
+        """What the newest batch's writer noted down."""
+        return self.versions.read(self.versions.newest()).get("notes", {})
+
+    def write(self, df: DataFrame, batch_id: int, notes: dict[str, Any] | None = None) -> DataFrame | None:
+        """Store one micro-batch's rows, and `notes` (small JSON values) with them. Returns
+        the rows as stored; None when the batch was applied before."""
+        newest = self.versions.newest()
+        if newest is not None and newest >= batch_id:
+            return None
+        parts = self.versions.read(newest).get("parts", [])
+        parts.append({"level": 0, "first": batch_id, "last": batch_id} | self._save(df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
+        stored = self._stored(parts[-1:])
+        take, level = due([part["level"] for part in parts], self.fan)
+        if take > 1:
+            parts[-take:] = [self._merged(parts[-take:], level)]
+        self.versions.commit(batch_id, {"parts": parts, "notes": notes or {}})
+        return stored
+
+    def _save(self, rows: DataFrame) -> dict[str, Any]:
+        """Write rows to a new folder; returns its name and columns."""
+        name = uuid.uuid4().hex
+        rows.write.partitionBy(*self.split_by).parquet(posixpath.join(self.data_path, f"part={name}"))
+        return {"name": name, "schema": rows.schema.jsonValue()}
+
+    def _merged(self, parts: list[dict], level: int) -> dict[str, Any]:
+        rows = self._stored(parts)
+        rows = self.merge(rows) if self.merge else rows
+        if "batch_id" not in rows.columns:
+            rows = rows.withColumn("batch_id", F.lit(parts[-1]["last"]).cast("bigint"))
+        return {"level": level, "first": parts[0]["first"], "last": parts[-1]["last"]} | self._save(rows)
+
+    def _stored(self, parts: list[dict], only: dict[str, str] | None = None) -> DataFrame:
+        inside = [f"{name}={value}" for name, value in (only or {}).items()]
+        paths = [posixpath.join(self.data_path, f"part={part['name']}", *inside) for part in parts]
+        schema = T.StructType.fromJson(parts[-1]["schema"])
+        if only:
+            paths = [path for path in paths if path_exists(self.spark, path)]
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+        return rows.select(*schema.names)
+
+    def read(self, schema_hint: DataFrame | None = None, after: int = -1, only: dict[str, str] | None = None) -> DataFrame:
+        """All stored rows with their ``batch_id``, of batches later than `after`. `only` gives values
+        for the first of the columns that the log is split by. Empty with `schema_hint`'s columns
+        when nothing was written yet."""
+        parts = self.versions.read(self.versions.newest()).get("parts", [])
         if parts:
-            return reduce(DataFrame.unionByName, parts)
+            live = [part for part in parts if part["last"] > after] or parts[-1:]
+            rows = self._stored(live, only)
+            return rows if after < 0 else rows.where(F.col("batch_id") > after)
         if schema_hint is None:
             raise ValueError(f"nothing was stored in {self.path} yet, and no columns are given")
         return schema_hint.limit(0).withColumn("batch_id", F.lit(0).cast("bigint"))
 
-    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> int | None:
-        """Fold everything logged so far into a new snapshot version.
-
-        `resolve` maps logged rows to rows with the same meaning (summed
-        deltas, the newest row per key, merged partials); the snapshot is
-        written to a folder of its own, so readers of the previous version
-        are never disturbed, and later reads prune the batches it folds in.
-        Returns the last batch id folded in.
-        """
-        log = self.read()
-        upto = log.agg(F.max("batch_id")).first()[0]
-        if upto is None or upto == self._snapshot():
-            return upto
-        folded = resolve(log.where(F.col("batch_id") <= upto))
-        folded = folded.drop("batch_id").withColumn("batch_id", F.lit(upto).cast("bigint"))
-        # Only an uncommitted earlier attempt at this same version can be replaced.
-        folded.write.mode("overwrite").parquet(posixpath.join(self.snapshot_path, f"upto={upto}"))
-        return upto
-
-    def batch(self, batch_id: int) -> DataFrame | None:
-        """Rows stored by one batch; None while nothing has been stored."""
-        attempts = self._attempts(batch_id)
-        return self._stored(attempts).drop("batch_id") if attempts else None
-
     def latest_per_key(self, keys: list[str], schema_hint: DataFrame | None = None) -> DataFrame:
         """The row of each key from its newest batch (update-mode outputs)."""
-        log = self.read(schema_hint)
-        values = [c for c in log.columns if c not in keys and c != "batch_id"]
-        return log.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_v")
-        ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return newest_rows(keys)(self.read(schema_hint)).drop("batch_id")
+
+
+def newest_rows(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merging for logs of update-mode outputs: of each key the row of its newest batch."""
+
+    def merge(log: DataFrame) -> DataFrame:
+        values = [c for c in log.columns if c not in keys]
+        newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    return merge
+
+
+def added_up(*measures: str) -> Callable[[DataFrame], DataFrame]:
+    """Merging for logs of counts: sums for each combination of the other columns."""
+    return lambda log: log.groupBy(*(c for c in log.columns if c not in (*measures, "batch_id"))).agg(
+        *(F.sum(m).cast(log.schema[m].dataType).alias(m) for m in measures)
+    )
 
 
-def show_batch(df: DataFrame | None, rows: int, label: str | None = None) -> None:
+def show_batch(df: DataFrame, rows: int, label: str | None = None) -> None:
     """Print the first rows of a micro-batch result on the console: of every
     arrival batch in it, if it has a ``batch_end``."""
-    if df is None:
-        return
     if label:
         print(label)
     if "batch_end" not in df.columns:
@@ -131,27 +154,3 @@ def show_batch(df: DataFrame | None, rows: int, label: str | None = None) -> Non
             last = row["batch_end"]
             print(f"batch_end {last}")
         print("  " + " | ".join(str(value) for name, value in row.asDict().items() if name != "batch_end"))
-
-
-def summed(stored: DataFrame, measure: str) -> DataFrame:
-    """Rows of several micro-batches added up: one row for each combination of the other columns."""
-    keys = [c for c in stored.columns if c not in (measure, "batch_id")]
-    return stored.groupBy(*keys).agg(F.sum(measure).alias(measure)).select(*(c for c in stored.columns if c != "batch_id"))
-
-
-def publish_topic_stream(
-    lines: DataFrame, servers: str, topic: str, checkpoint: str, value_col: str = "value"
-):
-    """Publish a stream of text lines as topic records (null key, UTF-8
-    value) through Spark's Kafka sink, checkpointed so a restart neither
-    loses nor repeats a micro-batch's offsets. Returns the running query."""
-    records = lines.select(
-        F.lit(None).cast("binary").alias("key"), F.encode(F.col(value_col), "UTF-8").alias("value")
-    )
-    return (
-        records.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )

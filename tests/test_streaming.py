@@ -1,5 +1,4 @@
-"""Streaming behaviour: rate-limited landing folders, restarts and closing
-the windows still open when a bounded replay ends."""
+"""Streaming behaviour: rate-limited landing folders, folders as tables, and empty logs."""
 
 from __future__ import annotations
 
@@ -7,14 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from rillflow.operators import words as W
 from rillflow.operators.batches import first_rows_per_batch
 from rillflow.operators.events import decode_event_bodies
 from rillflow.plans.recovery import arrival_cuts
 from rillflow.sources.landing import read_landed
-from rillflow.sources.tables import AGENT_EVENT, ARRIVED_LINE, read_table
-from rillflow.streaming.jobs import per_batch_to_log, stream_closed_windows, stream_micro_batches
-from rillflow.streaming.runner import close_open_windows
+from rillflow.sources.tables import AGENT_EVENT, read_table
+from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
 from rillflow.streaming.sinks import BatchLog
 
 
@@ -52,23 +49,6 @@ def test_polled_landing_folder_keeps_rows(spark, sf001, tmp_path):
     assert all(r["got"] == min(10, r["count"]) for r in joined)
 
 
-def test_closed_windows_plus_tail_equal_batch(spark, sf001, tmp_path):
-    lines = read_table(spark, sf001, "text_lines")
-    land(lines, str(tmp_path / "landing"), 5, "arrival_ts")
-    log = BatchLog(spark, str(tmp_path / "counts"))
-
-    def counts(df):
-        return W.batch_word_count(df, "15 seconds")
-
-    stream = read_landed(spark, str(tmp_path / "landing"), ARRIVED_LINE, max_files_per_trigger=2)
-    stream_closed_windows(stream, counts, log, str(tmp_path / "ck"), "arrival_ts")
-    emitted = log.read().drop("batch_id")
-    # Emitted once each: no window appears in two micro-batches.
-    assert emitted.count() == emitted.dropDuplicates(["batch_end", "word"]).count()
-    full = emitted.unionByName(close_open_windows(emitted, lines, counts, "batch_end", "arrival_ts", 15))
-    assert sorted(full.collect()) == sorted(counts(lines).collect())
-
-
 def test_table_folder_streams_whole(spark, sf001, tmp_path):
     from rillflow.sources.tables import stream_table
 
@@ -87,4 +67,3 @@ def test_empty_log_reads_with_hint(spark, tmp_path):
     empty = log.read(hint)
     assert empty.columns == ["word", "count", "batch_id"] and empty.count() == 0
     assert not log.applied(0)
-    assert log.batch(0) is None

@@ -403,14 +403,15 @@ def test_live_board_runs_until_stopped(spark, sf001, tmp_path):
     parts = [records.where("offset % 3 = 0"), records.where("offset % 3 != 0")]
     parts[0].write.parquet(landing)
     stream = read_landed(spark, landing, TOPIC_RECORD)
-    sessions, boards, query = terminals.run_live_status(stream, folder, every="1 second", fold_after=2)
+    board, query = terminals.run_live_status(stream, folder, every="1 second")
     try:
         query.processAllAvailable()
-        assert query.isActive and boards.batch(0).count() > 0
+        assert query.isActive and terminals.read_board(board).count() > 0
+        before = terminals.read_board(board)
+        expected = spark_rows(before)
         parts[1].write.mode("append").parquet(landing)
         query.processAllAvailable()
-        last = boards.read().selectExpr("max(batch_id)").first()[0]
-        assert last >= 1
-        assert_same(spark_rows(boards.batch(last)), board_of(R.load(sf001, "terminal_records")), "board")
+        assert_same(spark_rows(terminals.read_board(board)), board_of(R.load(sf001, "terminal_records")), "board")
+        assert_same(spark_rows(before), expected, "a reader's board while a newer one is written")
     finally:
         query.stop()
