@@ -17,7 +17,7 @@ from rillflow.session import checkpoint_root
 
 
 def parse_orders(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``product_id, quantity, amount, reject_reason``.
+    """Add ``order_id, product_id, quantity, amount, reject_reason``.
 
     ``arity``: not exactly four tokens; ``number``: quantity or amount is not
     ``[+-]?[0-9]+`` within the 32-bit signed range.
@@ -33,6 +33,7 @@ def parse_orders(lines: DataFrame, value_col: str = "value") -> DataFrame:
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     parsed = F.struct(
+        F.when(ok, F.get(F.col("_tokens"), 0)).alias("order_id"),
         F.when(ok, F.get(F.col("_tokens"), 1)).alias("product_id"),
         F.when(ok, F.col("_q")).alias("quantity"),
         F.when(ok, F.col("_a")).alias("amount"),
@@ -167,3 +168,27 @@ def amount_quantiles(orders: DataFrame, min_lines: int = 100, accuracy: int = 10
             F.col("_q")[1].cast("int").alias("p90_amount"),
         )
     )
+
+
+#: What makes two lines the same order.
+ORDER_KEY = ["order_id", "product_id", "quantity", "amount"]
+
+
+def intake_balance(parsed: DataFrame, interval: str = "3 seconds") -> DataFrame:
+    """Per arrival batch of parsed lines: all lines, and how many of them are orders,
+    re-sent copies of an order and rejects, with the orders' quantity and amount.
+
+    Of equal lines the first by (arrival_ts, seq) is the order. Lines are counted by batch
+    before they meet, so neither a line sent over and over nor a full batch is one task's load.
+    """
+    batch = lambda time: F.window(time, interval).end.alias("batch_end")
+    lines = parsed.groupBy(batch("arrival_ts")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")
+    )
+    first = parsed.where("reject_reason is null").groupBy(*ORDER_KEY).agg(F.min(F.struct("arrival_ts", "seq")).alias("first"))
+    orders = first.select("quantity", "amount", F.col("first.arrival_ts").alias("arrival_ts")).groupBy(batch("arrival_ts")).agg(
+        F.count(F.lit(1)).alias("orders"), *(F.sum(m).cast("bigint").alias(m) for m in ("quantity", "amount"))
+    )
+    found = lines.join(orders, "batch_end", "left").fillna(0, ["orders", "quantity", "amount"])
+    resent = F.col("lines") - F.col("orders") - F.col("rejected")
+    return found.select("batch_end", "lines", "orders", resent.alias("resent"), "rejected", "quantity", "amount")

@@ -320,30 +320,87 @@ def open_per_minute(logs: DataFrame, records: DataFrame) -> DataFrame:
 MESSAGE_KEY = ["serial_num", "terminal_id", "online", "time_ms"]
 
 
-def message_partials(logs: DataFrame) -> DataFrame:
-    """Per distinct message: its first copy by (timestamp, topic, partition,
-    offset) and the number of copies; mergeable across micro-batches."""
+def message_state(logs: DataFrame) -> DataFrame:
+    """Per distinct message: its first copy by (timestamp, topic, partition, offset), its
+    number of copies, and when copies were first and last read.
+
+    As a stream's state in update mode, this hands on the messages that a micro-batch
+    has copies of; those first and last read at the same moment are new."""
     order = F.struct("timestamp", "topic", "partition", "offset")
     first = F.struct("timestamp", "topic", "partition", "offset", "server_ip")
-    return logs.groupBy(*MESSAGE_KEY).agg(
-        F.min_by(first, order).alias("first"), F.count(F.lit(1)).alias("copies")
+    # In a stream this is the start of the micro-batch, also when that is run again.
+    return logs.withColumn("read_at", F.current_timestamp()).groupBy(*MESSAGE_KEY).agg(
+        F.min_by(first, order).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.min("read_at").alias("first_read"), F.max("read_at").alias("last_read"),
+    )
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Messages with the place and arrival of their first copy."""
+    place = [F.col(f"first.{c}").alias(c) for c in ("server_ip", "topic", "partition", "offset")]
+    return messages.select(*MESSAGE_KEY, *place, F.col("first.timestamp").alias("first_arrival"), "copies")
+
+
+SESSION = ["terminal_id", "serial_num"]
+
+
+def session_revisions(records: DataFrame) -> DataFrame:
+    """What was known of each session after each arrival batch that completed or corrected it.
+
+    `records` are 1 and 0 records with their ``batch_end``. A session is complete once its least
+    start and greatest end are known; its rows are numbered by ``revision`` from 1."""
+    on = lambda flag: F.when(F.col("online") == flag, F.col("time_ms"))
+    batches = records.groupBy(*SESSION, "batch_end").agg(
+        F.min(on("1")).alias("start_ms"), F.max(on("0")).alias("end_ms"), F.min("time_ms").alias("least"), F.max("time_ms").alias("most")
     )
+    by_time = Window.partitionBy(*SESSION).orderBy("batch_end")
+    known = batches.select(
+        *SESSION, "batch_end", F.min("start_ms").over(by_time).alias("start_ms"), F.max("end_ms").over(by_time).alias("end_ms"),
+        F.try_subtract(F.max("most").over(by_time), F.min("least").over(by_time)).alias("duration_ms"),
+    ).where("start_ms is not null and end_ms is not null and duration_ms is not null")
+    values = F.struct("start_ms", "end_ms", "duration_ms")
+    changed = known.withColumn("same", F.coalesce(F.lag(values).over(by_time) == values, F.lit(False))).where("not same")
+    return changed.select(
+        *SESSION, F.row_number().over(by_time).cast("bigint").alias("revision"), "batch_end", "start_ms", "end_ms", "duration_ms"
+    )
+
 
+def availability(logs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per terminal of the valid `logs` and UTC hour in which the topic received `records`: how
+    long any of its sessions connected it, and its longest time without one.
 
-def merge_message_partials(partials: DataFrame) -> DataFrame:
-    """Combine message partials from several micro-batches: the earliest first copy wins and copies add up."""
-    order = F.struct("first.timestamp", "first.topic", "first.partition", "first.offset")
-    merged = partials.groupBy(*MESSAGE_KEY).agg(
-        F.min_by("first", order).alias("first"), F.sum("copies").alias("copies")
+    Sessions are cut at full hours and overlaps found by the greatest end of those before,
+    by stretches of a minute first, so that no task holds a busy terminal's hour.
+    """
+    hours = records.where("timestamp is not null").select((F.floor(F.unix_seconds("timestamp") / 3600) * HOUR_MS).alias("hour")).distinct()
+    first, last = (hours.select(f("hour")).scalar() for f in (F.min, F.max))
+    on = lambda flag: F.when(F.col("online") == flag, F.col("time_ms"))
+    sessions = logs.groupBy(*SESSION).agg(F.min(on("1")).alias("start"), F.max(on("0")).alias("end"))
+    within = sessions.where("start < end").select(
+        "terminal_id", F.greatest("start", first).alias("start"), F.least("end", last + HOUR_MS).alias("end")
+    ).where("start < end")
+    parts = within.select("*", F.explode(F.sequence(
+        F.col("start") - F.col("start") % HOUR_MS, F.col("end") - 1, F.lit(HOUR_MS).cast("bigint")
+    )).alias("hour"))
+    slot = F.struct("terminal_id", "hour")
+    parts = parts.groupBy(slot.alias("slot"), F.greatest("start", "hour").alias("start")).agg(
+        F.max(F.least("end", F.col("hour") + HOUR_MS)).alias("end")
+    )
+    parts = with_earlier(parts, "slot", "start", 60_000, before=(F.max, "end"))
+    gap = F.greatest(F.col("start") - F.coalesce("before", "slot.hour"), F.lit(0))
+    spans = parts.withColumn("gap", gap).groupBy("slot").agg(
+        F.sum("gap").alias("gaps"), F.max("gap").alias("longest"), F.max("end").alias("end")
+    )
+    after = F.col("slot.hour") + HOUR_MS - F.col("end")
+    spans = spans.select(
+        "slot.terminal_id", "slot.hour", (HOUR_MS - F.col("gaps") - after).alias("connected_ms"), F.greatest("longest", after).alias("longest_offline_ms")
     )
-    return merged.select(
-        *MESSAGE_KEY,
-        F.col("first.server_ip").alias("server_ip"),
-        F.col("first.topic").alias("topic"),
-        F.col("first.partition").alias("partition"),
-        F.col("first.offset").alias("offset"),
-        F.col("first.timestamp").alias("first_arrival"),
-        F.col("copies").cast("bigint").alias("copies"),
+    # The result has a row for every terminal and hour.
+    all_hours = hours.agg(F.collect_list("hour")).scalar()
+    every = logs.select("terminal_id").distinct().select("terminal_id", F.explode(all_hours).alias("hour"))
+    return every.join(spans, ["terminal_id", "hour"], "left").select(
+        "terminal_id", ms_to_timestamp("hour").alias("hour_start"), F.coalesce("connected_ms", F.lit(0)).cast("bigint").alias("connected_ms"),
+        F.coalesce("longest_offline_ms", F.lit(HOUR_MS)).cast("bigint").alias("longest_offline_ms"),
     )
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import decode_utf8, split_fields
+from rillflow.operators.batches import floor_time
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -84,3 +85,63 @@ def records_after_latest(records: DataFrame, start_ts: Column) -> DataFrame:
         F.col("_latest").isNull() & (F.col("timestamp") >= start_ts)
         | (F.col("offset") > F.col("_latest"))
     ).drop("_latest")
+
+
+def numbered(values: DataFrame, next_offsets: dict[int, int], partitions: int, chunks: int) -> tuple[DataFrame, dict[int, int]]:
+    """Deal rows with a binary ``value`` to topic partitions and number them there from
+    `next_offsets` on, without gaps. Returns the rows and the offsets that follow.
+
+    Each partition is dealt in `chunks`, which are counted first; a row's offset is the count of
+    the chunks before and its place in its own. Both follow from the values alone, so a
+    task that is run again gives the same offsets. The driver gets one count for each chunk.
+    """
+    dealt = values.withColumn("_hash", F.xxhash64("value"))
+    place = F.pmod("_hash", F.lit(partitions * chunks))
+    dealt = dealt.withColumns({"partition": (place % partitions).cast("int"), "_chunk": F.floor(place / partitions).cast("int")}).drop("_hash")
+    starts, following = [], dict(next_offsets)
+    for row in sorted(dealt.groupBy("partition", "_chunk").count().collect()):
+        starts.append((row["partition"], row["_chunk"], following.get(row["partition"], 0)))
+        following[row["partition"]] = starts[-1][2] + row["count"]
+    known = values.sparkSession.createDataFrame(starts, "partition int, _chunk int, _start bigint")
+    within = F.row_number().over(Window.partitionBy("partition", "_chunk").orderBy("value"))
+    rows = dealt.withColumn("_place", within).join(F.broadcast(known), ["partition", "_chunk"])
+    return rows.withColumn("offset", F.col("_start") + F.col("_place") - 1).drop("_chunk", "_start", "_place"), following
+
+
+#: Offsets in one block of a partition; ranges of offsets never reach across blocks.
+OFFSET_BLOCK = 100_000
+BLOCK_KEY = ["topic", "partition", "block"]
+
+
+def offset_block() -> Column:
+    """The block that a record's offset lies in."""
+    return F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")
+
+
+def hour_name(time: str) -> Column:
+    """The UTC hour of a timestamp, like ``2026-03-02-01``, whatever the session's time zone."""
+    hours = F.floor(F.unix_seconds(time) / 3600)
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("string")
+    return F.concat(day, F.lit("-"), F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0")).alias("hour")
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """The ranges of offsets that some records cover, by topic, partition and block."""
+    return joined_ranges(records.select("topic", "partition", offset_block(), F.col("offset").alias("first"), F.col("offset").alias("last")))
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of offsets with those that touch or overlap made one."""
+    by_first = Window.partitionBy(*BLOCK_KEY).orderBy("first", "last")
+    reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (F.col("first") > F.coalesce(reached, F.lit(-2)) + 1).cast("int")
+    runs = ranges.select("*", begins.alias("begins")).withColumn("run", F.sum("begins").over(by_first))
+    return runs.groupBy(*BLOCK_KEY, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+def hourly_contents(archived: DataFrame) -> DataFrame:
+    """Per topic, UTC hour and partition: archived records, their offsets and the bytes of their values."""
+    return archived.groupBy("topic", floor_time("timestamp", 3600).alias("hour_start"), "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+    )

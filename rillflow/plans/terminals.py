@@ -16,7 +16,7 @@ from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches, stream_updates
 from rillflow.streaming.keyed import KeyedStore
-from rillflow.streaming.sinks import BatchLog, added_up
+from rillflow.streaming.sinks import BatchLog, added_up, newest_rows
 
 RECORDS = "terminal_records"
 
@@ -202,14 +202,36 @@ def terminal_stats_event_time(spark: SparkSession, root: str) -> DataFrame:
     return T.event_time_stats(_valid_logs(spark, root))
 
 
+def run_dedup(source: DataFrame, folder: JobFolder, every: str | None = None) -> tuple[BatchLog, BatchLog, StreamingQuery]:
+    """Pass each log message of a stream of topic records on once.
+
+    The stream's state knows every message, so copies are recognised however late they arrive.
+    Returns the messages, each logged by the micro-batch that read its first copy; the copies counted
+    so far, by message; and the query. See `stream_micro_batches` for `every`."""
+    spark = source.sparkSession
+    passed, counted = BatchLog(spark, folder.sub("messages")), BatchLog(spark, folder.sub("copies"), newest_rows(T.MESSAGE_KEY))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            passed.write(T.first_copies(changed.where("first_read = last_read")).drop("copies"), batch_id)
+            counted.write(changed.select(*T.MESSAGE_KEY, "first", "copies"), batch_id)
+        finally:
+            changed.unpersist()
+
+    messages = lambda records: T.message_state(T.valid_terminal_logs(records, None))
+    return passed, counted, stream_updates(source, messages, handle, folder.sub("checkpoint"), every)
+
+
 def dedup_terminal_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each log message once, from both topics, with its first copy and the
-    number of copies; partials per micro-batch recognise copies however late."""
-    folder = JobFolder(spark, "dedup_terminal_records", out)
-    log = BatchLog(spark, folder.sub("messages"))
-    partials = lambda records: T.message_partials(T.valid_terminal_logs(records, None))
-    stream_micro_batches(stream_table(spark, root, RECORDS), per_batch_to_log(log, partials), folder.sub("checkpoint"))
-    return T.merge_message_partials(log.read(partials(_records(spark, root))))
+    """Each log message once, from both topics, with its first copy and the number of copies."""
+    _, counted, _ = run_dedup(stream_table(spark, root, RECORDS), JobFolder(spark, "dedup_terminal_records", out))
+    return T.first_copies(counted.latest_per_key(T.MESSAGE_KEY))
+
+
+def terminal_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per terminal and hour: time connected, overlapping connections counted once, and the longest time offline."""
+    return T.availability(_valid_logs(spark, root), topic_records(_records(spark, root)))
 
 
 def duplicate_terminal_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -87,6 +87,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> str:
+    """Create a folder, if it is not there yet; returns its path."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file at `path`, parent folders included. It appears whole or not at
     all; one that is there already is left alone and raises FileExistsError."""

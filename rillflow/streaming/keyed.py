@@ -61,6 +61,13 @@ class KeyedStore:
         kind = T.StructType.fromJson(schema)
         return self.spark.read.schema(kind).option("basePath", self.data_path).parquet(*paths).select(*kind.names)
 
+    def near(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows of all buckets that the keys of `rows` fall into; None if there are none."""
+        content = self.versions.read(self.versions.newest())
+        touched = rows.select(F.pmod(F.hash(*self.keys), F.lit(self.buckets)).alias("bucket")).distinct().collect()
+        names = {str(r.bucket): content["buckets"][str(r.bucket)] for r in touched if str(r.bucket) in content.get("buckets", {})}
+        return self._stored(names, content["schema"]) if names else None
+
     def notes(self) -> dict[str, Any]:
         """What the newest version's writer noted down."""
         return self.versions.read(self.versions.newest()).get("notes", {})

@@ -9,6 +9,8 @@ have so far.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -48,3 +50,33 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 def run_every(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
     """Start `writer` with a micro-batch every `interval`; it runs until the returned query is stopped."""
     return _start(spark, writer.trigger(processingTime=interval), checkpoint)
+
+
+def run_each(spark: SparkSession, streams: list[tuple[Callable[[], DataStreamWriter], str]]) -> None:
+    """Run several streams, given as functions that make their writers and checkpoints, one after
+    another or, with the setting EVERY, side by side.
+
+    A stream that fails holds up no other. Its error is raised when all are through, and the next
+    run takes it up where its own checkpoint stands."""
+    every = spark.conf.get(EVERY, None)
+    failed: list[Exception] = []
+
+    def attempt(step: Callable[[], object]) -> object:
+        try:
+            return step()
+        except Exception as error:  # raised below
+            failed.append(error)
+
+    if every:
+        queries = [attempt(lambda: run_every(spark, writer(), checkpoint, every)) for writer, checkpoint in streams]
+        try:
+            for query in filter(None, queries):
+                attempt(query.awaitTermination)
+        except KeyboardInterrupt:
+            for query in filter(None, queries):
+                query.stop()
+    else:
+        for writer, checkpoint in streams:
+            attempt(lambda: run_available(spark, writer(), checkpoint))
+    if failed:
+        raise failed[0]

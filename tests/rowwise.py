@@ -159,3 +159,8 @@ def chains(intervals, gap=60_000):
         else:
             out.append([s, e, 1])
     return out
+
+
+def micros_hour(us: int) -> int:
+    """The UTC hour of the day."""
+    return us // 3_600_000_000 % 24
