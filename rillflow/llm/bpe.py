@@ -33,8 +33,8 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 
 #: Distinct chunks of text kept with their tokens, and chunks encoded as one group. They bound
 #: memory only; every word is encoded alike.
-CACHED_CHUNKS = 300_000
-GROUP_CHUNKS = 200_000
+CACHED_CHUNKS = 200_000
+GROUP_CHUNKS = 150_000
 
 #: Stands for the token before a word's first one.
 NOTHING = -1
@@ -93,25 +93,37 @@ def suffix_states(ids: dict[bytes, int], fits: dict[int, Fits]) -> State:
     return start
 
 
+def read_vocabulary(path: str) -> tuple[dict, dict[bytes, int], Callable[[str], bytes]]:
+    """A vocabulary file's content, its tokens' bytes with their ids, and what turns written tokens to bytes."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    symbols = byte_symbols()
+    raw = lambda token: bytes(symbols[c] for c in token)
+    return spec, {raw(token): i for token, i in spec["model"]["vocab"].items()}, raw
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token of a vocabulary file: all that decoding needs."""
+    spec, ids, _ = read_vocabulary(path)
+    return {i: t for t, i in ids.items()} | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 class BytePairs:
-    """Encoder and decoder of one vocabulary file in the tokenizers library's format."""
+    """Encoder of one vocabulary file in the tokenizers library's format."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        symbols = byte_symbols()
-        raw = lambda token: bytes(symbols[c] for c in token)
-        self.ids = {raw(token): i for token, i in spec["model"]["vocab"].items()}
+        spec, self.ids, raw = read_vocabulary(path)
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {(self.ids[raw(a)], self.ids[raw(b)]): rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        made = {self.bytes[a] + self.bytes[b]: (a, b) for a, b in reversed(self.ranks)}
+        known = token_bytes(path)
+        made = {known[a] + known[b]: (a, b) for a, b in reversed(self.ranks)}
         #: By token, the two tokens that merge into it.
         self.halves = {self.ids[token]: pair for token, pair in made.items()}
         self.fits = {i: Fits(i, self.follows) for i in self.ids.values()}
         self.start = suffix_states(self.ids, self.fits)
-        self.packed = {i: np.int32(i).tobytes() for i in self.bytes}
+        self.packed = {i: np.int32(i).tobytes() for i in known}
         self.word = regex.compile(WORD)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         #: Tokens of known chunks, as packed 32-bit integers.
@@ -222,10 +234,6 @@ class BytePairs:
         first, *rest = text.split(" ")
         return [first, *map(" ".__add__, rest)] if first else self.word.findall(text)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids, special tokens included."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
@@ -251,8 +259,9 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        decoder = byte_pairs(tokenizer)
-        return pa.array([decoder.decode(x.values.to_numpy()) if x.is_valid else "" for x in ids], pa.string())
+        known = token_bytes(tokenizer)
+        text = lambda tokens: b"".join(map(known.__getitem__, tokens.to_numpy().tolist())).decode("utf-8", "replace")
+        return pa.array((text(x.values) if x.is_valid else "" for x in ids), pa.string())
 
     return texts(ids)
 

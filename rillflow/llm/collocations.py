@@ -35,6 +35,8 @@ UNKNOWN = "und"
 
 #: Odd numbers, so that they have inverses modulo 2^64: the points of the polynomials over bytes and over words.
 BYTE_POINT, WORD_POINT = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+#: Bits of a fingerprint that are dropped: 48 are enough for trillions of phrases, and shuffles are smaller.
+UNSENT = np.uint64(16)
 #: Bytes of text in one block, and bytes hashed at once. They bound memory only.
 BLOCK, PART = 4_000_000, 1_000_000
 
@@ -99,7 +101,7 @@ class Block:
         firsts = firsts[self.pieces[firsts] == self.pieces[firsts + n - 1]]
         salt = np.frombuffer(self.lang.encode() + bytes([n]), np.uint8).astype(np.uint64)
         language = run_hashes(salt + np.uint64(1), np.zeros(1, np.int64), np.full(1, len(salt)), BYTE_POINT)
-        return firsts, mixed(run_hashes(self.hashes, firsts, firsts + n, WORD_POINT) + mixed(language))
+        return firsts, mixed(run_hashes(self.hashes, firsts, firsts + n, WORD_POINT) + mixed(language)) >> UNSENT
 
     @cached_property
     def words(self) -> np.ndarray:
