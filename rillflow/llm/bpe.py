@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.slices import slices
+from rillflow.llm.worker import kept
 from rillflow.sources.tables import table_path
 
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -235,10 +236,23 @@ class BytePairs:
         return [first, *map(" ".__add__, rest)] if first else self.word.findall(text)
 
 
-@lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
     """One encoder per Python worker, which keeps its words for later tasks."""
-    return BytePairs(path)
+    return kept(("bpe", path), lambda: BytePairs(path))
+
+
+def encoded(texts: pa.Array, tokenizer: str) -> pa.Array:
+    """Token ids of an array of texts."""
+    ids = [x for part in slices(texts) for x in byte_pairs(tokenizer).encode_all(part)]
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def decoded(ids: pa.Array, tokenizer: str) -> pa.Array:
+    """Texts of an array of lists of token ids."""
+    known = token_bytes(tokenizer)
+    text = lambda tokens: b"".join(map(known.__getitem__, tokens.to_numpy().tolist())).decode("utf-8", "replace")
+    return pa.array((text(x.values) if x.is_valid else "" for x in ids), pa.string())
 
 
 def encode(text: Column, tokenizer: str) -> Column:
@@ -246,9 +260,7 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoded = [x for part in slices(texts) for x in byte_pairs(tokenizer).encode_all(part)]
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
+        return encoded(texts, tokenizer)
 
     # Deterministic functions are run again for every use of their result.
     return ids.asNondeterministic()(text)
@@ -259,13 +271,23 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        known = token_bytes(tokenizer)
-        text = lambda tokens: b"".join(map(known.__getitem__, tokens.to_numpy().tolist())).decode("utf-8", "replace")
-        return pa.array((text(x.values) if x.is_valid else "" for x in ids), pa.string())
+        return decoded(ids, tokenizer)
 
     return texts(ids)
 
 
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """Struct (ids, text) of a text column: its token ids and the text that these decode to,
+    by the same Python workers."""
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoded(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, decoded(ids, tokenizer)], ["ids", "text"])
+
+    return both.asNondeterministic()(text)
+
+
 def tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -275,10 +297,10 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Per document its number of tokens, and digests of its token ids and of the text decoded from them."""
     path = tokenizer_path()
     docs = spark.read.parquet(table_path(root, "documents"))
-    encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    both = docs.select("doc_id", round_trip(F.col("text"), path).alias("both"))
+    return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("both.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("both.text", 256).alias("decoded_sha256"),
     )

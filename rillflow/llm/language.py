@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.llm.slices import slices
+from rillflow.llm.worker import kept
 from rillflow.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -121,10 +121,9 @@ class LanguageModel:
             out[i] = (self.labels[int(share.argmax())], min(1.0, float(share.max())))
 
 
-@lru_cache(maxsize=1)
 def worker_cache(model: str) -> list:
     """Places and scores of the words that a Python worker has met with a model."""
-    return [{}, np.empty((0, 0), np.float32)]
+    return kept(("language", model), lambda: [{}, np.empty((0, 0), np.float32)])
 
 
 def train(rows: list[tuple[str, str]], steps: int = 240, seed: int = 1) -> LanguageModel:

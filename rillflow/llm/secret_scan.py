@@ -25,15 +25,16 @@ from rillflow.sources.tables import table_path
 PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
-    ("hex", r"[0-9a-f]+", 0, 16),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16),
 )
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]+"
 WINDOW = 20
+KEY_CHARACTER = r"[A-Za-z0-9+/_=-]"
+CANDIDATE = rf"(?<!{KEY_CHARACTER}){KEY_CHARACTER}{{{WINDOW},}}"
 
 #: Character classes of candidates, most special first: alphabet (a pattern) and
 #: the least entropy, in bits a character, of a window that gives one away.
-CLASSES = (("[0-9a-f]+|[0-9A-F]+", 3.0), ("[A-Za-z0-9]+", 3.7), (CANDIDATE, 3.9))
+CLASSES = (("[0-9a-f]+|[0-9A-F]+", 3.0), ("[A-Za-z0-9]+", 3.7), (f"{KEY_CHARACTER}+", 3.9))
 
 #: Shapes that look random and are no secrets: letters only (words, names),
 #: digits only, UUIDs, and paths or names of several words. Hex strings have a

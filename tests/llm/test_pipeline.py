@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from rillflow.llm import bpe
@@ -22,9 +22,9 @@ def test_each_decision_takes_effect(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert sorted(kept) == [*range(len(set(plain))), 11, 12]
-    decoder = bpe.byte_pairs(bpe.tokenizer_path())
-    assert decoder.decode(np.array(kept[11].token_ids)) == "my [SECRET] stays here"
-    assert decoder.decode(np.array(kept[1].token_ids)) == plain[1]
+    text = lambda row: bpe.decoded(pa.array([row.token_ids], pa.list_(pa.int32())), bpe.tokenizer_path())[0].as_py()
+    assert text(kept[11]) == "my [SECRET] stays here"
+    assert text(kept[1]) == plain[1]
 
 
 def test_groups_that_share_an_id_or_have_none_keep_one_document_each(spark, tmp_path):
