@@ -61,9 +61,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's token ids, with their number and the decoded text's length as a check."""
     path = bpe.tokenizer_path()
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), path).alias("token_ids"))
-    decoded = F.length(bpe.decode(F.col("token_ids"), path)).cast("long")
-    return encoded.select("*", F.size("token_ids").cast("long").alias("n_tokens"), decoded.alias("n_chars"))
+    both = docs.select("doc_id", "lang", "source", bpe.round_trip(F.col("text"), path).alias("both"))
+    both = both.select("doc_id", "lang", "source", F.col("both.ids").alias("token_ids"), F.length("both.text").cast("long").alias("n_chars"))
+    return both.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "n_chars")
 
 
 STAGES = [
