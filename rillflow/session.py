@@ -94,6 +94,12 @@ def make_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. For folders of `work_dir` that the same run made."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file at `path`, parent folders included. It appears whole or not at
     all; one that is there already is left alone and raises FileExistsError."""
