@@ -106,7 +106,7 @@ def cut_phrases(docs: DataFrame, length: int = 13) -> DataFrame:
 
     docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
     named = docs.where("doc_id is not null")
-    spans = repeated_spans(named, word_tokens, length, max(1, 2 * length // 5), F.expr("earliest < doc_id"), KEY)
+    spans = repeated_spans(named, word_tokens, length, max(1, 2 * length // 5), lambda n, earliest: earliest < F.col("doc_id"), KEY)
     return with_spans(docs, spans, KEY).select("doc_id", F.inline(F.array(cut("doc_id", "text", "spans"))))
 
 

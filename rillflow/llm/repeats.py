@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.llm.stored import stored
+from rillflow.llm.stored import Steps
 
 #: Tokens hashed at once; longer texts are handled in overlapping blocks of it.
 BLOCK = 1 << 20
 
 POSITION = np.uint64((1 << 24) - 1)
 STRETCH = pa.struct([("gram", pa.int64()), ("stretch", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
-WINDOW = pa.struct([("part", pa.int64()), ("window", pa.int64()), ("offset", pa.int64())])
+PIECE = pa.struct([("part", pa.int64()), ("core", pa.int64()), ("offset", pa.int64()), ("windows", pa.list_(pa.int64()))])
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -73,25 +73,49 @@ def stretches(tokens: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, .
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def single_windows(tokens: np.ndarray, length: int, parts: list[dict]) -> tuple[np.ndarray, ...]:
-    """The windows of some stretches (dicts with first and last) one by one: arrays
-    of the stretch's index, the window's hash and its offset in the stretch."""
-    if len(tokens) <= BLOCK:
-        (hashes,) = run_hashes(tokens, length)
-        windows = [hashes[p["first"] : p["last"] + 1] for p in parts]
-    else:
-        windows = [run_hashes(tokens[p["first"] : p["last"] + length], length)[0] for p in parts]
-    sizes = [len(w) for w in windows]
-    offsets = np.concatenate([np.arange(n) for n in sizes])
-    return np.repeat(np.arange(len(parts)), sizes), np.concatenate(windows), offsets
+def taken_apart(tokens: np.ndarray, length: int, gram: int, parts: list[dict]) -> tuple[np.ndarray, ...]:
+    """The windows of some stretches (dicts with gram, first and last) in blocks of neighbours.
 
-
-def structs(rows: list[tuple[np.ndarray, ...]], kind: pa.StructType) -> pa.Array:
-    """A list of structs for each row, from its arrays of field values."""
-    offsets = np.cumsum([0, *(len(r[0]) for r in rows)], dtype=np.int32)
-    columns = [np.concatenate([np.empty(0, np.int64), *(x.view(np.int64) for x in c)]) for c in zip(*rows)]
-    columns = columns or [np.empty(0, np.int64)] * kind.num_fields
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(kind)))
+    Blocks are counted from the anchor, so that equal windows lie in blocks of equal
+    number. Arrays, for each block: the stretch's index, the hash of the core (the
+    tokens that all windows of such a block have in common), the first window's
+    offset in the stretch and the number of windows; then all windows' hashes.
+    """
+    if len(tokens) > BLOCK and len(parts) > 1:
+        each = [taken_apart(tokens, length, gram, [p]) for p in parts]
+        index = np.repeat(np.arange(len(parts)), [len(e[0]) for e in each])
+        return index, *(np.concatenate(column) for column in list(zip(*each))[1:])
+    first, last = (np.array([p[name] for p in parts]) for name in ("first", "last"))
+    if len(tokens) > BLOCK:
+        tokens, first, last = tokens[first[0] : last[0] + length], first - first, last - first
+    width = core_width(length, gram)
+    grams, cores, windows = run_hashes(tokens, gram, length - width + 1, length)
+    anchor = np.array([
+        z + np.argmax(grams[z : a + length - gram + 1].view(np.int64) == p["gram"]) for a, z, p in zip(first, last, parts)
+    ])
+    nearest, farthest = (anchor - last) // width, (anchor - first) // width
+    sizes = farthest - nearest + 1
+    part = np.repeat(np.arange(len(parts)), sizes)
+    step = np.arange(len(part)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    core = anchor[part] - (farthest[part] - step) * width  # also the block's last window, if the stretch reaches it
+    start = np.maximum(first[part], core - width + 1)
+    counts = np.minimum(last[part], core) + 1 - start
+    return part, cores[core], start - first[part], counts, np.concatenate([windows[a : z + 1] for a, z in zip(first, last)])
+
+
+def core_width(length: int, gram: int) -> int:
+    """Windows in a block: about the root of the most that one anchor can have."""
+    return max(1, int((length - gram + 1) ** 0.5))
+
+
+def lists(sizes: list[int] | np.ndarray, values: pa.Array) -> pa.Array:
+    """The values in lists of these sizes."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), values)
+
+
+def joined(columns: list[np.ndarray]) -> pa.Array:
+    """One array of 64-bit integers from several."""
+    return pa.array(np.concatenate([np.empty(0, np.int64), *(c.view(np.int64) for c in columns)]))
 
 
 def covered_runs(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -105,55 +129,87 @@ def covered_runs(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
+def runs_of(offsets: Column, first: Column, length: int) -> Column:
+    """Spans (first, end) of windows with these ascending offsets from `first`, one for each run of neighbours."""
+    starts = F.filter(offsets, lambda x, i: ~F.get(offsets, i - 1).eqNullSafe(x - 1))
+    ends = F.filter(offsets, lambda x, i: ~F.get(offsets, i + 1).eqNullSafe(x + 1))
+    return F.zip_with(starts, ends, lambda a, z: F.struct((first + a).alias("first"), (first + z + length).alias("end")))
+
+
 def repeated_spans(
-    docs: DataFrame, tokens: Callable[[str | None], np.ndarray], length: int, gram: int, recurs: Column, key: list[str]
+    docs: DataFrame,
+    tokens: Callable[[str | None], np.ndarray],
+    length: int,
+    gram: int,
+    recurs: Callable[[Column, Column], Column],
+    key: list[str],
 ) -> DataFrame:
     """Per row of `docs` with repeated windows, its `key` columns and `spans`: an
-    array of (first, end) whose union the repeated windows cover.
+    array of (first, end) whose union the repeated windows cover. Every window
+    within one span is repeated.
 
     `docs` has the key columns, which name a row, and `text`. `recurs` decides by
-    `n`, the number of places of a window, `earliest`, the least doc_id that has
-    it, and the row's own doc_id.
+    the number of places of a window and the least doc_id that has it; it may
+    compare these with the row's own column doc_id.
     """
 
     @F.arrow_udf("array<struct<gram:long,stretch:long,first:long,last:long>>")
     def by_anchor(texts: pa.Array) -> pa.Array:
-        return structs([stretches(tokens(t.as_py()), length, gram) for t in texts], STRETCH)
-
-    @F.arrow_udf("array<struct<part:long,window:long,offset:long>>")
-    def taken_apart(texts: pa.Array, parts: pa.Array) -> pa.Array:
-        rows = [single_windows(tokens(t.as_py()), length, p.as_py()) for t, p in zip(texts, parts)]
-        return structs(rows, WINDOW)
-
+        rows = [stretches(tokens(t.as_py()), length, gram) for t in texts]
+        columns = [joined([r[i] for r in rows]) for i in range(4)]
+        return lists([len(r[0]) for r in rows], pa.StructArray.from_arrays(columns, fields=list(STRETCH)))
+
+    @F.arrow_udf("array<struct<part:long,core:long,offset:long,windows:array<long>>>")
+    def pieces(texts: pa.Array, parts: pa.Array) -> pa.Array:
+        rows = [taken_apart(tokens(t.as_py()), length, gram, p.as_py()) for t, p in zip(texts, parts)]
+        part, core, offset, counts, windows = (joined([r[i] for r in rows]) for i in range(5))
+        columns = [part, core, offset, lists(counts.to_numpy(), windows)]
+        return lists([len(r[0]) for r in rows], pa.StructArray.from_arrays(columns, fields=list(PIECE)))
+
+    steps = Steps(docs.sparkSession)
     count, least = F.count("*").alias("n"), F.min("doc_id").alias("earliest")
-    places = stored(docs.select(*key, F.inline(by_anchor("text"))), "anchors")
+    by_count = recurs(F.col("n"), F.col("earliest"))
+    places = steps.store(docs.select(*key, F.inline(by_anchor("text"))), "anchors")
     known = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     # Most anchors stand in one place only; all that follows is without them.
-    places = stored(places.join(known, "gram"), "recurring-anchors")
+    places = steps.store(places.join(known, "gram"), "recurring-anchors")
+    steps.drop("anchors")
     place = F.min(F.struct(*key, "first", "last")).alias("place")
-    kinds = stored(places.groupBy("gram", "stretch").agg(count, least, place), "stretches")
-    whole = places.join(kinds.where("n > 1"), ["gram", "stretch"]).where(recurs)
-    whole = whole.select(*key, "first", (F.col("last") + length).alias("end"))
+    kinds = steps.store(places.groupBy("gram", "stretch").agg(count, least, place), "stretches")
+    whole = places.join(kinds.where("n > 1"), ["gram", "stretch"]).where(by_count)
+    whole = whole.select(*key, F.array(F.struct("first", (F.col("last") + length).alias("end"))).alias("spans"))
 
     # Different stretches under one anchor may share some of their windows. One
-    # place of each such stretch is taken apart.
+    # place of each such stretch is taken apart, first into blocks: only those
+    # whose core another stretch has too can hold a shared window.
     several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
     kinds = kinds.join(several, "gram")
     part = F.struct("gram", "stretch", "n", "earliest", "place.first", "place.last")
     parts = kinds.groupBy(*(F.col(f"place.{c}").alias(f"_{c}") for c in key)).agg(F.collect_list(part).alias("parts"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
-    texts = docs.join(parts, same).select("parts", F.inline(taken_apart("text", "parts")))
-    single = texts.select(F.inline(F.array(F.col("parts")[F.col("part").cast("int")])), "window", "offset")
-    single = stored(single.select("gram", "stretch", "window", "offset", "n", "earliest"), "windows")
-    # Rows that are equal in all key columns give equal windows; these don't count as shared.
-    met = single.groupBy("gram", "window").agg(
-        F.sum("n").alias("n"), F.min("earliest").alias("earliest"), (F.min("stretch") != F.max("stretch")).alias("shared")
-    )
-    shared = single.drop("n", "earliest").join(met.where("shared").drop("shared"), ["gram", "window"]).drop("window")
-    left = places.join(kinds.drop("place"), ["gram", "stretch"]).where(~recurs).drop("n", "earliest")
-    start = F.col("first") + F.col("offset")
-    alone = left.join(shared, ["gram", "stretch"]).where(recurs).select(*key, start.alias("first"), (start + length).alias("end"))
-    return whole.union(alone).groupBy(*key).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    blocks = docs.join(parts, same).select("parts", F.inline(pieces("text", "parts")))
+    blocks = blocks.select(F.inline(F.array(F.col("parts")[F.col("part").cast("int")])), "core", "offset", "windows")
+    blocks = steps.store(blocks.drop("first", "last"), "blocks")
+    # Rows that are equal in all key columns give equal stretches; these don't count as shared.
+    shared = F.min("stretch") != F.max("stretch")
+    cores = blocks.groupBy("gram", "core").agg(shared.alias("shared")).where("shared").select("gram", "core")
+    single = blocks.join(cores, ["gram", "core"]).select("gram", "stretch", "n", "earliest", "offset", F.posexplode("windows"))
+    single = single.select("gram", "stretch", "n", "earliest", (F.col("offset") + F.col("pos")).alias("offset"), F.col("col").alias("window"))
+    single = steps.store(single, "windows")
+    steps.drop("blocks")
+    met = single.groupBy("gram", "window").agg(F.sum("n").alias("n"), F.min("earliest").alias("earliest"), shared.alias("shared"))
+    found = single.drop("n", "earliest").join(met.where("shared"), ["gram", "window"])
+    # A stretch has fewer windows than `length`, so these arrays are short.
+    found = found.groupBy("gram", "stretch").agg(F.sort_array(F.collect_set(F.struct("offset", "n", "earliest"))).alias("found"))
+    left = places.join(kinds.select("gram", "stretch", "n", "earliest"), ["gram", "stretch"]).where(~by_count)
+    left = left.drop("n", "earliest").join(found, ["gram", "stretch"])
+    offsets = F.transform(F.filter("found", lambda w: recurs(w["n"], w["earliest"])), lambda w: w["offset"])
+    alone = left.select(*key, "first", offsets.alias("offsets")).where("size(offsets) > 0")
+    alone = alone.select(*key, runs_of(F.col("offsets"), F.col("first"), length).alias("spans"))
+    spans = whole.union(alone).groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = steps.store(spans, "spans")
+    steps.drop("recurring-anchors", "stretches", "windows")
+    return spans
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, key: list[str]) -> DataFrame:

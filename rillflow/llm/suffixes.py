@@ -37,7 +37,7 @@ def repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash"))
     gram = max(1, length // 2)
-    return with_spans(docs, repeated_spans(docs, byte_tokens, length, gram, F.expr("n > 1"), KEY), KEY)
+    return with_spans(docs, repeated_spans(docs, byte_tokens, length, gram, lambda n, earliest: n > 1, KEY), KEY)
 
 
 def without_spans(text: Column, spans: Column) -> Column:
