@@ -170,10 +170,12 @@ def repeated_spans(
     count, least = F.count("*").alias("n"), F.min("doc_id").alias("earliest")
     by_count = recurs(F.col("n"), F.col("earliest"))
     places = steps.store(docs.select(*key, F.inline(by_anchor("text"))), "anchors")
-    known = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # What is counted by anchor or stretch is stored before all places join it: Spark splits
+    # the join of a very common anchor over tasks only where both sides are as they were shuffled.
+    known = steps.store(places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "known-anchors")
     # Most anchors stand in one place only; all that follows is without them.
     places = steps.store(places.join(known, "gram"), "recurring-anchors")
-    steps.drop("anchors")
+    steps.drop("anchors", "known-anchors")
     place = F.min(F.struct(*key, "first", "last")).alias("place")
     kinds = steps.store(places.groupBy("gram", "stretch").agg(count, least, place), "stretches")
     whole = places.join(kinds.where("n > 1"), ["gram", "stretch"]).where(by_count)
@@ -201,14 +203,14 @@ def repeated_spans(
     found = single.drop("n", "earliest").join(met.where("shared"), ["gram", "window"])
     # A stretch has fewer windows than `length`, so these arrays are short.
     found = found.groupBy("gram", "stretch").agg(F.sort_array(F.collect_set(F.struct("offset", "n", "earliest"))).alias("found"))
-    left = places.join(kinds.select("gram", "stretch", "n", "earliest"), ["gram", "stretch"]).where(~by_count)
-    left = left.drop("n", "earliest").join(found, ["gram", "stretch"])
+    found = steps.store(kinds.select("gram", "stretch", "n", "earliest").join(found, ["gram", "stretch"]), "shared-windows")
+    left = places.join(found, ["gram", "stretch"]).where(~by_count)
     offsets = F.transform(F.filter("found", lambda w: recurs(w["n"], w["earliest"])), lambda w: w["offset"])
     alone = left.select(*key, "first", offsets.alias("offsets")).where("size(offsets) > 0")
     alone = alone.select(*key, runs_of(F.col("offsets"), F.col("first"), length).alias("spans"))
     spans = whole.union(alone).groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     spans = steps.store(spans, "spans")
-    steps.drop("recurring-anchors", "stretches", "windows")
+    steps.drop("recurring-anchors", "stretches", "windows", "shared-windows")
     return spans
 
 

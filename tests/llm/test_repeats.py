@@ -9,7 +9,8 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from rillflow.llm import phrases, repeats, suffixes
+from rillflow.llm import phrases, repeats, stored, suffixes
+from rillflow.session import path_exists, work_dir
 from tests.llm.rows import documents, texts, write
 
 
@@ -94,6 +95,14 @@ def test_null_and_repeated_rows(spark):
     assert [repeats.covered_runs(r.spans) for r in spans] == [[(0, len(text))]] * 4
 
 
+def test_steps_leave_only_their_last_table(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(stored, "work_dir", lambda spark, name: made.append(work_dir(spark, name)) or made[-1])
+    rows = suffixes.repeated_bytes(documents(spark, texts()), 30).collect()
+    assert any(r.spans for r in rows)
+    assert [path for path in made if path_exists(spark, path)] == made[-1:]
+
+
 def test_empty_table(spark, tmp_path):
     folder = write(spark, [], tmp_path)
     assert suffixes.repeated_text_removed(spark, folder).count() == 0
