@@ -289,3 +289,16 @@ def test_text_files_are_counted_while_a_job_runs(spark, tmp_path):
         spark.conf.unset(EVERY)
     counts = {r.word: r["count"] for r in found[0].groupBy("word").agg(F.sum("count").alias("count")).collect()}
     assert counts == {"one": 1, "two": 3, "three": 1}
+
+
+@pytest.mark.parametrize("job, table", [
+    (terminals.terminal_availability, "terminal_records"),
+    (feeds.clean_terminal_topic, "terminal_records"),
+    (feeds.completed_session_feed, "terminal_records"),
+    (feeds.topic_archive, "terminal_records"),
+    (feeds.order_intake, "order_lines"),
+])
+def test_empty_tables(spark, sf001, tmp_path, job, table):
+    name = f"{table}.parquet"
+    spark.read.parquet(f"{sf001}/{name}").limit(0).write.parquet(f"{tmp_path}/{name}")
+    assert job(spark, str(tmp_path)).count() == 0
