@@ -4,7 +4,8 @@ A window is `length` tokens in a row. Each window is put under its anchor: the
 run of `gram` tokens in it with the least hash. Equal windows have equal
 anchors, so windows need comparing only where an anchor recurs, and the
 neighbouring windows under one anchor form a stretch that is compared whole
-first. Only stretches that recur in part are taken apart into windows.
+first. Only stretches that recur in part are taken apart, into blocks of windows
+and then, where a block's core recurs, into single ones.
 """
 
 from __future__ import annotations
