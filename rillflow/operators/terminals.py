@@ -150,6 +150,19 @@ def _partial_aggs(raw: bool) -> list[Column]:
     ]
 
 
+def record_partials(logs: DataFrame, by: list[str | Column]) -> DataFrame:
+    """Each valid log as a partial of its session, like those of `session_partials`. Nothing is
+    grouped or shuffled, which suits what is merged later anyway."""
+    on, off = F.col("online") == "1", F.col("online") == "0"
+    return logs.select(
+        *by, "terminal_id", "serial_num",
+        on.cast("int").alias("has_online"), off.cast("int").alias("has_offline"),
+        _flag_time().alias("t_min"), _flag_time().alias("t_max"),
+        F.when(on, F.col("time_ms")).alias("start_ms"), F.when(off, F.col("time_ms")).alias("end_ms"),
+        F.lit(1).cast("bigint").alias("records"), F.col("timestamp").alias("first_arrival"),
+    )
+
+
 def merge_session_partials(partials: DataFrame, by: list[str | Column]) -> DataFrame:
     """Combine partials of the same session (e.g. from several micro-batches)."""
     return partials.groupBy(*by, "terminal_id", "serial_num").agg(*_partial_aggs(raw=False))
@@ -563,13 +576,3 @@ def sessions_to_log_lines(sessions: DataFrame, server_ip: str = "192.0.2.1") ->
         F.lit(",serverIp:"), F.lit(server_ip),
     )
     return lines.withColumn("value", value)
-
-
-def as_topic_records(lines: DataFrame, topic: str, partitions: int | None = None) -> DataFrame:
-    """Topic-record shape for publishing: null key, UTF-8 value bytes."""
-    out = lines.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col("value"), "UTF-8").alias("value"),
-        F.lit(topic).alias("topic"),
-    )
-    return out if partitions is None else out.repartition(partitions)

@@ -108,6 +108,14 @@ def numbered(values: DataFrame, next_offsets: dict[int, int], partitions: int, c
     return rows.withColumn("offset", F.col("_start") + F.col("_place") - 1).drop("_chunk", "_start", "_place"), following
 
 
+def topic_records_of(values: DataFrame, topic: str) -> DataFrame:
+    """Numbered values in the form of topic records without a key, arriving now."""
+    return values.select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition", "offset",
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
 #: Offsets in one block of a partition; ranges of offsets never reach across blocks.
 OFFSET_BLOCK = 100_000
 BLOCK_KEY = ["topic", "partition", "block"]

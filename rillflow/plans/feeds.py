@@ -30,11 +30,7 @@ def publish(log: BatchLog, values: DataFrame, batch_id: int, topic: str, partiti
         following = {int(p): offset for p, offset in log.notes().items()}
         chunks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows, following = topics.numbered(values, following, partitions, chunks)
-        rows = rows.select(
-            F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition", "offset",
-            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-        )
-        log.write(rows, batch_id, following)
+        log.write(topics.topic_records_of(rows, topic), batch_id, following)
     finally:
         values.unpersist()
 

@@ -12,6 +12,8 @@ from rillflow.operators import topics
 from rillflow.operators.batches import first_rows_per_batch, floor_time
 from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.plans.recovery import deliver_in_parts
+from rillflow.session import path_exists
+from rillflow.sources.landing import read_landed
 from rillflow.sources.tables import SCHEMAS, read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches, stream_updates
@@ -107,7 +109,7 @@ def comma_field_counts(spark: SparkSession, root: str, out: str | None = None, c
 
 
 def _batch_sessions(df: DataFrame) -> DataFrame:
-    return T.session_partials(T.valid_terminal_logs(df), [F.window("timestamp", "5 seconds").end.alias("batch_end")])
+    return T.record_partials(T.valid_terminal_logs(df), [F.window("timestamp", "5 seconds").end.alias("batch_end")])
 
 
 def stats_log(spark: SparkSession, folder: JobFolder) -> BatchLog:
@@ -166,7 +168,7 @@ def cross_batch_sessions(spark: SparkSession, root: str, out: str | None = None)
     """
     folder = JobFolder(spark, "cross_batch_sessions", out)
     log = BatchLog(spark, folder.sub("partials"), lambda rows: T.merge_session_partials(rows, []))
-    partials = lambda records: T.session_partials(T.valid_terminal_logs(records), [])
+    partials = lambda records: T.record_partials(T.valid_terminal_logs(records), [])
     stream_micro_batches(stream_table(spark, root, RECORDS), per_batch_to_log(log, partials), folder.sub("checkpoint"))
     stored = log.read(partials(_records(spark, root)))
     merged = T.finish_sessions(T.merge_session_partials(stored, []))
@@ -376,16 +378,28 @@ def session_log_lines(spark: SparkSession, root: str, out: str | None = None, se
     return lines.select("serial_num", "online", "time_ms", "value")
 
 
-def publish_lines(lines: DataFrame, topic_folder: str, topic: str = LOG_TOPIC, servers: str | None = None) -> None:
-    """Publish lines as topic records: to Kafka when `servers` is given,
-    otherwise appended to a topic folder that a file stream can follow."""
-    recs = T.as_topic_records(lines, topic).withColumn("timestamp", F.current_timestamp())
+def publish_lines(
+    lines: DataFrame, topic_folder: str, topic: str = LOG_TOPIC, servers: str | None = None, partitions: int = 8
+) -> None:
+    """Publish lines as topic records without a key: to Kafka when `servers` is given,
+    otherwise to a topic folder that a file stream can follow. There each partition's
+    offsets go on where the lines published before end; one job at a time may publish."""
+    spark = lines.sparkSession
+    values = lines.select(F.encode("value", "UTF-8").alias("value"))
     if servers:
-        recs.drop("timestamp").write.format("kafka").option("kafka.bootstrap.servers", servers).option(
-            "topic", topic
-        ).save()
-    else:
-        recs.write.mode("append").parquet(topic_folder)
+        values.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        return
+    following = {}
+    if path_exists(spark, topic_folder):
+        before = spark.read.schema(SCHEMAS[RECORDS]).parquet(topic_folder).where(F.col("topic") == topic)
+        following = {r.partition: r.last + 1 for r in before.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    values = values.persist()
+    try:
+        chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows, _ = topics.numbered(values, following, partitions, chunks)
+        topics.topic_records_of(rows, topic).write.mode("append").parquet(topic_folder)
+    finally:
+        values.unpersist()
 
 
 def exported_session_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -394,12 +408,11 @@ def exported_session_totals(spark: SparkSession, root: str, out: str | None = No
     folder = JobFolder(spark, "exported_session_totals", out)
     lines = T.sessions_to_log_lines(read_table(spark, root, "terminal_sessions"))
     publish_lines(lines, folder.sub("topic"))
-    schema = "key binary, value binary, topic string, timestamp timestamp"
-    stream = spark.readStream.schema(schema).parquet(folder.sub("topic"))
+    stream = read_landed(spark, folder.sub("topic"), SCHEMAS[RECORDS])
     log = BatchLog(spark, folder.sub("partials"), lambda rows: T.merge_session_partials(rows, []))
-    partials = lambda records: T.session_partials(T.read_back_log_lines(records), [])
+    partials = lambda records: T.record_partials(T.read_back_log_lines(records), [])
     stream_micro_batches(stream, per_batch_to_log(log, partials), folder.sub("checkpoint"))
-    stored = log.read(partials(spark.read.schema(schema).parquet(folder.sub("topic"))))
+    stored = log.read(partials(spark.read.schema(SCHEMAS[RECORDS]).parquet(folder.sub("topic"))))
     sessions = T.finish_sessions(T.merge_session_partials(stored, []))
     return T.session_totals(sessions).select("terminal_id", "sessions", "paired", "connected_ms")
 

@@ -8,6 +8,10 @@ landing folder of topic or socket captures is consumed.
 Line tables may also be folders ``<root>/<name>.txt`` of text files, to which
 others keep adding. A line arrives when its file was last changed and has no
 ``seq``.
+
+One file is read by few tasks, and what is computed from its rows stays there. The
+session setting SPREAD, off by default, deals the rows of message tables to so many
+tasks first. That costs a shuffle of them and pays only for tables of few files.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import types as T
 
 from rillflow.session import is_dir
 
+SPREAD = "rillflow.spread"
+
 TOPIC_RECORD = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -100,14 +106,19 @@ def arrived_lines(text: DataFrame) -> DataFrame:
     return text.select(F.lit(None).cast("bigint").alias("seq"), arrival.alias("arrival_ts"), "value")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The rows, dealt to as many tasks as the session setting SPREAD says, if it is set."""
+    tasks = rows.sparkSession.conf.get(SPREAD, None)
+    return rows.repartition(int(tasks)) if tasks else rows
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one table under `root` with its declared schema."""
     if folder := text_folder(spark, root, name):
         return arrived_lines(spark.read.text(folder))
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    if name not in SCHEMAS:
+        return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def stream_table(
@@ -126,5 +137,5 @@ def stream_table(
     reader = reader.schema(SCHEMAS[name])
     path = table_path(root, name)
     if is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+        return spread(reader.parquet(path))
+    return spread(reader.option("pathGlobFilter", f"{name}.parquet").parquet(root))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rillflow.operators.batches import first_rows_per_batch
 from rillflow.operators.events import decode_event_bodies
 from rillflow.plans.recovery import arrival_cuts
+from rillflow.plans.terminals import publish_lines
 from rillflow.sources.landing import read_landed
-from rillflow.sources.tables import AGENT_EVENT, read_table
+from rillflow.sources.tables import AGENT_EVENT, SPREAD, TOPIC_RECORD, read_table
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches
 from rillflow.streaming.sinks import BatchLog
 
@@ -67,3 +68,26 @@ def test_empty_log_reads_with_hint(spark, tmp_path):
     empty = log.read(hint)
     assert empty.columns == ["word", "count", "batch_id"] and empty.count() == 0
     assert not log.applied(0)
+
+
+def test_published_lines_are_numbered_on(spark, tmp_path):
+    """Made-up lines, published in two goes; some are equal."""
+    folder = str(tmp_path / "topic")
+    for go in (0, 1):
+        publish_lines(spark.range(50).selectExpr(f"concat('line ', id % 40 + {go}) as value"), folder, partitions=3)
+    rows = spark.read.parquet(folder)
+    assert rows.columns == TOPIC_RECORD.names and rows.count() == 100
+    for r in rows.groupBy("partition").agg(F.sort_array(F.collect_list("offset")).alias("offsets")).collect():
+        assert r.offsets == list(range(len(r.offsets)))
+
+
+def test_rows_of_one_file_are_spread(spark, sf001):
+    tasks = lambda rows: rows.select(F.spark_partition_id()).distinct().count()
+    lines = read_table(spark, sf001, "order_lines")
+    assert tasks(lines) == 1
+    spark.conf.set(SPREAD, "3")
+    try:
+        dealt = read_table(spark, sf001, "order_lines")
+        assert tasks(dealt) == 3 and sorted(dealt.collect()) == sorted(lines.collect())
+    finally:
+        spark.conf.unset(SPREAD)
