@@ -59,21 +59,22 @@ def write_archive(records: DataFrame, path: str, chunk_chars: int = 1 << 20) ->
     first, revisit = F.col("chunk") == 1, F.col("refers_to").isNotNull()
     block = F.when(first & ~revisit, F.concat(F.lit(HTTP), part)).when(revisit, "").otherwise(part)
     chunks = chunks.withColumn("block", block)
-    name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
+    name = lambda page, chunk: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), chunk, F.lit(">"))
     field = lambda key, value: F.concat(F.lit(f"\r\n{key}: "), value.cast("string"))
     header = F.concat_ws(
         "",
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").when(first, "response").otherwise("continuation"),
-        field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"), "chunk", F.lit(">"))),
+        field("WARC-Record-ID", name("page_id", F.col("chunk").cast("string"))),
         field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
         F.when(first, field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))),
         F.when(revisit, F.concat(
-            field("WARC-Refers-To", name("refers_to")),
+            field("WARC-Refers-To", name("refers_to", F.lit("1"))),
             field("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             field("X-Payload-Length", F.col("size")),
         )),
         F.when(F.col("chunks") > 1, F.concat(field("WARC-Segment-Number", F.col("chunk")), field("X-Segment-Count", F.col("chunks")))),
+        F.when(~first, field("WARC-Segment-Origin-ID", name("page_id", F.lit("1")))),
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length("block")),
     )
@@ -87,27 +88,25 @@ class Stream:
     def __init__(self, lines: Iterator[bytes]):
         self.lines, self.rest, self.end = lines, b"", BREAK.encode()
 
-    def more(self) -> bool:
-        line = next(self.lines, None)
-        if line is not None:
-            self.rest += line + self.end
-        return line is not None
-
     def header(self) -> str | None:
         """The next header, or None at the end."""
-        self.rest = self.rest.lstrip(b"\r\n")
-        while self.end not in self.rest:
-            if not self.more():
+        while self.end not in (head := self.rest.lstrip(b"\r\n")):
+            line = next(self.lines, None)
+            if line is None:
                 return None
-            self.rest = self.rest.lstrip(b"\r\n")
-        head, _, self.rest = self.rest.partition(self.end)
+            self.rest = head + line + self.end
+        head, _, self.rest = head.partition(self.end)
         return head.decode()
 
     def take(self, size: int) -> bytes:
-        while len(self.rest) < size and self.more():
-            pass
-        taken, self.rest = self.rest[:size], self.rest[size:]
-        return taken
+        """The next bytes, joined once however many lines they come in."""
+        parts, held = [self.rest], len(self.rest)
+        while held < size and (line := next(self.lines, None)) is not None:
+            parts += [line, self.end]
+            held += len(line) + len(self.end)
+        whole = b"".join(parts)
+        self.rest = whole[size:]
+        return whole[:size]
 
 
 def chunk_rows(lines: Iterator[bytes]) -> Iterator[tuple]:
@@ -120,7 +119,7 @@ def chunk_rows(lines: Iterator[bytes]) -> Iterator[tuple]:
         page, _, chunk = fields["WARC-Record-ID"].removeprefix("<urn:page:").rstrip(">").rpartition(":")
         page_id, chunk = int(page) if page else None, int(chunk)
         if kind == "revisit":
-            refers_to = int(fields["WARC-Refers-To"].removeprefix("<urn:page:").rstrip(">"))
+            refers_to = int(fields["WARC-Refers-To"].removeprefix("<urn:page:").rpartition(":")[0])
             known = fields["WARC-Payload-Digest"].removeprefix("sha1:")
             yield page_id, kind, refers_to, chunk, True, b"", int(fields["X-Payload-Length"]), known
             continue

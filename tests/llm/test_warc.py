@@ -59,3 +59,21 @@ def test_null_and_repeated_ids_and_no_rows(spark, tmp_path):
     assert sorted((r.page_id or 0, r.refers_to or 0) for r in rows) == [(0, 0), (0, 5), (5, 0), (5, 0)]
     warc.write_archive(warc.page_records(pages(spark, [])), str(tmp_path / "none"))
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_references_name_records(spark, tmp_path):
+    """Each revisit leads to a response, each continuation to its first segment."""
+    path = str(tmp_path / "archive")
+    warc.write_archive(warc.page_records(pages(spark, VALUES[4:] + ["a"])), path, chunk_chars=1000)
+    headers = [r.value for r in spark.read.option("lineSep", warc.BREAK).text(path).where("value like 'WARC/1.1%WARC-Record-ID%'").collect()]
+    records = [dict(line.split(": ", 1) for line in h.split("\r\n")[1:]) for h in headers]
+    responses = {r["WARC-Record-ID"] for r in records if r["WARC-Type"] == "response"}
+    revisits = [r["WARC-Refers-To"] for r in records if r["WARC-Type"] == "revisit"]
+    later = [r["WARC-Segment-Origin-ID"] for r in records if r["WARC-Type"] == "continuation"]
+    assert len(revisits) == 2 and later and {*revisits, *later} <= responses
+
+
+def test_blank_lines_are_joined_once():
+    lines = iter([b"", *[b""] * 300_000, b"end"])
+    stream = warc.Stream(lines)
+    assert stream.take(1_200_000) == b"\r\n" * 600_000
