@@ -59,7 +59,10 @@ def ball(radius: int) -> list[int]:
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) that connect all distinct values of column `fingerprint` at most `max_bits` bits apart."""
+    """Links (a, b) that connect all distinct values of column `fingerprint` at most `max_bits` bits apart.
+
+    The index has dozens of entries for each fingerprint, which Spark's estimates leave out. So it is
+    never broadcast."""
     wide, narrow = ball((max_bits + 1) // 2), max_bits // 2
     entries = prints.select("fingerprint", F.explode(F.lit(wide)).alias("mask")).select(
         F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"),
@@ -67,7 +70,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         (F.bit_count("mask") <= narrow).alias("near"),
     )
     met = entries.groupBy("value").agg(F.min(F.expr("if(near, a, null)")).alias("b"), F.count("*").alias("n"))
-    pairs = entries.join(met.where("n > 1 and b is not null").select("value", "b"), "value").where("a != b")
+    met = met.where("n > 1 and b is not null").select("value", "b")
+    pairs = entries.hint("merge").join(met, "value").where("a != b")
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b")
 
 

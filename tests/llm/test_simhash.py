@@ -6,6 +6,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rillflow.llm import simhash
 from rillflow.llm.components import component_roots
@@ -72,3 +73,10 @@ def test_blocks_of_shingles_add_up(monkeypatch):
     expected = simhash.text_fingerprint(long, 3)
     monkeypatch.setattr(simhash, "BLOCK", 100)
     assert simhash.text_fingerprint(long, 3) == expected
+
+
+def test_index_is_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    links = simhash.linked_fingerprints(prints, 2)
+    assert links.count() == 0
+    assert "BroadcastExchange" not in links._jdf.queryExecution().toString()
