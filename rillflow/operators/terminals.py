@@ -26,8 +26,9 @@ LOG_COLUMNS = ("serial_num", "terminal_id", "time_ms", "online", "server_ip")
 # Whole-line pattern of a log record: five ``label:value`` pairs, none with a
 # line terminator. A label ends at its first ':' and a value, but the last, at
 # its next ','; nothing is tried twice, so a long line is rejected in one pass.
-_ENDS = r"\n\r\u0085\u2028\u2029"
-LOG_LINE_PATTERN = rf"[^:{_ENDS}]*+:([^,{_ENDS}]*+)," * 4 + rf"[^:{_ENDS}]*+:([^{_ENDS}]*+)"
+# Line terminators are looked for once, ahead of the rest: classes of several
+# characters take Java's matcher many times as long as those of one.
+LOG_LINE_PATTERN = r"(?=.*+\z)" + r"[^:]*+:([^,]*+)," * 4 + r"[^:]*+:.*+"
 
 
 def _labelled_value(field: Column) -> Column:

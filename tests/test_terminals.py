@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from rillflow.operators.terminals import LOG_LINE_PATTERN, extract_terminal_logs
 from rillflow.plans import events, terminals
 from rillflow.plans.common import JobFolder
 from rillflow.sources.landing import read_landed
@@ -193,6 +195,19 @@ def test_dedup_messages(spark, case):
     assert_same(spark_rows(terminals.dedup_terminal_records(spark, root)), want, "dedup")
 
 
+def test_log_line_pattern_matches_in_one_quick_pass():
+    # Java's matcher is many times slower with classes of several characters.
+    assert not [c for c in re.findall(r"\[\^?(.*?)\]", LOG_LINE_PATTERN) if len(c) > 1]
+
+
+def test_line_terminators_reject_a_log_line_anywhere(spark):
+    line = "a:1,b:2,c:3,d:4,e:5"
+    broken = [line[:i] + end + line[i:] for end in "\n\r\u0085\u2028\u2029" for i in range(len(line) + 1)]
+    rows = spark.createDataFrame([(v.encode(),) for v in [line, "\v" + line + "\f,more", *broken]], "value binary")
+    got = extract_terminal_logs(rows).select("serial_num", "online", "reject_reason").collect()
+    assert [tuple(r) for r in got] == [("1", "4", None)] * 2 + [(None, None, "format")] * len(broken)
+
+
 def test_first_record_per_terminal(spark, case):
     root, recs = case
     best = {}
