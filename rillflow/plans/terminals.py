@@ -14,7 +14,7 @@ from rillflow.plans.common import JobFolder, write_by_status
 from rillflow.plans.recovery import deliver_in_parts
 from rillflow.session import path_exists
 from rillflow.sources.landing import read_landed
-from rillflow.sources.tables import SCHEMAS, read_table, stream_table
+from rillflow.sources.tables import BACKLOG_BYTES, SCHEMAS, read_table, stream_table
 from rillflow.sources.topic import LOG_TOPIC, topic_records
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches, stream_updates
 from rillflow.streaming.keyed import KeyedStore
@@ -227,7 +227,8 @@ def run_dedup(source: DataFrame, folder: JobFolder, every: str | None = None) ->
 
 def dedup_terminal_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each log message once, from both topics, with its first copy and the number of copies."""
-    _, counted, _ = run_dedup(stream_table(spark, root, RECORDS), JobFolder(spark, "dedup_terminal_records", out))
+    source = stream_table(spark, root, RECORDS, max_bytes_per_trigger=BACKLOG_BYTES)
+    _, counted, _ = run_dedup(source, JobFolder(spark, "dedup_terminal_records", out))
     return T.first_copies(counted.latest_per_key(T.MESSAGE_KEY))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import threading
 import time
@@ -302,3 +303,12 @@ def test_empty_tables(spark, sf001, tmp_path, job, table):
     name = f"{table}.parquet"
     spark.read.parquet(f"{sf001}/{name}").limit(0).write.parquet(f"{tmp_path}/{name}")
     assert job(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("job", [terminals.dedup_terminal_records])
+def test_backlog_is_read_in_bounded_batches(spark, sf001, tmp_path, monkeypatch, job):
+    read_table(spark, sf001, "terminal_records").repartition(3).write.parquet(str(tmp_path / "terminal_records.parquet"))
+    monkeypatch.setattr(terminals, "BACKLOG_BYTES", 1)
+    rows = spark_rows(job(spark, str(tmp_path), out=str(tmp_path / "out")))
+    assert len([f for f in os.listdir(tmp_path / "out" / "checkpoint" / "commits") if f.isdigit()]) >= 3
+    assert_same(rows, spark_rows(job(spark, sf001)), job.__name__)
