@@ -11,7 +11,7 @@ from rillflow.operators import terminals as T
 from rillflow.operators import topics
 from rillflow.plans.common import JobFolder
 from rillflow.session import make_dir
-from rillflow.sources.tables import stream_table
+from rillflow.sources.tables import BACKLOG_BYTES, stream_table
 from rillflow.streaming.jobs import per_batch_to_log, stream_micro_batches, stream_updates
 from rillflow.streaming.keyed import KeyedStore
 from rillflow.streaming.runner import run_each
@@ -88,7 +88,7 @@ def run_archive(source: DataFrame, folder: JobFolder, every: str | None = None)
 
 def topic_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both log topics archived as they arrive, and what the archive holds of each topic, hour and partition."""
-    source = stream_table(spark, root, RECORDS)
+    source = stream_table(spark, root, RECORDS, max_bytes_per_trigger=BACKLOG_BYTES)
     archive, _, _ = run_archive(source, JobFolder(spark, "topic_archive", out))
     return topics.hourly_contents(archive.read(spark.createDataFrame([], source.schema)))
 

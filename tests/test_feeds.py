@@ -305,10 +305,11 @@ def test_empty_tables(spark, sf001, tmp_path, job, table):
     assert job(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize("job", [terminals.dedup_terminal_records])
+@pytest.mark.parametrize("job", [terminals.dedup_terminal_records, feeds.topic_archive])
 def test_backlog_is_read_in_bounded_batches(spark, sf001, tmp_path, monkeypatch, job):
     read_table(spark, sf001, "terminal_records").repartition(3).write.parquet(str(tmp_path / "terminal_records.parquet"))
-    monkeypatch.setattr(terminals, "BACKLOG_BYTES", 1)
+    for module in (terminals, feeds):
+        monkeypatch.setattr(module, "BACKLOG_BYTES", 1)
     rows = spark_rows(job(spark, str(tmp_path), out=str(tmp_path / "out")))
     assert len([f for f in os.listdir(tmp_path / "out" / "checkpoint" / "commits") if f.isdigit()]) >= 3
     assert_same(rows, spark_rows(job(spark, sf001)), job.__name__)
