@@ -134,7 +134,8 @@ def read_sessions(log: BatchLog) -> DataFrame:
 
 def completed_session_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Terminal sessions as each arrival batch completed or corrected them."""
-    log, _ = run_session_feed(stream_table(spark, root, RECORDS), JobFolder(spark, "completed_session_feed", out))
+    source = stream_table(spark, root, RECORDS, max_bytes_per_trigger=BACKLOG_BYTES)
+    log, _ = run_session_feed(source, JobFolder(spark, "completed_session_feed", out))
     return read_sessions(log)
 
 

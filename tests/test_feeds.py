@@ -305,7 +305,7 @@ def test_empty_tables(spark, sf001, tmp_path, job, table):
     assert job(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize("job", [terminals.dedup_terminal_records, feeds.topic_archive])
+@pytest.mark.parametrize("job", [terminals.dedup_terminal_records, feeds.topic_archive, feeds.completed_session_feed])
 def test_backlog_is_read_in_bounded_batches(spark, sf001, tmp_path, monkeypatch, job):
     read_table(spark, sf001, "terminal_records").repartition(3).write.parquet(str(tmp_path / "terminal_records.parquet"))
     for module in (terminals, feeds):
