@@ -61,10 +61,12 @@ def ball(radius: int) -> list[int]:
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct values of column `fingerprint` at most `max_bits` bits apart.
 
-    The index has dozens of entries for each fingerprint, which Spark's estimates leave out. So it is
-    never broadcast."""
+    The index has dozens of entries for each fingerprint, which Spark's estimates leave out. So the
+    fingerprints are dealt to all tasks first, and the index is never broadcast."""
     wide, narrow = ball((max_bits + 1) // 2), max_bits // 2
-    entries = prints.select("fingerprint", F.explode(F.lit(wide)).alias("mask")).select(
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = prints.select("fingerprint").repartition(tasks)
+    entries = dealt.select("fingerprint", F.explode(F.lit(wide)).alias("mask")).select(
         F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"),
         F.col("fingerprint").alias("a"),
         (F.bit_count("mask") <= narrow).alias("near"),
