@@ -146,11 +146,14 @@ def show_batch(df: DataFrame, rows: int, label: str | None = None) -> None:
     if "batch_end" not in df.columns:
         df.show(rows, truncate=False)
         return
-    place = F.row_number().over(Window.partitionBy("batch_end").orderBy(*(c for c in df.columns if c != "batch_end")))
-    shown = df.withColumn("_place", place).where(F.col("_place") <= rows).orderBy("batch_end", "_place").drop("_place")
+    values = [c for c in df.columns if c != "batch_end"]
+    place = F.row_number().over(Window.partitionBy("batch_end").orderBy(*values))
+    # Dealt by range, the ranked rows are in order without a second shuffle.
+    dealt = df.select("batch_end", *values).repartitionByRange("batch_end").sortWithinPartitions("batch_end", *values)
+    shown = dealt.withColumn("_place", place).where(F.col("_place") <= rows).drop("_place")
     last = None
-    for row in shown.toLocalIterator():  # one partition at a time
-        if row["batch_end"] != last:
-            last = row["batch_end"]
+    for batch_end, *rest in shown.toLocalIterator():  # one partition at a time
+        if batch_end != last:
+            last = batch_end
             print(f"batch_end {last}")
-        print("  " + " | ".join(str(value) for name, value in row.asDict().items() if name != "batch_end"))
+        print("  " + " | ".join(map(str, rest)))
