@@ -85,19 +85,17 @@ def extract_terminal_logs(records: DataFrame, value_col: str = "value") -> DataF
     Null or non-matching values (four fields, a trailing line break) get
     ``reject_reason = 'format'`` and null groups. Extra fields still match.
     """
-    text = decode_utf8(value_col)
+    # Each line is matched once: the match rewrites it as its groups, one on each
+    # line. Only text without line breaks matches, so four lines out of one are a match.
     anchored = r"\A" + LOG_LINE_PATTERN + r"\z"
-    staged = records.withColumn("_text", text)
-    ok = F.coalesce(F.col("_text").rlike(anchored), F.lit(False))
+    staged = records.withColumn("_text", decode_utf8(value_col))
+    staged = staged.withColumn("_groups", F.split(F.regexp_replace("_text", anchored, "$1\n$2\n$3\n$4"), "\n"))
+    one_line = ~F.contains("_text", F.lit("\n"))
+    staged = staged.withColumn("_ok", F.coalesce(one_line & (F.size("_groups") == 4), F.lit(False)))
     names = ("serial_num", "terminal_id", "time", "online")
-    return staged.select(
-        *records.columns,
-        *[
-            F.when(ok, F.regexp_extract("_text", anchored, i + 1)).alias(n)
-            for i, n in enumerate(names)
-        ],
-        F.when(~ok, F.lit("format")).alias("reject_reason"),
-    )
+    groups = [F.when(F.col("_ok"), F.get("_groups", F.lit(i))).alias(name) for i, name in enumerate(names)]
+    reason = F.when(~F.col("_ok"), F.lit("format")).alias("reject_reason")
+    return emit_once(staged, records.columns, F.struct(*groups, reason))
 
 
 def first_per_terminal(extracted: DataFrame, interval: str = "10 seconds") -> DataFrame:

@@ -208,6 +208,20 @@ def test_line_terminators_reject_a_log_line_anywhere(spark):
     assert [tuple(r) for r in got] == [("1", "4", None)] * 2 + [(None, None, "format")] * len(broken)
 
 
+def test_text_of_four_lines_is_no_log_line(spark):
+    values = ["1\n2\n3\n4", "\n\n\n", ":,:,:,:,:", "a:$1,b:\\2,c:3:3,d:,e:5,f:6", "a:1,b:2,c:3,d:4", "", None]
+    rows = spark.createDataFrame([(i, None if v is None else v.encode()) for i, v in enumerate(values)], "i int, value binary")
+    got = extract_terminal_logs(rows).drop("value").orderBy("i").collect()
+    no = (None, None, None, None, "format")
+    assert [tuple(r)[1:] for r in got] == [no, no, ("", "", "", "", None), ("$1", "\\2", "3:3", "", None), no, no, no]
+
+
+def test_first_records_match_each_log_line_once(spark, case):
+    found = terminals.first_record_per_terminal(spark, case[0])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(LOG_LINE_PATTERN) == 1
+
+
 def test_first_record_per_terminal(spark, case):
     root, recs = case
     best = {}
