@@ -103,6 +103,19 @@ def test_steps_leave_only_their_last_table(spark, monkeypatch):
     assert [path for path in made if path_exists(spark, path)] == made[-1:]
 
 
+def test_no_step_joins_twice(spark, monkeypatch):
+    """Places, stretches and texts are each shuffled for one join in a step."""
+    joins = []
+
+    def write_parquet(table, path, write=stored.write_parquet):
+        joins.append(table._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(table, path)
+
+    monkeypatch.setattr(stored, "write_parquet", write_parquet)
+    assert any(r.spans for r in suffixes.repeated_bytes(documents(spark, texts()), 30).collect())
+    assert max(joins) == 1
+
+
 def test_empty_table(spark, tmp_path):
     folder = write(spark, [], tmp_path)
     assert suffixes.repeated_text_removed(spark, folder).count() == 0
