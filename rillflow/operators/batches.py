window_word_count: sum sliding windows without a row for each of them

Symptom: Counting words over a minute, refreshed every 3 s, spilled to disk when counts per 3 s were added up to windows.
Evidence: Each count was copied into its 20 windows before grouping: 1.9 million rows became 30.7 million, which one stage grouped, spilled and shuffled, with up to 470 MB in a task.
Fix: Each count is now added where its first window ends and taken off after its last, and a running sum per word, over limited stretches of time, gives the windows. Rows are copied into windows only as they are put out.
Effect: at 1 GB of input CPU 1108 -> 428 s, shuffle 4.13 -> 0.99 GB, spill 3.43 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 1258 -> 235 MB; at 6 GB of input CPU 4278 -> 1138 s, shuffle 15.99 -> 4.35 GB, spill 14.85 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 210 -> 22 s, peak JVM execution memory of a task 3725 -> 604 MB; with hot keys, at 1 GB of input CPU 1101 -> 398 s, shuffle 4.13 -> 0.99 GB, spill 3.43 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 59 -> 13 s, peak JVM execution memory of a task 1258 -> 235 MB.

@@ -60,11 +60,13 @@ def pane_window_ends(
     keys: list[str],
     measure: str = "count",
 ) -> DataFrame:
-    """Sliding-window sums computed from panes, for batch input.
+    """Sliding-window sums of a whole number, computed from panes, for batch input.
 
-    Rows are first summed per pane of gcd(width, slide) seconds, so the
-    sliding expansion multiplies distinct (pane, key) rows instead of raw
-    occurrences. Returns ``window_end, *keys, measure``.
+    Rows are first summed per pane of gcd(width, slide) seconds. Each pane then
+    adds its sum where the first window with it ends and takes it off again
+    after the last one, so that a running sum gives all windows, however many
+    hold a pane. Sums run within stretches of time, so that no task holds the
+    whole history of a key. Returns ``window_end, *keys, measure``.
     """
     from math import gcd
 
@@ -78,11 +80,28 @@ def pane_window_ends(
     # with e a multiple of s.
     first_end = F.ceil(((F.col("_pane") + 1) * p) / s) * s
     last_end = F.floor((F.col("_pane") * p + w) / s) * s
-    ends = F.sequence(first_end.cast("bigint"), last_end.cast("bigint"), F.lit(s).cast("bigint"))
-    return (
-        panes.select(F.explode(ends).alias("_end_s"), *keys, measure)
-        .groupBy(F.timestamp_seconds("_end_s").alias("window_end"), *keys)
-        .agg(F.sum(measure).alias(measure))
+    stretch = s * (1 + 50 * w // s)
+    touched = F.sequence(F.floor(first_end / stretch), F.floor(last_end / stretch))
+    panes = panes.select(*keys, measure, first_end.alias("_first"), last_end.alias("_last"), F.explode(touched).alias("_stretch"))
+    start = F.greatest("_first", F.col("_stretch") * stretch)
+    stop = F.least(F.col("_last") + s, (F.col("_stretch") + 1) * stretch)
+    steps = F.array(
+        F.struct(start.alias("_at"), F.col(measure).alias("_change"), F.lit(1).alias("_opened")),
+        F.struct(stop.alias("_at"), (-F.col(measure)).alias("_change"), F.lit(-1).alias("_opened")),
+    )
+    so_far = Window.partitionBy(*keys, "_stretch").orderBy("_at")
+    sums = panes.select(*keys, "_stretch", F.inline(steps)).select(
+        *keys,
+        "_at",
+        F.lead("_at").over(so_far).alias("_next"),
+        F.sum("_change").over(so_far).alias(measure),
+        F.sum("_opened").over(so_far).alias("_panes"),
+    )
+    # Of several changes at one time, the last one stands for all.
+    sums = sums.where((F.col("_panes") > 0) & (F.col("_next") > F.col("_at")))
+    ends = F.sequence("_at", F.col("_next") - s, F.lit(s).cast("bigint"))
+    return sums.select(F.explode(ends).alias("_end_s"), *keys, measure).select(
+        F.timestamp_seconds("_end_s").alias("window_end"), *keys, measure
     )
 
 
