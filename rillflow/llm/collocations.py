@@ -3,9 +3,11 @@
 Every n-gram of a text gets a Rabin-Karp fingerprint: prefix sums of a polynomial,
 first over bytes and then over words, give the hash of any run by one subtraction,
 for a whole block of texts at once in numpy. Shuffles add up fingerprints, not
-texts, in two rounds: words and pairs, then longer runs of frequent pairs, as a
+texts, in two rounds: words and pairs, then runs of three frequent words, as a
 phrase is never more frequent than its parts. What is frequent is kept as a bit
 map of fixed size. It lets some rare phrases through and drops no frequent one.
+Runs of four words need no round of their own: few are rare whose parts of three
+words are both frequent.
 
 Last, what passes the bit map keeps a pointer to one occurrence in its block of
 texts. All others of equal fingerprint are compared with it word by word, the
@@ -210,12 +212,9 @@ def phrase_counts(documents: DataFrame, least: int = 30, bits: int = 26) -> Data
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("times", pa.int64())])
         for block in blocks(batches):
-            runs = [(n, *block.grams(n)) for n in (1, 2)]
-            runs += promising(block, passing.value)
             found, words, times = [b""], [0], [len(block.starts)]
-            for n, firsts, prints in runs:
-                passed = has(passing.value, prints)
-                different, each = block.counted(firsts[passed], prints[passed], n)
+            for n, firsts, prints in likely(block, passing.value):
+                different, each = block.counted(firsts, prints, n)
                 found += different
                 words += [n] * len(different)
                 times += each
@@ -227,16 +226,31 @@ def phrase_counts(documents: DataFrame, least: int = 30, bits: int = 26) -> Data
 
 
 def promising(block: Block, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of three words and more, all of whose pairs are frequent: their length, first words and fingerprints."""
+    """Runs of three words and more, but for the longest, all of whose pairs are frequent: their length, first words and fingerprints."""
     firsts, prints = block.grams(2)
     pairs = np.zeros(len(block.starts), bool)
     pairs[firsts] = has(frequent, prints)
-    for n in range(3, LONGEST + 1):
+    for n in range(3, LONGEST):
         firsts, prints = block.grams(n)
         good = np.logical_and.reduce([pairs[firsts + i] for i in range(n - 1)])
         yield n, firsts[good], prints[good]
 
 
+def likely(block: Block, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All runs that may be frequent, in the form of `promising`: those in the bit map, and the longest whose two parts of a word less are."""
+    parts = np.ones(len(block.starts), bool)
+    for n in range(1, LONGEST + 1):
+        firsts, prints = block.grams(n)
+        good = parts[firsts] & parts[firsts + min(n - 1, 1)]
+        firsts, prints = firsts[good], prints[good]
+        if n < LONGEST:
+            passed = has(frequent, prints)
+            firsts, prints = firsts[passed], prints[passed]
+        yield n, firsts, prints
+        parts = np.zeros(len(block.starts), bool)
+        parts[firsts] = True
+
+
 def part(phrase: Column, first: Column, n: Column) -> Column:
     """Some words of a phrase, counted from 1."""
     return F.array_join(F.slice(F.split(phrase, " "), first, n), " ")

@@ -87,6 +87,21 @@ def test_colliding_fingerprints_are_told_apart():
     assert np.array_equal(poor.words, block.words)
 
 
+def test_longest_runs_are_counted_without_their_fingerprints():
+    """Only both of their parts have to be in the bit map; shorter runs are looked up themselves."""
+    block = collocations.Block("en", [b"a b c d. b c d e. a b"])
+    frequent = np.zeros(1 << 17, np.uint8)
+    first = {n: dict(zip(block.phrases(firsts, n), prints)) for n in (1, 2, 3) for firsts, prints in [block.grams(n)]}
+    for prints in (*first[1].values(), *first[2].values(), first[3][b"a b c"], first[3][b"b c d"]):
+        slot = int(prints) % (8 * len(frequent))
+        frequent[slot >> 3] |= 1 << (slot & 7)
+    assert [n for n, _, _ in collocations.promising(block, frequent)] == [3]
+    found = {n: block.phrases(firsts, n) for n, firsts, _ in collocations.likely(block, frequent)}
+    assert found[2] == [b"a b", b"b c", b"c d", b"b c", b"c d", b"d e", b"a b"]
+    assert (found[3], found[4]) == ([b"a b c", b"b c d", b"b c d"], [b"a b c d"])
+    assert [len(firsts) for _, firsts, _ in collocations.likely(collocations.Block("en", []), frequent)] == [0] * 4
+
+
 def test_blocks_hold_every_text_once():
     rows = made_up()
     batch = pa.RecordBatch.from_arrays([pa.array([lang or "und" for _, lang in rows]), pa.array([text for text, _ in rows])], ["lang", "text"])
